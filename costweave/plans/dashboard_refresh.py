@@ -1,6 +1,7 @@
 """Rebuilding the tables behind the dashboard."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from costweave.operators.anomalies import cost_anomalies
 from costweave.operators.costs import ALLOCATION_KEYS, allocation_view, daily_view
 from costweave.operators.lines import line_totals, merge_totals
 from costweave.schema import DAILY_KEYS
+from costweave.session import side_by_side
 from costweave.sources.batch_tables import BatchFolder
 from costweave.sources.tables import read_billing
 from costweave.sources.workspace import cached
@@ -33,17 +35,20 @@ def dashboard_refresh(spark: SparkSession, billing_path: str, target: str) -> No
     finest = line_totals(read_billing(spark, billing_path), *ALLOCATION_KEYS, "currency")
     daily = daily_view(merge_totals(finest, *DAILY_KEYS))
     allocation = allocation_view(merge_totals(finest, *ALLOCATION_KEYS))
+    builders = (
+        lambda: dashboard.cost_kpis(daily),
+        lambda: dashboard.project_cost_share(daily),
+        lambda: dashboard.cost_showback(allocation),
+        lambda: dashboard.service_cost_trend(daily),
+        lambda: dashboard.anomaly_report(cost_anomalies(daily)),
+    )
     refreshes = BatchFolder(spark, target)
     with cached(finest), cached(daily), refreshes.new_batch(f"refresh-{uuid4().hex}") as folder:
-        panels = (
-            dashboard.cost_kpis(daily),
-            dashboard.project_cost_share(daily),
-            dashboard.cost_showback(allocation),
-            dashboard.service_cost_trend(daily),
-            dashboard.anomaly_report(cost_anomalies(daily)),
-        )
-        for name, panel in zip(PANELS, panels, strict=True):
-            panel.write.parquet(f"{folder}/{name}")
+
+        def write(name: str, build: Callable[[], DataFrame]) -> None:
+            build().write.parquet(f"{folder}/{name}")
+
+        side_by_side(spark, [partial(write, *panel) for panel in zip(PANELS, builders, strict=True)])
 
 
 def read_panel(spark: SparkSession, target: str, panel: str) -> DataFrame:

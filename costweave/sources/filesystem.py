@@ -6,9 +6,10 @@ There is no delete here: the library only ever adds to the folders it is given.
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+def _locate(spark: SparkSession, *paths: str) -> tuple:
+    """The file system that the paths are on, followed by the paths as Hadoop knows them."""
+    located = list(map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), paths))
+    return located[0].getFileSystem(spark._jsc.hadoopConfiguration()), *located
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,8 +35,7 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
-    files, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    files, old, new = _locate(spark, source, target)
     if files.exists(new):
         raise FileExistsError(target)
     if not files.rename(old, new):

@@ -7,7 +7,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costweave.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_single_machine(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="costweave-")
     if context.getCheckpointDir() is None:
@@ -39,8 +42,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a job uses them several times. Lost parts are recomputed."""
-    rows.persist()
+    """Keep rows on the executors while a job uses them several times. Lost parts are recomputed.
+
+    Left to itself, Spark caches a result in all its shuffle partitions however small it is, so it
+    is allowed to merge them here.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_MERGE_CACHED_PARTITIONS)
+    conf.set(_MERGE_CACHED_PARTITIONS, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:
