@@ -105,7 +105,8 @@ def weekday_shares(billing: DataFrame) -> DataFrame:
 def project_spend_clusters(billing: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Group projects by weekly rhythm with k-means: always on, office hours, weekend batch."""
     shares = cut_lineage(weekday_shares(billing))
-    if shares.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if shares.select(*WEEKDAY_SHARES).distinct().limit(2).count() < 2:
         return shares.withColumn("cluster", F.lit(0))
     points = shares.withColumn("features", array_to_vector(F.array(*WEEKDAY_SHARES)))
     model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
