@@ -21,10 +21,12 @@ def label_value(labels: ColumnOrName, keys: Sequence[str], default: str | None =
     The keys are aliases without priority. The default stands in both when nothing matches and
     when the first match has a null value.
     """
-    # Searching by position stays in generated code, which a lambda over the list would not.
+    # A lambda over the list would leave generated code, and `nullif` would add a projection that
+    # keeps Spark from pruning the other nested columns of the scan.
     present = to_column(labels).getField("key")
-    places = [F.nullif(F.array_position(present, key), F.lit(0)) for key in keys]
-    first = F.least(*places) if len(places) > 1 else places[0]
+    places = [F.array_position(present, key) for key in keys]
+    found = [F.when(place > 0, place) for place in places]
+    first = F.least(*found) if len(found) > 1 else found[0]
     value = F.try_element_at(labels, first.cast("int")).getField("value")
     return value if default is None else F.coalesce(value, F.lit(default))
 

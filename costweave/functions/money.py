@@ -48,17 +48,30 @@ def ticks(amount: ColumnOrName) -> Column:
     return (to_column(amount) * TICKS_PER_UNIT).cast("long")
 
 
+def sum_micros(count: ColumnOrName) -> Column:
+    """Aggregate: millionths summed to a six-place decimal, which unlike a long cannot run over."""
+    return from_micros(F.sum(to_column(count).cast("decimal(20,0)")))
+
+
 def sum_money(amount: ColumnOrName) -> Column:
     """Aggregate: the exact sum of exported amounts, null if all are null."""
-    return from_micros(F.sum(micros(amount).cast("decimal(20,0)")))
+    return sum_micros(micros(amount))
 
 
-def credit_total(credits: ColumnOrName) -> Column:
-    """The signed sum of one line's credits. Null lists and null amounts count 0."""
+def _credit_micros(credits: ColumnOrName) -> Column:
     # Taking the field before folding lets the scan skip the credits' texts.
     amounts = to_column(credits).getField("amount")
-    total = F.aggregate(amounts, F.lit(0).cast("long"), lambda a, b: a + or_zero(micros(b)))
-    return from_micros(or_zero(total))
+    return or_zero(F.aggregate(amounts, F.lit(0).cast("long"), lambda a, b: a + or_zero(micros(b))))
+
+
+def credit_total(credits: ColumnOrName) -> Column:
+    """The signed sum of one line's credits. Null lists and null amounts count 0."""
+    return from_micros(_credit_micros(credits))
+
+
+def net_micros(cost: ColumnOrName = "cost", credits: ColumnOrName = "credits") -> Column:
+    """One line's cost plus its credits, in millionths. Nulls count 0."""
+    return or_zero(micros(cost)) + _credit_micros(credits)
 
 
 def net_cost(gross: ColumnOrName, credits: ColumnOrName) -> Column:

@@ -13,14 +13,13 @@ from costweave.functions.labels import (
     UNALLOCATED,
     label_value,
 )
-from costweave.functions.money import percentage, whole_quotient
+from costweave.functions.money import net_micros, percentage, sum_micros, whole_quotient
 from costweave.operators.joins import join_null_safe
-from costweave.operators.lines import net_totals
+from costweave.operators.lines import net_totals, with_dimensions
 from costweave.operators.ranking import with_position
 from costweave.sources.workspace import cut_lineage
 
 _AUDITED_LABELS = {"environment": ENVIRONMENT_KEYS, "cost_center": COST_CENTER_KEYS}
-_LABEL_FAULTS = ("conflicting", "masked", "misspelt", "against_project")
 
 
 def untagged_spend(allocation: DataFrame, by: Sequence[str] = ("project_id",)) -> DataFrame:
@@ -43,38 +42,42 @@ def untagged_spend(allocation: DataFrame, by: Sequence[str] = ("project_id",)) -
 
 def cost_by_label(billing: DataFrame) -> DataFrame:
     """Spend under every label in use. A line counts once under each of its distinct labels."""
-    keys = ("label_key", "label_value", "currency")
-    tagged = billing.select(
-        F.col("project.id").alias("project_id"),
-        "currency",
-        "cost",
-        "credits",
-        F.inline(F.array_distinct("labels")).alias("label_key", "label_value"),
-    ).where(F.col("label_key").isNotNull())
+    lines = with_dimensions(billing, "project_id").withColumn("net", net_micros())
     return (
-        net_totals(tagged, *keys, "project_id")
-        .groupBy(*keys)
+        lines.select("*", F.inline(F.array_distinct("labels")).alias("label_key", "label_value"))
+        .where(F.isnotnull("label_key"))
+        .groupBy("label_key", "label_value", "currency")
         .agg(
-            F.sum("line_count").alias("line_count"),
-            F.count("project_id").alias("project_count"),
-            F.sum("net_cost").alias("net_cost"),
+            F.count("*").alias("line_count"),
+            F.count_distinct("project_id").alias("project_count"),
+            sum_micros("net").alias("net_cost"),
         )
     )
 
 
-def _label_faults(keys: Sequence[str]) -> Column:
-    """A struct that says which of the four faults a line has under one set of alias keys."""
-    first = label_value("labels", keys)
-    present = F.col("labels.key")
-    values = F.filter("labels", lambda label: label.key.isin(*keys)).getField("value")
-    is_unmatched = ~F.coalesce(F.arrays_overlap(present, F.lit(list(keys))), F.lit(False))
-    faults = (
-        F.array_min(values) != F.array_max(values),
-        first.isNull() & F.array_max(values).isNotNull(),
-        is_unmatched & F.exists(present, lambda key: F.lower(F.trim(key)).isin(*keys)),
-        first != label_value("project.labels", keys),
+def _label_evidence(keys: Sequence[str]) -> Column:
+    """A struct of what a line and its project say under one set of alias keys."""
+    # Only a key that is not there as it should be can be there misspelt.
+    is_missing = ~F.coalesce(F.arrays_overlap("labels.key", F.lit(list(keys))), F.lit(False))
+    has_variant = F.exists("labels.key", lambda key: F.lower(F.trim(key)).isin(*keys))
+    return F.struct(
+        F.filter("labels", lambda label: label.key.isin(*keys))["value"].alias("values"),
+        (is_missing & has_variant).alias("misspelt"),
+        label_value("project.labels", keys).alias("of_project"),
+    )
+
+
+def _fault_counts(dimension: str) -> Column:
+    values = F.col(f"{dimension}.values")
+    first = F.get(values, 0)
+    return F.struct(
+        F.lit(dimension).alias("dimension"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.array_min(values) != F.array_max(values)).alias("conflicting"),
+        F.count_if(first.isNull() & F.array_max(values).isNotNull()).alias("masked"),
+        F.count_if(f"{dimension}.misspelt").alias("misspelt"),
+        F.count_if(first != F.col(f"{dimension}.of_project")).alias("against_project"),
     )
-    return F.struct(*[test.alias(name) for name, test in zip(_LABEL_FAULTS, faults, strict=True)])
 
 
 def label_conflicts(billing: DataFrame) -> DataFrame:
@@ -84,27 +87,21 @@ def label_conflicts(billing: DataFrame) -> DataFrame:
     ones have the key only in another case or padded, and `against_project` ones disagree with the
     project's own label.
     """
-    judged = billing.select(
-        F.col("project.id").alias("project_id"),
-        *[_label_faults(keys).alias(name) for name, keys in _AUDITED_LABELS.items()],
+    evidence = {name: _label_evidence(keys) for name, keys in _AUDITED_LABELS.items()}
+    return (
+        with_dimensions(billing, "project_id")
+        .withColumns(evidence)
+        .groupBy("project_id")
+        .agg(F.array(*map(_fault_counts, evidence)).alias("counts"))
+        .select("project_id", F.inline("counts"))
     )
-    counts = [
-        F.struct(
-            F.lit(name).alias("dimension"),
-            F.count("*").alias("line_count"),
-            *[F.count_if(f"{name}.{fault}").alias(fault) for fault in _LABEL_FAULTS],
-        )
-        for name in _AUDITED_LABELS
-    ]
-    per_project = judged.groupBy("project_id").agg(F.array(*counts).alias("counts"))
-    return per_project.select("project_id", F.inline("counts"))
 
 
 def allocation_with_fallback(billing: DataFrame, projects: DataFrame) -> DataFrame:
     """Monthly cost per cost centre, taken from the line, else its project, else the registry."""
 
     def named(center: Column) -> Column:
-        return F.nullif(center, F.lit(UNALLOCATED))
+        return F.when(center != UNALLOCATED, center)
 
     labelled = billing.withColumns(
         {
@@ -140,11 +137,9 @@ def chargeback_unallocated(billing: DataFrame) -> DataFrame:
     is_pool = F.col("cost_center") == UNALLOCATED
     weight = F.when(~is_pool & (cents > 0), cents).otherwise(0)
 
-    direct = cut_lineage(
-        net_totals(billing, *bill, "cost_center").select(
-            *bill, "cost_center", F.round(F.col("net_cost") * 100).cast("long").alias("direct_cents")
-        )
-    )
+    in_cents = F.round(F.col("net_cost") * 100).cast("long").alias("direct_cents")
+    per_center = net_totals(billing, *bill, "cost_center")
+    direct = cut_lineage(per_center.select(*bill, "cost_center", in_cents))
     pools = direct.groupBy(*bill).agg(
         sum_where(is_pool, cents).alias("pool"), F.sum(weight).alias("total_weight")
     )

@@ -12,13 +12,13 @@ from costweave.functions.dates import (
     usage_date,
 )
 from costweave.functions.money import (
-    MONEY,
     PLACES,
-    credit_total,
     divide,
     money,
+    net_micros,
     percentage,
     round_float,
+    sum_micros,
     sum_money,
 )
 from costweave.operators.costs import SERIES_COST
@@ -163,16 +163,13 @@ def prorated_daily_cost(billing: DataFrame) -> DataFrame:
         or_zero(more_days).alias("more_days"),
         (F.unix_micros(start) - F.unix_micros(midnight(first_day))).alias("head_start"),
         (F.unix_micros(end) - F.unix_micros(start)).alias("length"),
-        (or_zero(money("cost")) + credit_total("credits")).cast(MONEY).alias("net"),
+        net_micros().alias("net"),
     )
 
     def due_after(days: Column) -> Column:
         elapsed = days * (SECONDS_PER_DAY * MICROS_PER_SECOND) - F.col("head_start")
-        return (
-            F.when(days == 0, 0)
-            .when(days > F.col("more_days"), F.col("net"))
-            .otherwise(divide(F.col("net") * elapsed, "length", MONEY.scale))
-        )
+        part = divide(F.col("net").cast("decimal(19,0)") * elapsed, "length", 0).cast("long")
+        return F.when(days == 0, 0).when(days > F.col("more_days"), F.col("net")).otherwise(part)
 
     day_no = F.col("day_no")
     return (
@@ -180,7 +177,7 @@ def prorated_daily_cost(billing: DataFrame) -> DataFrame:
         .groupBy(F.date_add("first_day", day_no).alias("usage_date"), *keys)
         .agg(
             F.count("*").alias("piece_count"),
-            F.sum(due_after(day_no + 1) - due_after(day_no)).alias("net_cost"),
+            sum_micros(due_after(day_no + 1) - due_after(day_no)).alias("net_cost"),
         )
     )
 

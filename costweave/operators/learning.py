@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costweave.functions.columns import median_of, or_zero, sum_where
@@ -18,6 +18,7 @@ from costweave.sources.workspace import cut_lineage
 
 WEEKDAY_SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 _PROJECT_DAY = ("project_id", "currency", "usage_date")
+_SIGNALS = ("cost_share", "credit_rate", "log_usage", "log_unit_price")
 # The median distance from the median, times this, estimates a standard deviation.
 _MAD_TO_SIGMA = 1.4826
 # Signals are shares or logarithms, so this treats a move of about 3% as noise in any of them.
@@ -114,50 +115,61 @@ def project_spend_clusters(billing: DataFrame, clusters: int = 5, seed: int = 7)
 
 
 def _daily_signals(billing: DataFrame) -> DataFrame:
-    """Four signals for each SKU on each day of a project, weighted by its share of the day."""
+    """The signals of each SKU on each day of a project, and how many such days the project has."""
     charged = _of_projects(billing).where(F.col("cost") > 0)
     used = F.sum(once_per_line("usage.amount"))
     gross, usage = F.col("exact_gross").cast("double"), F.when(F.col("used") > 0, F.col("used"))
-    day_gross = F.sum("exact_gross").over(Window.partitionBy(*_PROJECT_DAY))
-    like_days = Window.partitionBy("project_id", "currency", "weekend")
-    signals = {
-        "cost_share": F.col("weight"),
-        "credit_rate": -F.col("exact_credits") / gross,
-        "log_usage": F.log(usage),
-        "log_unit_price": F.log(gross / usage),
-    }
-    readings = [F.struct(F.lit(k).alias("signal"), v.alias("observed")) for k, v in signals.items()]
+    like_days = ("project_id", "currency", "weekend")
+    day_gross = F.sum("exact_gross").over(Window.partitionBy(*like_days, "usage_date"))
+    signals = (gross / day_gross, -F.col("exact_credits") / gross, F.log(usage), F.log(gross / usage))
+    day_no = F.dense_rank().over(Window.partitionBy(*like_days).orderBy("usage_date"))
     return (
         line_totals(charged, *_PROJECT_DAY, "service_description", "sku_id", used=used)
         .where(gross > 0)
         .repartition("project_id")
-        .withColumns({"weight": gross / day_gross, "weekend": is_weekend("usage_date")})
-        .withColumn("day_no", F.dense_rank().over(like_days.orderBy("usage_date")))
-        .withColumn("like_days", F.max("day_no").over(like_days))
-        .select("*", F.inline(F.array(*readings)))
-        .where(F.isnotnull("observed"))
+        .withColumn("weekend", is_weekend("usage_date"))
+        .withColumns({"day_no": day_no, **dict(zip(_SIGNALS, signals, strict=True))})
+        .withColumn("like_days", F.max("day_no").over(Window.partitionBy(*like_days)))
     )
 
 
-def _departures(signals: DataFrame) -> DataFrame:
-    """Learn each signal's usual value and spread, and measure every reading against them."""
-    profile = ("project_id", "currency", "service_description", "sku_id", "signal")
-    observed = F.col("readings.observed")
+def _with_normals(signals: DataFrame) -> DataFrame:
+    """Give each reading its SKU's `normals`: per signal, the `expected` value and the `spread`."""
+    item = ("project_id", "currency", "service_description", "sku_id")
     # On a day without the SKU its share was 0, which is what makes a rare SKU stand out.
-    absences = F.when(F.col("signal") == "cost_share", F.col("like_days") - F.size(observed))
-    values = F.concat(observed, F.array_repeat(F.lit(0.0), or_zero(absences)))
-    distances = F.transform("values", lambda value: F.abs(value - F.col("expected")))
-    spread = F.greatest(median_of("distances") * _MAD_TO_SIGMA, F.lit(_LEAST_SPREAD))
-    deviations = (F.col("observed") - F.col("expected")) / F.col("spread")
+    absences = F.array_repeat(F.lit(0.0), F.col("like_days") - F.size("readings"))
+    shares, *others = [F.array_compact(f"readings.{name}") for name in _SIGNALS]
+    samples = F.array(*map(F.sort_array, [F.concat(shares, absences), *others]))
+
+    def distances(sample: Column, expected: Column) -> Column:
+        return F.sort_array(F.transform(sample, lambda value: F.abs(value - expected)))
+
+    def normal(expected: Column, sorted_distances: Column) -> Column:
+        spread = F.greatest(median_of(sorted_distances) * _MAD_TO_SIGMA, F.lit(_LEAST_SPREAD))
+        return F.struct(expected.alias("expected"), spread.alias("spread"))
+
     return (
-        signals.groupBy(*profile, "weekend", "like_days")
-        .agg(F.collect_list(F.struct("usage_date", "observed", "weight")).alias("readings"))
-        .withColumn("values", F.sort_array(values))
-        .withColumn("expected", median_of("values"))
-        .withColumn("distances", F.sort_array(distances))
-        .withColumn("spread", spread)
-        .select(*profile, "expected", "spread", F.inline("readings"))
-        .withColumn("surprise", F.col("weight") * F.pow(deviations, 2))
+        signals.groupBy(*item, "weekend", "like_days")
+        .agg(F.collect_list(F.struct("usage_date", *_SIGNALS)).alias("readings"))
+        .withColumn("samples", samples)
+        .withColumn("medians", F.transform("samples", lambda sample: median_of(sample)))
+        .withColumn("distances", F.zip_with("samples", "medians", distances))
+        .withColumn("normals", F.zip_with("medians", "distances", normal))
+        .select(*item, "normals", F.inline("readings"))
+    )
+
+
+def _departure(signal: str) -> Column:
+    """A struct of how surprising a reading is, weighted by its share of the day, and of why."""
+    normal = F.col("normals")[_SIGNALS.index(signal)]
+    deviations = (F.col(signal) - normal["expected"]) / normal["spread"]
+    return F.struct(
+        (F.col("cost_share") * deviations * deviations).alias("surprise"),
+        F.lit(signal).alias("signal"),
+        "service_description",
+        "sku_id",
+        F.col(signal).alias("observed"),
+        normal["expected"].alias("expected"),
     )
 
 
@@ -170,13 +182,14 @@ def learned_anomaly_scores(billing: DataFrame, scored: DataFrame) -> DataFrame:
     cost-weighted distance in standard deviations, and the signal that adds most to it is named.
     `position` ranks, within the project, the days that `scored` does not flag already.
     """
-    evidence = ("signal", "service_description", "sku_id", "observed", "expected")
+    departures = [_departure(signal) for signal in _SIGNALS]
+    surprise = sum(or_zero(departure["surprise"]) for departure in departures)
     days = (
-        _departures(_daily_signals(billing))
+        _with_normals(_daily_signals(billing))
         .groupBy(*_PROJECT_DAY)
         .agg(
-            F.round(F.sqrt(F.sum("surprise")), 4).alias("score"),
-            F.max(F.struct("surprise", *evidence)).alias("top"),
+            F.round(F.sqrt(F.sum(surprise)), 4).alias("score"),
+            F.max(F.greatest(*departures)).alias("top"),
         )
     )
     flagged = scored.where("is_anomaly").select("project_id", "usage_date", "is_anomaly").distinct()

@@ -37,7 +37,8 @@ def approx_line_cost_quantiles(billing: DataFrame) -> DataFrame:
 def approx_label_cardinality(billing: DataFrame) -> DataFrame:
     """About how many values and projects each label key has, to tell tags from runaway ids."""
     return (
-        billing.select(F.col("project.id").alias("project_id"), F.inline("labels"))
+        with_dimensions(billing, "project_id")
+        .select("project_id", F.inline("labels"))
         .where(F.isnotnull("key"))
         .groupBy(F.col("key").alias("label_key"))
         .agg(

@@ -6,6 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The jobs plan many small queries, above all in streams. These settings spare Spark from noting
+# where in Python each column was built, and from compiling the same code again for every batch.
+_PLANNING_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 # On one machine, Spark's defaults for a cluster only add tasks that have nothing to do.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,13 +29,12 @@ def start_session(
 
     The library works in any session: no result depends on these settings or on the time zone.
     """
-    # Recording where in Python each column was built doubles the time it takes to plan a job.
-    chosen = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    builder = SparkSession.builder.appName(name).config(map=_PLANNING_SETTINGS)
     if master is not None:
-        chosen["spark.master"] = master
+        builder = builder.master(master)
         if is_single_machine(master):
-            chosen |= _SINGLE_MACHINE_SETTINGS
-    return SparkSession.builder.appName(name).config(map=chosen | dict(settings or {})).getOrCreate()
+            builder = builder.config(map=_SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def is_single_machine(master: str) -> bool:

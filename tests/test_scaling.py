@@ -48,12 +48,16 @@ def test_one_scan_few_shuffles_and_no_python(spark, sample_folder, name, shuffle
     assert not re.search("Python|Pandas|Arrow|Join|SinglePartition|rangepartitioning", plan)
 
 
-def test_the_detector_reads_only_the_fields_it_needs(spark, sample_folder):
+@pytest.mark.parametrize("name", ["cost_anomalies", "cost_by_project_and_env", "cost_by_label"])
+def test_unused_nested_fields_are_not_read(spark, sample_folder, name):
+    (read,) = re.findall("ReadSchema: (.*)", physical_plan(REPORTS[name](spark, sample_folder)))
+    assert "credits:array<struct<amount:double>>" in read and "sku" not in read
+    assert re.search("project:struct<id:string(,name:string)?>", read)
+
+
+def test_the_detector_sums_before_it_shuffles_and_sorts_once(spark, sample_folder):
     plan = physical_plan(REPORTS["cost_anomalies"](spark, sample_folder))
-    (read,) = re.findall("ReadSchema: (.*)", plan)
-    assert "credits:array<struct<amount:double>>" in read
-    assert "labels" not in read and "sku" not in read
-    assert steps(plan, "Window") == 1 and "partial_sum" in plan
+    assert (steps(plan, "Window"), steps(plan, "Sort")) == (1, 1) and "partial_sum" in plan
 
 
 def test_a_service_filter_reaches_the_scan_through_the_detector(spark, sample_folder):
