@@ -9,7 +9,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from importlib import import_module
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costweave import queries
 from costweave.operators.nesting import nest_billing
+from costweave.operators.planning import planned_billing
 from costweave.plans import anomaly_scores, daily_costs, loading
 from costweave.plans.alert_run import AlertRun, daily_alert_run
 from costweave.plans.consolidation import consolidate_exports
@@ -27,7 +28,7 @@ from costweave.schema import TABLE_SCHEMAS
 from costweave.session import start_session
 from costweave.sources import jsonl
 from costweave.sources.billing_table import write_billing_partitioned
-from costweave.sources.tables import read_billing, scan_billing_exports
+from costweave.sources.tables import read_billing, read_table, scan_billing_exports
 from costweave.streaming import alerts, budgets, ingest, sessions, totals
 from costweave.streaming.runner import catch_up, watch_billing
 
@@ -103,10 +104,17 @@ def _partition(spark: SparkSession, export: str, table: str) -> None:
 
 @_command("nest")
 def _nest(spark: SparkSession, feed: str, table: str) -> None:
-    """Append a flat cost feed to such a table."""
+    """Append a flat cost feed to a billing table."""
     write_billing_partitioned(nest_billing(spark.read.parquet(feed)), table)
 
 
+@_command("plan")
+def _plan(spark: SparkSession, folder: str, start: date, end: date, table: str) -> None:
+    """Append to a billing table the lines that a data folder's projects and rate card lead to."""
+    projects, skus = read_table(spark, folder, "projects"), read_table(spark, folder, "sku_rates")
+    write_billing_partitioned(planned_billing(projects, skus, start, end), table)
+
+
 @_command("export")
 def _export(spark: SparkSession, table: str, output: str) -> None:
     """Write a billing table to a new folder of JSON Lines files."""
@@ -194,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            convert = datetime.fromisoformat if parameter.annotation is datetime else str
+            convert = getattr(parameter.annotation, "fromisoformat", str)
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=convert)
             else:

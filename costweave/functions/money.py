@@ -80,8 +80,9 @@ def net_cost(gross: ColumnOrName, credits: ColumnOrName) -> Column:
 
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
-    """A quotient cut toward zero, null if the denominator is 0."""
-    return F.call_function("div", numerator, F.when(denominator != 0, denominator))
+    """The quotient of a decimal, cut toward zero. Null if the denominator is 0."""
+    multiple = numerator - F.try_mod(numerator, denominator)
+    return F.try_divide(multiple, denominator).cast("decimal(30,0)")
 
 
 def divide(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:

@@ -146,7 +146,7 @@ def chargeback_unallocated(billing: DataFrame) -> DataFrame:
     claim = F.abs("pool").cast("decimal(19,0)") * weight
     quotas = join_null_safe(direct, pools, bill).withColumns(
         {
-            "whole": whole_quotient(claim, F.col("total_weight")),
+            "whole": whole_quotient(claim, F.col("total_weight")).cast("long"),
             "cut_off": F.try_mod(claim, "total_weight"),
         }
     )

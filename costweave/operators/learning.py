@@ -11,6 +11,7 @@ from costweave.functions.columns import median_of, or_zero, sum_where
 from costweave.functions.dates import is_weekend
 from costweave.functions.labels import UNALLOCATED
 from costweave.functions.money import sum_money
+from costweave.operators.anomalies import series_window
 from costweave.operators.joins import join_null_safe
 from costweave.operators.lines import dated, line_totals, once_per_line, with_dimensions
 from costweave.schema import SERIES_KEYS
@@ -19,8 +20,9 @@ from costweave.sources.workspace import cut_lineage
 WEEKDAY_SHARES = tuple(f"share_{day}" for day in ("mon", "tue", "wed", "thu", "fri", "sat", "sun"))
 _PROJECT_DAY = ("project_id", "currency", "usage_date")
 _SIGNALS = ("cost_share", "credit_rate", "log_usage", "log_unit_price")
-# The median distance from the median, times this, estimates a standard deviation.
-_MAD_TO_SIGMA = 1.4826
+# Nine in ten readings of a normal distribution lie within 1.645 standard deviations. Measuring
+# the spread there ignores rare events, but accepts what happens every week or so as usual.
+_USUAL_SHARE, _USUAL_DEVIATIONS = 0.9, 1.645
 # Signals are shares or logarithms, so this treats a move of about 3% as noise in any of them.
 _LEAST_SPREAD = 0.03
 
@@ -115,20 +117,33 @@ def project_spend_clusters(billing: DataFrame, clusters: int = 5, seed: int = 7)
 
 
 def _daily_signals(billing: DataFrame) -> DataFrame:
-    """The signals of each SKU on each day of a project, and how many such days the project has."""
+    """The signals of each SKU on each day of a project, and how many such days the project has.
+
+    `weight` is the SKU's share of all the money that moved that day, as cost or as credit.
+    """
     charged = _of_projects(billing).where(F.col("cost") > 0)
     used = F.sum(once_per_line("usage.amount"))
-    gross, usage = F.col("exact_gross").cast("double"), F.when(F.col("used") > 0, F.col("used"))
+    gross, credits = F.col("exact_gross").cast("double"), F.col("exact_credits").cast("double")
+    # Lines without a SKU may be in any unit, so their usage cannot be compared between days.
+    usage = F.when(F.isnotnull("sku_id") & (F.col("used") > 0), F.col("used"))
     like_days = ("project_id", "currency", "weekend")
-    day_gross = F.sum("exact_gross").over(Window.partitionBy(*like_days, "usage_date"))
-    signals = (gross / day_gross, -F.col("exact_credits") / gross, F.log(usage), F.log(gross / usage))
-    day_no = F.dense_rank().over(Window.partitionBy(*like_days).orderBy("usage_date"))
+
+    def share_of_day(amount: Column) -> Column:
+        return amount / F.sum(amount).over(Window.partitionBy(*like_days, "usage_date"))
+
+    signals = {
+        "cost_share": share_of_day(gross),
+        "credit_rate": -credits / F.greatest(gross, F.abs(credits)),
+        "log_usage": F.log(usage),
+        "log_unit_price": F.log(gross / usage),
+    }
     return (
         line_totals(charged, *_PROJECT_DAY, "service_description", "sku_id", used=used)
         .where(gross > 0)
         .repartition("project_id")
         .withColumn("weekend", is_weekend("usage_date"))
-        .withColumns({"day_no": day_no, **dict(zip(_SIGNALS, signals, strict=True))})
+        .withColumns(signals | {"weight": share_of_day(gross + F.abs(credits))})
+        .withColumn("day_no", F.dense_rank().over(series_window(like_days, ["usage_date"])))
         .withColumn("like_days", F.max("day_no").over(Window.partitionBy(*like_days)))
     )
 
@@ -145,12 +160,13 @@ def _with_normals(signals: DataFrame) -> DataFrame:
         return F.sort_array(F.transform(sample, lambda value: F.abs(value - expected)))
 
     def normal(expected: Column, sorted_distances: Column) -> Column:
-        spread = F.greatest(median_of(sorted_distances) * _MAD_TO_SIGMA, F.lit(_LEAST_SPREAD))
+        usual = F.get(sorted_distances, ((F.size(sorted_distances) - 1) * _USUAL_SHARE).cast("int"))
+        spread = F.greatest(usual / _USUAL_DEVIATIONS, F.lit(_LEAST_SPREAD))
         return F.struct(expected.alias("expected"), spread.alias("spread"))
 
     return (
         signals.groupBy(*item, "weekend", "like_days")
-        .agg(F.collect_list(F.struct("usage_date", *_SIGNALS)).alias("readings"))
+        .agg(F.collect_list(F.struct("usage_date", "weight", *_SIGNALS)).alias("readings"))
         .withColumn("samples", samples)
         .withColumn("medians", F.transform("samples", lambda sample: median_of(sample)))
         .withColumn("distances", F.zip_with("samples", "medians", distances))
@@ -164,7 +180,7 @@ def _departure(signal: str) -> Column:
     normal = F.col("normals")[_SIGNALS.index(signal)]
     deviations = (F.col(signal) - normal["expected"]) / normal["spread"]
     return F.struct(
-        (F.col("cost_share") * deviations * deviations).alias("surprise"),
+        (F.col("weight") * deviations * deviations).alias("surprise"),
         F.lit(signal).alias("signal"),
         "service_description",
         "sku_id",
@@ -179,7 +195,7 @@ def learned_anomaly_scores(billing: DataFrame, scored: DataFrame) -> DataFrame:
     Normal is the median and spread, on working days and weekends apart, of each SKU's share of
     the day's cost, its credit rate, its usage and its unit price. That shows a lapsed discount, a
     price change or a shift between services even when the total hardly moves. `score` is the
-    cost-weighted distance in standard deviations, and the signal that adds most to it is named.
+    money-weighted distance in standard deviations, and the signal that adds most to it is named.
     `position` ranks, within the project, the days that `scored` does not flag already.
     """
     departures = [_departure(signal) for signal in _SIGNALS]

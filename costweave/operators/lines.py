@@ -138,7 +138,7 @@ def net_totals(billing: DataFrame, *keys: str, **measures: Column) -> DataFrame:
 
 
 def published_costs(gross_name: str = "total_gross_cost") -> list[Column]:
-    """Gross, credits and net of a row of `line_totals`, each rounded once as the views show them."""
+    """Gross, credits and net of a row of `line_totals`, each rounded once for a view."""
     return [
         F.round("exact_gross", PLACES).alias(gross_name),
         F.round("exact_credits", PLACES).alias("total_credits"),

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions.columns import or_zero
-from costweave.functions.dates import is_weekend, month_start
+from costweave.functions.dates import is_weekend, midnight, month_start
 from costweave.functions.money import PLACES, exact, money, sum_money
 from costweave.operators.finance import USD
 from costweave.operators.joins import join_lookup
 from costweave.operators.lines import used_between, with_dimensions
+from costweave.operators.nesting import nest_billing
 
 # The share of a SKU's base cost that an environment is expected to spend on a working day, and
 # the share of that which remains at weekends outside production.
@@ -69,6 +70,14 @@ def expand_rate_card(projects: DataFrame, skus: DataFrame, start: date, end: dat
     )
 
 
+def planned_billing(projects: DataFrame, skus: DataFrame, start: date, end: date) -> DataFrame:
+    """The plan as billing lines in dollars, to try views and alerts on before there is a bill."""
+    plan = expand_rate_card(projects, skus, start, end)
+    return nest_billing(
+        plan.withColumns({"usage_start_time": midnight("usage_date"), "currency": F.lit(USD)})
+    )
+
+
 def plan_vs_actual(
     billing: DataFrame, projects: DataFrame, skus: DataFrame, start: date, end: date
 ) -> DataFrame:

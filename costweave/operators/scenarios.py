@@ -4,10 +4,13 @@
 written out, or given to any other job.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions.columns import entry_count, or_zero
+from costweave.functions.dates import usage_date
 from costweave.functions.money import PLACES, Number, exact, money, net_cost, sum_money
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.anomalies import (
@@ -22,6 +25,11 @@ from costweave.operators.nesting import credit_entry
 from costweave.schema import DAILY_KEYS
 
 
+def service_day(service: str, day: date) -> Column:
+    """A condition for the lines of one service on one usage day."""
+    return (F.col("service.description") == service) & (usage_date("usage_start_time") == day)
+
+
 def apply_credit_rule(
     billing: DataFrame, condition: Column, rate: Number, min_cost: Number = 20
 ) -> DataFrame:

@@ -13,7 +13,6 @@ from costweave.functions.spikes import DEFAULT_RULE, SpikeRule, anomaly_flag
 from costweave.operators.anomalies import (
     baseline_and_difference,
     is_spike,
-    score_against,
     score_series,
     series_window,
     trailing_mean,
@@ -129,32 +128,34 @@ def _daily_versions(billing: DataFrame, run_hour: int) -> DataFrame:
 def _scored_each_morning(versions: DataFrame, rule: SpikeRule) -> DataFrame:
     """Score the versions that were there for their own day's check, on what that check saw.
 
-    Such a punctual row is seen by every later check too. A baseline therefore never reaches past
-    the `lookback` punctual rows before it, and only those and the late rows among them are looked
-    at. This replays all mornings in one pass over the series.
+    Such a punctual row is seen by every later check too, so a version can only be in the baselines
+    of the next `lookback` punctual rows. It is copied to those of them that saw it and are large
+    enough to be flagged, and each is then scored as a short series of its own. This replays all
+    mornings without rescoring history for each.
     """
-    day = F.col("usage_date")
-    is_punctual = F.col("seen_from") == day
-    within_reach = (
-        Window.partitionBy(*SERIES_KEYS).orderBy("punctual_no").rangeBetween(-rule.lookback, -1)
+    day, seen_from, seen_until = map(F.col, ("usage_date", "seen_from", "seen_until"))
+    is_punctual = seen_from == day
+    is_candidate = is_punctual & (F.col("net_cost") >= exact(rule.min_increase))
+    own_check = F.when(is_candidate, F.struct(F.col("punctual_no").alias("no"), day))
+    within_reach = series_window(order=["punctual_no"]).rangeBetween(1, rule.lookback)
+    checks = F.array_prepend("later_checks", own_check)
+
+    checked_on, is_own = F.col("check.usage_date"), F.col("copy_no") == 0
+    was_current = (seen_from.isNull() | (seen_from <= checked_on)) & (
+        seen_until.isNull() | (checked_on < seen_until)
     )
-    nearby = F.collect_list(F.struct("row_no", "seen_from", "seen_until", "net_cost"))
-
-    def was_current(version: Column) -> Column:
-        has_begun = version.seen_from.isNull() | (version.seen_from <= day)
-        return has_begun & (version.seen_until.isNull() | (day < version.seen_until))
-
-    newest = F.slice(F.sort_array(F.filter("nearby", was_current), asc=False), 1, rule.lookback)
-    can_be_flagged = is_punctual & (F.col("net_cost") >= exact(rule.min_increase))
-    wide = "decimal(22,4)"
-    total = F.aggregate("history", F.lit(0).cast(wide), lambda a, b: (a + b).cast(wide))
-    with_history = (
-        versions.withColumn("row_no", F.dense_rank().over(series_window()))
-        .withColumn("punctual_no", F.count_if(is_punctual).over(series_window()))
-        .withColumn("nearby", nearby.over(within_reach))
-        .withColumn("history", F.when(can_be_flagged, F.array_compact(newest["net_cost"])))
+    copies = (
+        versions.withColumn("punctual_no", F.count_if(is_punctual).over(series_window()))
+        .withColumn("later_checks", F.collect_list(own_check).over(within_reach))
+        .select("*", F.posexplode_outer(checks).alias("copy_no", "check"))
+        .where(is_own | was_current)
+        .withColumn("check_no", F.col("check.no"))
+    )
+    return (
+        score_series(copies, rule, (*SERIES_KEYS, "check_no"))
+        .where(is_own)
+        .withColumn("is_anomaly", F.col("is_anomaly") & F.isnotnull("check_no"))
     )
-    return score_against(with_history, F.try_divide(total, F.array_size("history")), rule)
 
 
 def morning_run_replay(

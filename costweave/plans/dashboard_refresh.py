@@ -17,13 +17,14 @@ from costweave.sources.batch_tables import BatchFolder
 from costweave.sources.tables import read_billing
 from costweave.sources.workspace import cached
 
-PANELS = (
-    "cost_kpis",
-    "project_cost_share",
-    "cost_showback",
-    "service_cost_trend",
-    "anomaly_report",
-)
+# How each panel is made from the daily view and the allocation view.
+PANELS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "cost_kpis": lambda daily, _: dashboard.cost_kpis(daily),
+    "project_cost_share": lambda daily, _: dashboard.project_cost_share(daily),
+    "cost_showback": lambda _, allocation: dashboard.cost_showback(allocation),
+    "service_cost_trend": lambda daily, _: dashboard.service_cost_trend(daily),
+    "anomaly_report": lambda daily, _: dashboard.anomaly_report(cost_anomalies(daily)),
+}
 
 
 def dashboard_refresh(spark: SparkSession, billing_path: str, target: str) -> None:
@@ -35,20 +36,13 @@ def dashboard_refresh(spark: SparkSession, billing_path: str, target: str) -> No
     finest = line_totals(read_billing(spark, billing_path), *ALLOCATION_KEYS, "currency")
     daily = daily_view(merge_totals(finest, *DAILY_KEYS))
     allocation = allocation_view(merge_totals(finest, *ALLOCATION_KEYS))
-    builders = (
-        lambda: dashboard.cost_kpis(daily),
-        lambda: dashboard.project_cost_share(daily),
-        lambda: dashboard.cost_showback(allocation),
-        lambda: dashboard.service_cost_trend(daily),
-        lambda: dashboard.anomaly_report(cost_anomalies(daily)),
-    )
-    refreshes = BatchFolder(spark, target)
-    with cached(finest), cached(daily), refreshes.new_batch(f"refresh-{uuid4().hex}") as folder:
 
-        def write(name: str, build: Callable[[], DataFrame]) -> None:
-            build().write.parquet(f"{folder}/{name}")
+    def write(panel: str, folder: str) -> None:
+        PANELS[panel](daily, allocation).write.parquet(f"{folder}/{panel}")
 
-        side_by_side(spark, [partial(write, *panel) for panel in zip(PANELS, builders, strict=True)])
+    refreshes = BatchFolder(spark, target)
+    with cached(finest), cached(daily), refreshes.new_batch(f"refresh-{uuid4().hex}") as folder:
+        side_by_side(spark, [partial(write, panel, folder) for panel in PANELS])
 
 
 def read_panel(spark: SparkSession, target: str, panel: str) -> DataFrame:

@@ -9,6 +9,7 @@ marked AS (
     FROM flagged_days
 )
 SELECT project_id, service_description, min(usage_date) AS start_date, max(usage_date) AS end_date,
-    count(*)::INT AS day_count, sum(excess) / 10000 AS excess_cost, max(peak) / 100 AS peak_increase,
+    count(*)::INT AS day_count, sum(excess) / 10000 AS excess_cost,
+    max(peak) / 100 AS peak_increase,
     if(max(peak) > 20000, 'red', 'yellow') AS severity
 FROM marked GROUP BY project_id, service_description, episode

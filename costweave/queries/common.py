@@ -1,6 +1,6 @@
 """What the reports share: their main input and the form of their output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import wraps
 
@@ -11,9 +11,10 @@ from pyspark.sql.types import DecimalType
 from costweave.operators.anomalies import cost_anomalies
 from costweave.operators.costs import cost_by_project_and_env, daily_cost_by_service
 from costweave.operators.lines import latest_usage_date
-from costweave.sources.tables import read_table
+from costweave.sources.tables import read_billing, read_table
 
 EXPORT_NAME = "billing_export"
+OVERLAPPING_EXPORTS = (EXPORT_NAME, "billing_export_b")
 
 
 def report(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -38,6 +39,11 @@ def billing_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, EXPORT_NAME)
 
 
+def exports_in(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+    """The lines of each of the named exports."""
+    return [read_billing(spark, f"{folder}/{name}.parquet") for name in names]
+
+
 def daily_in(spark: SparkSession, folder: str) -> DataFrame:
     """The daily cost view over the main export."""
     return daily_cost_by_service(billing_in(spark, folder))

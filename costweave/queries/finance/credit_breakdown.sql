@@ -1,6 +1,7 @@
 WITH $export, $lines,
 with_gross AS (
-    SELECT *, (coalesce(sum(gross) OVER (PARTITION BY usage_month, currency, service_description), 0)
+    SELECT *, (coalesce(sum(gross)
+        OVER (PARTITION BY usage_month, currency, service_description), 0)
         * 1000000)::HUGEINT AS total
     FROM lines
 ),

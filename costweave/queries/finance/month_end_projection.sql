@@ -4,7 +4,8 @@ spend AS (
         last_day(today) - today AS days_left,
         (sum(net) FILTER (usage_month = date_trunc('month', today)) * 1000000)::HUGEINT AS month_m,
         (sum(if(today - usage_date < 7, net, 0)) * 1000000)::HUGEINT AS week_m
-    FROM (SELECT *, max(usage_date) OVER () AS today FROM lines) GROUP BY project_id, currency, today
+    FROM (SELECT *, max(usage_date) OVER () AS today FROM lines)
+    GROUP BY project_id, currency, today
 ),
 projected AS (
     SELECT *, 7 * month_m + days_left * week_m AS sevenfold,

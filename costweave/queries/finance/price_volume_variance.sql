@@ -8,7 +8,8 @@ monthly AS (
     GROUP BY ALL
 ),
 paired AS (
-    SELECT a.*, (a.u - b.u) * b.g AS volume, (a.g - b.g) * b.u - volume AS price, b.u * 10000 AS cent
+    SELECT a.*, (a.u - b.u) * b.g AS volume, (a.g - b.g) * b.u - volume AS price,
+        b.u * 10000 AS cent
     FROM monthly AS a LEFT JOIN monthly AS b
         ON a.usage_month = b.usage_month + INTERVAL 1 MONTH AND a.sku_id = b.sku_id
         AND a.unit IS NOT DISTINCT FROM b.unit AND a.currency IS NOT DISTINCT FROM b.currency

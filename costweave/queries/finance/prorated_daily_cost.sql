@@ -8,7 +8,8 @@ periods AS (
 days AS (SELECT *, unnest(range(epoch_us(usage_date), t1, 86400000000)) AS d0 FROM periods
     WHERE t1 > t0),
 pieces AS (
-    SELECT make_timestamp(d0)::DATE AS usage_date, billing_account_id, service_description, currency,
+    SELECT make_timestamp(d0)::DATE AS usage_date, billing_account_id, service_description,
+        currency,
         (2 * m * (least(d0 + 86400000000, t1) - t0) + sign(m) * (t1 - t0)) // (2 * (t1 - t0))
         - (2 * m * (greatest(d0, t0) - t0) + sign(m) * (t1 - t0)) // (2 * (t1 - t0)) AS m
     FROM days

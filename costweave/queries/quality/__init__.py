@@ -1,11 +1,14 @@
 """Reports on the health of the export."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costweave.operators import quality, sketches, validation
 from costweave.plans import consolidation, loading
-from costweave.queries.common import billing_in, export_prefix, report
-from costweave.sources.tables import read_table, scan_billing_exports
+from costweave.queries.common import OVERLAPPING_EXPORTS, billing_in, exports_in, report
+from costweave.sources.tables import read_table
 from costweave.sources.workspace import new_workspace
 
 
@@ -17,10 +20,12 @@ def billing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @report
-def dedupe_billing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Consolidate all exports into a new table, and give what their repeats overstated."""
-    exports = scan_billing_exports(spark, export_prefix(folder))
-    return consolidation.consolidate_exports(exports, new_workspace(spark, "consolidated"))
+def dedupe_billing_lines(
+    spark: SparkSession, folder: str, exports: Sequence[str] = OVERLAPPING_EXPORTS
+) -> DataFrame:
+    """Consolidate overlapping exports into a new table, and give what their repeats overstated."""
+    lines = reduce(DataFrame.unionByName, exports_in(spark, folder, exports))
+    return consolidation.consolidate_exports(lines, new_workspace(spark, "consolidated"))
 
 
 @report
@@ -32,6 +37,13 @@ def quarantine_billing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return loading.quarantine_table(spark, f"{target}/quarantine").read()
 
 
+@report
+def export_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of loading: each export file's lines, and how many of them would reject it."""
+    text = read_table(spark, folder, "export_files")
+    return validation.file_report(validation.parse_export_lines(text))
+
+
 @report
 def export_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields in the export files that the declared schema lacks."""

@@ -3,9 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from costweave.functions.dates import usage_date
 from costweave.functions.labels import resolve_environment
 from costweave.functions.money import Number
 from costweave.operators import planning, scenarios
@@ -55,6 +53,5 @@ def scale_costs(
     factor: Number = 12,
 ) -> DataFrame:
     """Anomaly scores if one service had cost many times as much on one recent day."""
-    day = today_in(spark, folder) - timedelta(days=days_ago)
-    condition = (F.col("service.description") == service) & (usage_date("usage_start_time") == day)
+    condition = scenarios.service_day(service, today_in(spark, folder) - timedelta(days=days_ago))
     return scenarios.scaling_impact(billing_in(spark, folder), condition, factor)

@@ -11,7 +11,8 @@ lines AS (
             AS cost_center,
         coalesce([l.value FOR l IN labels IF l.key = 'managed_by'][1], 'manual') AS managed_by,
         cost::DECIMAL(24, 6) AS gross,
-        coalesce(list_sum([c.amount::DECIMAL(24, 6) FOR c IN credits]), 0)::DECIMAL(24, 6) AS credit,
+        coalesce(list_sum([c.amount::DECIMAL(24, 6) FOR c IN credits]), 0)::DECIMAL(24, 6)
+            AS credit,
         coalesce(gross, 0) + credit AS net
     FROM billing
 )

@@ -1,6 +1,7 @@
 plan_days AS (
     SELECT *, DATE '2024-01-01' + unnest(range(91))::INT AS usage_date
-    FROM (SELECT *, unnest((SELECT list(sku_rates) FROM sku_rates), recursive := true) FROM projects)
+    FROM (SELECT *, unnest((SELECT list(sku_rates) FROM sku_rates), recursive := true)
+        FROM projects)
 ),
 plan AS (
     SELECT usage_date, project_id, sku_id, project_name, environment, cost_center, service_id,

@@ -1,5 +1,6 @@
 """Reports that run a writing job into a new folder and describe what it stored."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,20 @@ from costweave.functions.labels import labels_text
 from costweave.operators import nesting
 from costweave.operators.lines import flatten_billing, line_totals, once_per_line, published_costs
 from costweave.plans import anomaly_scores, daily_costs
-from costweave.queries.common import billing_in, export_prefix, report
+from costweave.queries.common import OVERLAPPING_EXPORTS, billing_in, exports_in, report
 from costweave.sources import billing_table, jsonl
-from costweave.sources.tables import find_billing_exports, read_billing, read_table
+from costweave.sources.tables import read_billing, read_table
 from costweave.sources.workspace import new_workspace
 
 
 @report
-def write_billing_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+def write_billing_partitioned(
+    spark: SparkSession, folder: str, exports: Sequence[str] = OVERLAPPING_EXPORTS
+) -> DataFrame:
     """Append one export after another to a day-partitioned table, and describe each partition."""
     path = new_workspace(spark, "billing")
-    for export in find_billing_exports(spark, export_prefix(folder)):
-        billing_table.write_billing_partitioned(read_billing(spark, export), path)
+    for export in exports_in(spark, folder, exports):
+        billing_table.write_billing_partitioned(export, path)
 
     stored = billing_table.read_billing_partitioned(spark, path).withColumns(
         {"label_count": entry_count("labels.key"), "credit_count": entry_count("credits.amount")}

@@ -49,3 +49,9 @@ def weekend_waste(spark: SparkSession, folder: str) -> DataFrame:
 def idle_spend_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Development and staging SKUs that cost the same every day for weeks."""
     return waste.idle_spend_streaks(billing_in(spark, folder))
+
+
+@report
+def usage_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each project's SKUs ran without a break of over an hour, and at what cost."""
+    return waste.usage_sessions(billing_in(spark, folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, StructField
 
-from costweave.operators.quality import line_fingerprint
+from costweave.operators.quality import dedupe_billing_lines, line_fingerprint
 from costweave.plans.loading import load_export_text
 from costweave.sources.batch_tables import BatchTable
 from costweave.sources.billing_table import stored_schema, with_usage_date
@@ -37,8 +37,8 @@ def append_unseen_lines(billing: DataFrame, path: str, batch_key: str) -> None:
     table = distinct_lines_table(billing.sparkSession, path)
     if table.has(batch_key):
         return
-    lines = with_usage_date(billing).withColumn("fingerprint", line_fingerprint())
-    with cached(lines.dropDuplicates(["fingerprint"])) as distinct:
+    lines = with_usage_date(dedupe_billing_lines(billing))
+    with cached(lines.withColumn("fingerprint", line_fingerprint())) as distinct:
         seen = table.read(table.partitions_of(distinct)).select("fingerprint")
         table.append(batch_key, distinct.join(seen, "fingerprint", "left_anti"))
 

@@ -111,12 +111,14 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             {"project_id": "big", "environment": "production", "cost_center": "leaf"},
             {"project_id": "small", "environment": "staging", "cost_center": "unallocated"},
             {"project_id": "", "environment": "Production", "cost_center": ""},
+            {"project_id": "steady", "environment": "development"},
             {"project_id": "idle"},
         ],
         "sku_rates": [
             {"sku_id": "a", "service_id": "id-Compute Pool", "base_cost": 0.00025},
             {"sku_id": "b", "service_id": "id-Compute Pool", "base_cost": 12.3455},
             {"sku_id": "c"},
+            {"sku_id": "e", "service_description": "Compute Pool", "base_cost": 20.0005},
         ],
         "alert_log": [
             {

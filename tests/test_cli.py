@@ -15,7 +15,7 @@ from tests.support import at, line, on, rows, series, write_jsonl, write_table
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Runs a command line, in which `@name` is a path in the test's folder, and gives its answer."""
+    """Runs a command line and gives its answer. `@name` is a path in the test's folder."""
 
     def command(text: str) -> dict:
         main([word.replace("@", f"{tmp_path}/") for word in text.split()])
@@ -61,6 +61,14 @@ def test_moving_lines_between_forms(spark, tmp_path, run):
     assert read_anomaly_scores(spark, f"{tmp_path}/scores").where("is_anomaly").count() == 1
 
 
+def test_a_plan_becomes_a_billing_table(spark, tmp_path, run):
+    write_table(tmp_path, "projects", [{"project_id": "p", "environment": "staging"}])
+    write_table(tmp_path, "sku_rates", [{"sku_id": "k", "base_cost": 10}])
+    run("plan @ 2024-01-05 2024-01-06 @planned")
+    planned = spark.read.parquet(f"{tmp_path}/planned")
+    assert rows(planned, "usage_date", "cost") == [(on(4), 4), (on(5), 2)]
+
+
 def test_streams_and_reports(spark, tmp_path, run):
     write_table(tmp_path / "data", "billing_export", series(10, 50))
     budget = {"project_id": "p", "budget_month": on(0), "currency": "USD", "amount": 120}

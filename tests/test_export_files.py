@@ -97,7 +97,7 @@ def test_times_are_read_in_any_iso_form(spark):
         "2024-03-10",
     ]
     parsed = parse_export_lines(text_lines(spark, [f'{{"export_time": "{t}"}}' for t in texts]))
-    expected = [t if t.tzinfo else t.replace(tzinfo=UTC) for t in map(datetime.fromisoformat, texts)]
+    expected = [t.replace(tzinfo=t.tzinfo or UTC) for t in map(datetime.fromisoformat, texts)]
     assert [time for _, time in rows(parsed, "line_no", "export_time")] == expected
 
 

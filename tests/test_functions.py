@@ -29,7 +29,8 @@ def test_money_recovers_any_six_place_amount_from_its_double(spark, amounts):
 
 
 def test_division_is_rounded_once(spark):
-    pairs = [(1, 8), (-1, 8), (1, -8), (2, 3), (0, 5), (49999999999, 10**13), (10**20, 3 * 10**19)]
+    pairs = [(1, 8), (-1, 8), (1, -8), (2, 3), (0, 5), (49999999999, 10**13), (2 * 10**24, 3)]
+    pairs.append((10**20, 3 * 10**19))
     decimals = [(Decimal(a), Decimal(b)) for a, b in [*pairs, (1, 0)]]
     frame = spark.createDataFrame(decimals, "a decimal(38,6), b decimal(38,6)")
     *found, by_zero = [row[0] for row in frame.select(divide("a", "b", 2)).collect()]

@@ -75,7 +75,8 @@ def test_suggestions_are_scored_on_recent_tags(spark, folder):
     assert len(found) == len(recent)
     for project, service, tagged, untagged, suggestion, confidence, correct in found:
         seen = recent[project, service]
-        assert (tagged + untagged, untagged, correct) == (seen.total(), seen[None], seen[suggestion])
+        assert (tagged + untagged, untagged) == (seen.total(), seen[None])
+        assert correct == seen[suggestion]
         assert 0 <= confidence <= 1 and any(suggestion in votes for votes in earlier.values())
     if sum(row[2] for row in found) >= 1000:
         by_project = sum(seen[commonest[p]] for (p, _), seen in recent.items() if p in commonest)

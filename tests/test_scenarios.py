@@ -5,14 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from costweave.functions.dates import midnight, usage_date
 from costweave.functions.labels import resolve_environment
 from costweave.operators.anomalies import cost_anomalies, flagged_anomalies
 from costweave.operators.costs import daily_cost_by_service
 from costweave.operators.dashboard import cost_kpis
 from costweave.operators.nesting import nest_billing
-from costweave.operators.planning import expand_rate_card
-from costweave.operators.scenarios import apply_credit_rule, scale_costs
+from costweave.operators.planning import expand_rate_card, planned_billing
+from costweave.operators.scenarios import apply_credit_rule, scale_costs, service_day
 from costweave.schema import BILLING_SCHEMA
 from tests.support import billing, credits_of, line, on, records, rows, table, tags
 
@@ -37,14 +36,9 @@ def registry_and_rates(spark):
 
 
 def test_a_spike_planted_in_a_planned_quarter_is_the_only_anomaly(spark):
-    plan = expand_rate_card(*registry_and_rates(spark), date(2024, 1, 1), date(2024, 3, 31))
-    lines = nest_billing(plan.withColumn("usage_start_time", midnight("usage_date")))
-    forgotten_machine = (
-        (resolve_environment() == "development")
-        & (F.col("service.description") == "compute")
-        & (usage_date("usage_start_time") == date(2024, 3, 26))
-    )
-    lines = scale_costs(lines, forgotten_machine, 12)
+    lines = planned_billing(*registry_and_rates(spark), date(2024, 1, 1), date(2024, 3, 31))
+    in_development = resolve_environment() == "development"
+    lines = scale_costs(lines, in_development & service_day("compute", date(2024, 3, 26)), 12)
     lines = apply_credit_rule(lines, resolve_environment() == "production", 0.1)
     daily = daily_cost_by_service(lines)
 
@@ -61,7 +55,8 @@ def test_changed_lines_keep_the_export_schema_and_earlier_credits(spark):
     )
     credited = apply_credit_rule(lines, F.lit(True), 0.1)
     assert rows(credited.select("credits.amount")) == [([],), ([-2.0001],), ([-1, -3],)]
-    for changed in (credited, scale_costs(lines, F.lit(True), 2), nest_billing(lines.select("cost"))):
+    scaled, nested = scale_costs(lines, F.lit(True), 2), nest_billing(lines.select("cost"))
+    for changed in (credited, scaled, nested):
         assert changed.schema.simpleString() == BILLING_SCHEMA.simpleString()
 
 

@@ -148,7 +148,8 @@ def test_budget_status_follows_refunds_and_revisions(spark, feed):
         stored = budgets.read_budget_status(spark, feed.target)
         return rows(stored, "project_id", "spent", "used_pct", "over_budget")
 
-    job = partial(budgets.stream_budget_status, read_budgets=lambda s: table(s, "budgets", settings))
+    read_budgets = partial(table, name="budgets", records=settings)
+    job = partial(budgets.stream_budget_status, read_budgets=read_budgets)
     set_budget("p", 100)
     set_budget("idle", 5, day=60)
     feed.deliver(job, [line(0, 120), line(31, 30, "later")])
