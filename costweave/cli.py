@@ -21,13 +21,14 @@ from costweave.operators.planning import planned_billing
 from costweave.plans import anomaly_scores, daily_costs, loading
 from costweave.plans.alert_run import AlertRun, daily_alert_run
 from costweave.plans.consolidation import consolidate_exports
-from costweave.plans.dashboard_refresh import dashboard_refresh
-from costweave.plans.files_to_alerts import DEFAULT_NAMESPACE, files_to_alerts
+from costweave.plans.dashboard_refresh import dashboard_refresh, publish_panels
+from costweave.plans.files_to_alerts import files_to_alerts
 from costweave.plans.views import register_cost_views
 from costweave.schema import TABLE_SCHEMAS
 from costweave.session import start_session
 from costweave.sources import jsonl
 from costweave.sources.billing_table import write_billing_partitioned
+from costweave.sources.catalog import DEFAULT_NAMESPACE
 from costweave.sources.tables import read_billing, read_table, scan_billing_exports
 from costweave.streaming import alerts, budgets, ingest, sessions, totals
 from costweave.streaming.runner import catch_up, watch_billing
@@ -136,9 +137,12 @@ def _publish(spark: SparkSession, export_prefix: str, namespace: str = DEFAULT_N
 
 
 @_command("dashboard")
-def _dashboard(spark: SparkSession, table: str, target: str) -> None:
-    """Rebuild the tables behind all dashboard panels."""
+def _dashboard(
+    spark: SparkSession, table: str, target: str, namespace: str = DEFAULT_NAMESPACE
+) -> None:
+    """Rebuild the tables behind all dashboard panels, and name them in the catalog."""
     dashboard_refresh(spark, table, target)
+    publish_panels(spark, target, namespace)
 
 
 @_command("alert-run")

@@ -14,6 +14,7 @@ from costweave.operators.lines import line_totals, merge_totals
 from costweave.schema import DAILY_KEYS
 from costweave.session import side_by_side
 from costweave.sources.batch_tables import BatchFolder
+from costweave.sources.catalog import parquet_table, publish_view
 from costweave.sources.tables import read_billing
 from costweave.sources.workspace import cached
 
@@ -45,12 +46,24 @@ def dashboard_refresh(spark: SparkSession, billing_path: str, target: str) -> No
         side_by_side(spark, [partial(write, panel, folder) for panel in PANELS])
 
 
-def read_panel(spark: SparkSession, target: str, panel: str) -> DataFrame:
-    """A panel table as the last complete refresh left it."""
+def _last_refresh(spark: SparkSession, target: str) -> str:
     refreshes = BatchFolder(spark, target).batches()
     if not refreshes:
         raise FileNotFoundError(f"No dashboard refresh has completed in {target}")
-    return spark.read.parquet(f"{target}/{refreshes[-1]}/{panel}")
+    return f"{target}/{refreshes[-1]}"
+
+
+def read_panel(spark: SparkSession, target: str, panel: str) -> DataFrame:
+    """A panel table as the last complete refresh left it."""
+    return spark.read.parquet(f"{_last_refresh(spark, target)}/{panel}")
+
+
+def publish_panels(spark: SparkSession, target: str, namespace: str) -> None:
+    """Point a catalog view for each panel at the last refresh, so that charts have fixed names."""
+    folder = _last_refresh(spark, target)
+    for panel in PANELS:
+        table = parquet_table(spark, f"{folder}/{panel}")
+        publish_view(spark, namespace, panel, f"SELECT * FROM {table}")
 
 
 def panel_check_totals(spark: SparkSession, target: str) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import SparkSession
 
 from costweave.plans.alert_run import AlertRun, send_latest_alerts
 from costweave.plans.views import ANOMALY_VIEW, publish_cost_views
+from costweave.sources.catalog import DEFAULT_NAMESPACE
 from costweave.streaming.ingest import stream_ingest_billing
 from costweave.streaming.runner import catch_up
 
-DEFAULT_NAMESPACE = "costweave"
-
 
 def files_to_alerts(
     spark: SparkSession,

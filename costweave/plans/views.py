@@ -1,6 +1,7 @@
 """Publishing the three cost views for dashboards and ad-hoc SQL."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from costweave.operators.costs import (
     daily_cost_by_service,
 )
 from costweave.schema import BILLING_SCHEMA, DAILY_KEYS, SERIES_KEYS, SERIES_ORDER
-from costweave.sources.filesystem import absolute
+from costweave.sources.catalog import parquet_table, publish_view
 from costweave.sources.tables import find_billing_exports
 
 DAILY_VIEW = "v_daily_cost_by_service"
@@ -40,16 +41,12 @@ def register_session_views(
         view.createOrReplaceTempView(prefix + name)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _entries_sql(spark: SparkSession, table_path: str) -> str:
     """One table's lines with a row per credit, the cost staying on the first row of each line."""
     lines = spark.read.schema(BILLING_SCHEMA).parquet(table_path)
     utc_day = f"date_from_unix_date(int(floor(unix_seconds(usage_start_time) / {SECONDS_PER_DAY})))"
     day = "date(usage_date)" if "usage_date" in lines.columns else utc_day
-    table = f"parquet.{_quoted(absolute(spark, table_path))}"
+    table = parquet_table(spark, table_path)
     if lines.select().isEmpty():
         # SQL takes a folder's schema from its files, and this one may have none yet.
         day, table = utc_day, f"inline(cast(NULL AS array<{BILLING_SCHEMA.simpleString()}>))"
@@ -111,18 +108,14 @@ def publish_cost_views(
     text to the DataFrame operators. The views hold no data and see lines as soon as they land,
     except in a table that was still empty, which needs publishing again.
     """
-    schema = ".".join(map(_quoted, namespace.split(".")))
-    names = {view: f"{schema}.{view}" for view in VIEW_NAMES}
+    publish = partial(publish_view, spark, namespace)
     entries = " UNION ALL ".join(_entries_sql(spark, path) for path in table_paths)
-    definitions = {
-        DAILY_VIEW: _totals_sql(entries, DAILY_KEYS, "total_gross_cost"),
-        ALLOCATION_VIEW: _allocation_sql(entries),
-        ANOMALY_VIEW: _anomaly_sql(names[DAILY_VIEW], rule),
+    daily = publish(DAILY_VIEW, _totals_sql(entries, DAILY_KEYS, "total_gross_cost"))
+    return {
+        DAILY_VIEW: daily,
+        ALLOCATION_VIEW: publish(ALLOCATION_VIEW, _allocation_sql(entries)),
+        ANOMALY_VIEW: publish(ANOMALY_VIEW, _anomaly_sql(daily, rule)),
     }
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {schema}")
-    for view, definition in definitions.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {definition}")
-    return names
 
 
 def register_cost_views(

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
     }
-    session = start_session("costweave tests", "local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = start_session("costweave tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

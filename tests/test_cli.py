@@ -37,8 +37,9 @@ def test_from_files_to_alerts_step_by_step(spark, tmp_path, run):
     assert (answer["status"], answer["details"][0]["net_cost"]) == ("alert_triggered", 50)
 
     assert len(run("publish-views @export_ --namespace by_command")["views"]) == 3
-    run("dashboard @export_a @panels")
+    run("dashboard @export_a @panels --namespace by_command")
     assert rows(read_panel(spark, f"{tmp_path}/panels", "cost_kpis"), "net_cost") == [(60,)]
+    assert rows(spark.table("by_command.cost_kpis"), "net_cost") == [(60,)]
 
 
 def test_moving_lines_between_forms(spark, tmp_path, run):

@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and what a second or stopped run does."""
 
 import pytest
+from pyspark import TaskContext
 
 from costweave.functions.spikes import SpikeRule
 from costweave.operators.anomalies import SCORE_COLUMNS, score_series
@@ -101,6 +102,20 @@ def test_a_delivery_is_merged_once_and_rounded_once(spark, tmp_path):
         ]
 
 
+def test_failed_tasks_are_retried_without_doubling_or_losing_lines(spark, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failure made up for the test")
+
+    lines = billing(spark, series(*range(20)) * 2).repartition(3)
+    flaky = lines.mapInArrow(fail_at_the_end_of_the_first_attempt, lines.schema)
+    for delivery in ("first", "second"):
+        daily_costs.add_to_daily_costs(flaky, str(tmp_path), delivery)
+    in_one_go = daily_cost_by_service(lines.union(lines))
+    assert rows(daily_costs.read_daily_costs(spark, str(tmp_path))) == rows(in_one_go)
+
+
 def test_stored_scores_follow_late_lines(spark, tmp_path):
     path = str(tmp_path)
     deliveries = {

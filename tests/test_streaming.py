@@ -71,6 +71,15 @@ def test_ingest_adds_each_file_once_however_old(spark, tmp_path):
     assert rows(load_history(spark, path).where("NOT loaded"), "file_name") == [("damaged.jsonl",)]
 
 
+def test_the_ingested_table_can_feed_the_other_streams(spark, feed, tmp_path):
+    for day in (0, 1):
+        write_jsonl(tmp_path / "files", f"{day}.jsonl", [line(0, 1), line(day, 2)])
+        catch_up(ingest.stream_ingest_billing(spark, str(tmp_path / "files"), str(feed.inbox)))
+        feed.run(totals.refresh_daily_costs)
+    stored = read_daily_costs(spark, feed.target)
+    assert rows(stored, "usage_date", "net_cost") == [(on(0), 4), (on(1), 2)]
+
+
 def test_daily_costs_rewrite_only_touched_days(spark, feed):
     feed.deliver(totals.refresh_daily_costs, [*series(0.00003, 2, 3), line(None)])
     late = [line(0, 0.00003), line(None)]
