@@ -83,17 +83,44 @@ def cost_difference(daily: DataFrame, lookback: int = DEFAULT_RULE.lookback) ->
     return score_series(daily, SpikeRule(lookback)).select(*daily.columns, "cost_difference")
 
 
+def score_split_by_day(
+    daily: DataFrame, rule: SpikeRule = DEFAULT_RULE, series: Sequence[str] = SERIES_KEYS
+) -> DataFrame:
+    """The scores of `score_series`, with each day of a series in a task of its own.
+
+    Most rows of a crowded day find their whole history within that day. Only the first and last
+    `lookback` rows of each day meet in a window over the series, which scores the first ones.
+    """
+    within_day = series_window((*series, "usage_date"), SERIES_ORDER[1:])
+    marked = daily.withColumns(
+        {
+            "_opens_day": F.row_number().over(within_day) <= rule.lookback,
+            "_closes_day": F.lead(F.lit(True), rule.lookback).over(within_day).isNull(),
+            "_mean": trailing_mean(within_day, rule.lookback),
+        }
+    )
+    inner = score_against(marked.where("NOT _opens_day"), F.col("_mean"), rule)
+    edges = score_series(marked.where("_opens_day OR _closes_day"), rule, series)
+    return inner.unionByName(edges.where("_opens_day")).drop("_opens_day", "_closes_day")
+
+
 def cost_anomalies(
-    daily: DataFrame, rule: SpikeRule = DEFAULT_RULE, by_currency: bool = False
+    daily: DataFrame,
+    rule: SpikeRule = DEFAULT_RULE,
+    by_currency: bool = False,
+    split_days: bool = False,
 ) -> DataFrame:
     """Score every daily row and flag the spikes.
 
     A series mixes currencies unless `by_currency` keeps them apart, which also keeps the column.
+    `split_days` gives the same result for twice the work. It pays only if very many project names
+    share one id, as in an export that has lost its ids, which makes one series as long as many.
     """
+    score = score_split_by_day if split_days else score_series
     if by_currency:
-        scored = score_series(daily, rule, POOLED_SERIES_KEYS)
+        scored = score(daily, rule, POOLED_SERIES_KEYS)
         return scored.select(*SUBJECT_COLUMNS, "currency", *SCORE_COLUMNS)
-    return score_series(daily, rule).select(*SUBJECT_COLUMNS, *SCORE_COLUMNS)
+    return score(daily, rule).select(*SUBJECT_COLUMNS, *SCORE_COLUMNS)
 
 
 def with_severity(alerts: DataFrame) -> DataFrame:

@@ -100,16 +100,14 @@ class BatchTable(BatchFolder):
         """The partitions that some rows belong to. There are no more of them than calendar days."""
         return {row[0] for row in rows.select(self.date_partition).distinct().collect()}
 
-    def _folders(self) -> list[tuple[Partition, str]]:
-        """Every partition folder of every batch, oldest first."""
-        found = []
-        for batch in self.batches():
+    def _folders(self) -> Iterator[tuple[Partition, str]]:
+        """Every partition folder of every batch, newest first."""
+        for batch in reversed(self.batches()):
             for name in child_names(self.spark, f"{self.path}/{batch}"):
                 column, _, value = name.partition("=")
                 if column == self.date_partition:
                     day = None if value == _NULL_PARTITION else date.fromisoformat(value)
-                    found.append((day, f"{batch}/{name}"))
-        return found
+                    yield day, f"{batch}/{name}"
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -132,15 +130,12 @@ class UpsertTable(BatchTable):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
-        newest = dict(self._folders())
-        wanted = newest if partitions is None else partitions
-        return self._read_folders([path for day, path in newest.items() if day in wanted])
+        return self._read_folders(self._current(partitions))
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that are no longer read, which a retention job may remove."""
-        folders = self._folders()
-        newest = dict(folders)
-        return [f"{self.path}/{path}" for day, path in folders if newest[day] != path]
+        replaced = {path for _, path in self._folders()}.difference(self._current())
+        return [f"{self.path}/{path}" for path in sorted(replaced)]
 
     def replace(self, key: str, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Make the rows the content of their partitions, and empty the other partitions named."""
@@ -163,3 +158,13 @@ class UpsertTable(BatchTable):
             with cached(changes):
                 touched = self.partitions_of(changes)
                 self.replace(key, merge(self.read(touched), changes), touched)
+
+    def _current(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The newest folder of each partition. Older batches are listed only as far as needed."""
+        newest = {}
+        for day, path in self._folders():
+            if partitions is None or day in partitions:
+                newest.setdefault(day, path)
+            if partitions is not None and len(newest) == len(partitions):
+                break
+        return list(newest.values())

@@ -120,9 +120,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows. Doubles may differ in their last bits only."""
-    found = result.toArrow()
     assert [(f.name, f.type.id) for f in found.schema] == [
         (f.name, f.type.id) for f in expected.schema
     ]

@@ -1,5 +1,7 @@
 """Every report that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from costweave.cli import available_reports
@@ -13,9 +15,21 @@ SPECIFIED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected reports, run a few at a time, since one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name: str):
+        return SPECIFIED[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_report_matches_its_sql(spark, folder, name):
-    report = SPECIFIED[name]
-    expected = run_sql(folder, specification_sql(report.__module__, name))
+def test_report_matches_its_sql(results, folder, name):
+    expected = run_sql(folder, specification_sql(SPECIFIED[name].__module__, name))
     assert expected.num_rows > 0
-    assert_same_table(report(spark, folder), expected)
+    assert_same_table(results[name].result(), expected)

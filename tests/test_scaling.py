@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costweave.cli import available_reports
+from costweave.operators.anomalies import cost_anomalies
 from costweave.operators.costs import daily_cost_by_service
 from costweave.operators.dashboard import filter_costs
 from costweave.operators.joins import join_lookup
@@ -97,6 +98,19 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     assert rows(large) == rows(small)
 
 
+@pytest.mark.parametrize("by_currency", [False, True])
+def test_a_crowded_series_scores_the_same_when_split_by_day(spark, awkward_folder, by_currency):
+    crowd = [
+        line(day, no * 37 % 101, project={"id": None, "name": f"name-{no}"})
+        for day, size in zip([None, *range(8)], [20, 1, 3, 7, 8, 14, 15, 2, 60], strict=True)
+        for no in range(size)
+    ]
+    lines = read_table(spark, awkward_folder, "billing_export").union(billing(spark, crowd))
+    daily = daily_cost_by_service(lines)
+    split = cost_anomalies(daily, by_currency=by_currency, split_days=True)
+    assert rows(split) == rows(cost_anomalies(daily, by_currency=by_currency))
+
+
 def test_a_hot_resource_is_reduced_to_one_piece_an_hour_before_sorting(spark):
     lines = billing(spark, [line(minute / 1440) for minute in range(1440)])
     assert session_pieces(running_lines(lines)).count() == 24
