@@ -58,8 +58,9 @@ def _entries_sql(spark: SparkSession, table_path: str) -> str:
 
 
 def _label_sql(keys: Sequence[str], default: str) -> str:
-    aliases = ", ".join(f"'{key}'" for key in keys)
-    return f"coalesce(get(filter(labels, tag -> tag.key IN ({aliases})), 0).value, '{default}')"
+    places = [f"array_position(labels.key, '{key}')" for key in keys]
+    found = ", ".join(f"if({place} > 0, {place}, NULL)" for place in places)
+    return f"coalesce(try_element_at(labels, int(least({found}, NULL))).value, '{default}')"
 
 
 def _totals_sql(entries: str, keys: Sequence[str], gross_name: str) -> str:
