@@ -125,12 +125,14 @@ def price_volume_variance(billing: DataFrame) -> DataFrame:
         & F.col("cost").isNotNull()
         & (F.col("usage.amount") > 0)
     )
+    # Usage outgrows the range in which doubles add up the same in any order.
+    usage = F.sum(F.col("usage.amount").cast("decimal(38,12)"))
     monthly = (
         with_dimensions(priced, "usage_month", "sku_id")
         .withColumn("unit", F.col("usage.unit"))
         .groupBy("usage_month", *item)
-        .agg(sum_money("cost").alias("gross_cost"), F.sum("usage.amount").alias("usage_amount"))
-        .withColumn("unit_price", F.col("gross_cost") / F.col("usage_amount"))
+        .agg(sum_money("cost").alias("gross_cost"), usage.alias("usage_amount"))
+        .withColumn("unit_price", F.try_divide("gross_cost", F.col("usage_amount").cast("double")))
     )
     by_month = Window.partitionBy(*item).orderBy("usage_month")
     follows_on = F.add_months(F.lag("usage_month").over(by_month), 1) == F.col("usage_month")

@@ -217,5 +217,6 @@ def learned_anomaly_scores(billing: DataFrame, scored: DataFrame) -> DataFrame:
         .withColumn("rule_flagged", F.isnotnull("is_anomaly"))
         .withColumn("position", F.when(~F.col("rule_flagged"), F.row_number().over(oddest_first)))
         .select(*_PROJECT_DAY, "score", "rule_flagged", "position", "top.*")
+        .withColumns({name: F.round(name, 6) for name in ("observed", "expected")})
         .drop("surprise")
     )

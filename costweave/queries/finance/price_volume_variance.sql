@@ -1,7 +1,8 @@
 WITH $export, $lines,
 monthly AS (
     SELECT usage_month, sku_id, usage.unit AS unit, currency, (sum(gross) * 1000000)::HUGEINT AS g,
-        sum((usage.amount::DECIMAL(27, 9) * 1000000000::DECIMAL(10, 0))::HUGEINT) AS u
+        sum((usage.amount::DECIMAL(27, 9) * 1000000000::DECIMAL(10, 0))::HUGEINT) AS u,
+        fsum(usage.amount) AS usage_amount
     FROM lines
     WHERE cost_type = 'regular' AND usage_month IS NOT NULL AND sku_id IS NOT NULL
         AND cost IS NOT NULL AND usage.amount > 0
@@ -15,7 +16,7 @@ paired AS (
         AND a.unit IS NOT DISTINCT FROM b.unit AND a.currency IS NOT DISTINCT FROM b.currency
 )
 SELECT usage_month, sku_id, unit, currency, g / 1000000 AS gross_cost,
-    u / 1000000000 AS usage_amount, gross_cost / usage_amount AS unit_price,
+    usage_amount, gross_cost / usage_amount AS unit_price,
     (2 * volume + sign(volume) * cent) // (2 * cent) / 100 AS volume_effect,
     (2 * price + sign(price) * cent) // (2 * cent) / 100 AS price_effect
 FROM paired

@@ -3,28 +3,34 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from costweave.schema import BILLING_SCHEMA
 from costweave.sources.jsonl import named_lines
 
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
 _HOWEVER_OLD = {"maxFileAge": "36500d"}
+# A backlog is worked off in batches of this size, so that a stop loses the work of one at most.
+_BATCH_SIZE = {"maxBytesPerTrigger": str(2**40)}
+
+
+def _file_source(spark: SparkSession, options: dict[str, str]) -> DataStreamReader:
+    size = {} if "maxFilesPerTrigger" in options else _BATCH_SIZE
+    return spark.readStream.options(**_HOWEVER_OLD | size | options)
 
 
 def watch_billing(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The billing lines of the Parquet files that land in a folder or below it, as a stream.
 
-    Options go to Spark's file source; `maxBytesPerTrigger` bounds the size of a batch.
+    Options go to Spark's file source. A file must be complete when it appears.
     """
-    reader = spark.readStream.schema(BILLING_SCHEMA)
-    return reader.options(recursiveFileLookup="true", **_HOWEVER_OLD, **options).parquet(folder)
+    source = _file_source(spark, options).option("recursiveFileLookup", "true")
+    return source.schema(BILLING_SCHEMA).parquet(folder)
 
 
 def watch_export_text(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The unparsed lines of the export files that land in a folder. A file is known by its name."""
-    reader = spark.readStream.options(fileNameOnly="true", **_HOWEVER_OLD, **options)
-    return named_lines(reader.text(folder))
+    return named_lines(_file_source(spark, options).option("fileNameOnly", "true").text(folder))
 
 
 def for_each_batch(

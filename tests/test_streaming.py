@@ -71,6 +71,16 @@ def test_ingest_adds_each_file_once_however_old(spark, tmp_path):
     assert rows(load_history(spark, path).where("NOT loaded"), "file_name") == [("damaged.jsonl",)]
 
 
+@pytest.mark.parametrize("limit", ["maxFilesPerTrigger", "maxBytesPerTrigger"])
+def test_a_backlog_is_worked_off_in_bounded_batches_of_whole_files(spark, tmp_path, limit):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    for name in "ab":
+        write_jsonl(inbox, name, series(1, 2))
+    catch_up(ingest.stream_ingest_billing(spark, str(inbox), path, **{limit: "1"}))
+    stored = billing_table(spark, path)
+    assert (len(stored.batches()), stored.read().count()) == (2, 4)
+
+
 def test_the_ingested_table_can_feed_the_other_streams(spark, feed, tmp_path):
     for day in (0, 1):
         write_jsonl(tmp_path / "files", f"{day}.jsonl", [line(0, 1), line(day, 2)])
