@@ -2,15 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from costweave.operators.anomalies import cost_anomalies
+from costweave.operators.costs import daily_cost_by_service
 from costweave.plans.alert_run import AlertRun, send_latest_alerts
-from costweave.plans.views import ANOMALY_VIEW, publish_cost_views
+from costweave.plans.loading import billing_table
+from costweave.plans.views import publish_cost_views
 from costweave.sources.catalog import DEFAULT_NAMESPACE
 from costweave.streaming.ingest import stream_ingest_billing
 from costweave.streaming.runner import catch_up
 
 
+def loaded_scores(spark: SparkSession, target: str) -> DataFrame:
+    """The anomaly scores of all lines loaded so far.
+
+    They come from the table and not from the view, which another job may replace at any time.
+    """
+    return cost_anomalies(daily_cost_by_service(billing_table(spark, f"{target}/billing").read()))
+
+
 def files_to_alerts(
     spark: SparkSession,
     source: str,
@@ -24,5 +35,5 @@ def files_to_alerts(
     """
     table_path = f"{target}/billing"
     catch_up(stream_ingest_billing(spark, source, table_path))
-    views = publish_cost_views(spark, [table_path], namespace)
-    return send_latest_alerts(spark.table(views[ANOMALY_VIEW]), f"{target}/outbox", run_ts)
+    publish_cost_views(spark, [table_path], namespace)
+    return send_latest_alerts(loaded_scores(spark, target), f"{target}/outbox", run_ts)
