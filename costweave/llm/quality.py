@@ -58,7 +58,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
-    false_alarms: float = 1e-4
+    false_alarms: float = 1e-6
     min_group: int = 50
 
 
@@ -117,16 +117,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A document fails outright if it is too short or mostly repeats itself. The others are rejected
     if their Mahalanobis `distance` from the robust fit of their language and source is too large.
     A source with too few documents in a language is held against that whole language. If that is
-    too small as well, there is no distance and the document is kept.
+    too small as well, there is no distance and the document is kept. Copies of a text count once
+    in a fit.
 
     Null and empty texts fail as too short, and long ones are read whole. A null language or source
     is a group like any other. Ids are only passed on, so they may be null or repeated. Other
     columns are ignored, and no rows give no rows.
     """
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = with_text_statistics(docs.select("doc_id", "lang", "source", "text")).drop("text")
+    measured = with_text_statistics(docs.select("doc_id", "lang", "source", "text"))
     measured = measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | repeats)
-    measured = cut_lineage(measured)
+    measured = cut_lineage(measured.withColumn("identity", F.xxhash64("text")).drop("text"))
     rows = measured.withColumns(
         {
             "own_group": group_key("lang", "source"),
@@ -137,7 +138,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     groups = F.explode(F.array("own_group", "language_group")).alias("group")
     dimensions = len(SHARES) + 1
-    points = rows.where("NOT base_failed").select(groups, "vector")
+    points = rows.where("NOT base_failed").select(groups, "identity", "vector")
     fits = fit_groups(points, dimensions, rules.support).where(F.col("n_points") >= rules.min_group)
 
     fitted = fits.select(F.col("group").alias("own_group"), "group")
@@ -146,7 +147,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     squared = F.when(~F.col("base_failed"), F.col("squared_distance"))
     limit = chi_square_quantile(1 - rules.false_alarms, dimensions)
     return with_squared_distance(rows, fits, dimensions).select(
-        *measured.columns,
+        *measured.drop("identity").columns,
         F.sqrt(squared).alias("distance"),
         F.coalesce(squared <= limit, ~F.col("base_failed")).alias("kept"),
     )

@@ -77,17 +77,17 @@ def fit_groups(
 ) -> DataFrame:
     """One fit for each `group` of `vector`s, from the tightest `support` share of its points.
 
-    Equal vectors count once, so that copies cannot pull the fit onto themselves. No task is given
-    more than about `start_points` points of a group.
+    Rows with the same `identity` and vector count once, so that copies cannot pull the fit onto
+    themselves. No task is given more than about `start_points` points of a group.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1")
     # Normal data has this much more variance than its central `support` share.
     inflation = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
-    points = cut_lineage(points.select("group", "vector").distinct())
+    points = cut_lineage(points.select("group", "identity", "vector").distinct())
     sizes = points.groupBy("group").agg(F.count("*").alias("n_points"))
     subsets = join_lookup(points, sizes, ["group"], "inner")
-    subsets = subsets.where(F.pmod(F.xxhash64("vector"), "n_points") < start_points)
+    subsets = subsets.where(F.pmod(F.xxhash64("identity", "vector"), "n_points") < start_points)
     fits = subsets.groupBy("group").applyInArrow(
         lambda subset: _best_start(subset, support, inflation), FIT_SCHEMA
     )

@@ -42,7 +42,8 @@ def counted(text):
 
 def points_frame(spark, groups):
     rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
-    return spark.createDataFrame(rows, "group string, vector array<double>")
+    points = spark.createDataFrame(rows, "group string, vector array<double>")
+    return points.selectExpr("*", "0 AS identity")
 
 
 def test_statistics_match_plain_python(spark):
@@ -86,7 +87,7 @@ def test_a_group_too_large_for_a_task_gets_the_same_fit(spark):
 
 def test_junk_is_judged_against_its_own_source(spark):
     def table(seed):
-        return prose(seed, 150).replace(" ", " | ")
+        return prose(seed, 150).replace(" ", "| ")
 
     rows = [(no, "en", "news", prose(no, 150)) for no in range(300)]
     rows += [(1000 + no, "en", "tables", table(no)) for no in range(60)]
