@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.llm.arrays import as_lists, flat_values, offsets_of, owners, run_heads
-from costweave.llm.frames import text_digest
+from costweave.llm.near_duplicates import band_hashes
 from costweave.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from costweave.llm.text import (
     LETTER_BYTES,
@@ -30,12 +30,14 @@ from costweave.sources.workspace import cut_lineage
 
 MAX_LABELLED = 50_000
 MAX_WORDS = 50_000
+# A word that is too rare to be judged by itself is judged by its first letters.
+STEM_LENGTHS = (5, 4)
 # Fitting collects at most this many (toxic text, candidate word) pairs, and segments of each text.
 MAX_SIGHTINGS = 5_000_000
 CALIBRATION_SEGMENTS = 16
-# A candidate word needs this log-likelihood ratio for its excess in toxic texts, and must then be
-# the best explanation for this many of them.
-MIN_WORD_EVIDENCE = 4.0
+# Words with an excess in toxic texts become candidates, at this rate of false discoveries. Each must
+# then be the best explanation for this many toxic texts.
+FALSE_DISCOVERIES = 0.05
 MIN_EXPLAINED_TEXTS = 0.75
 
 PASSAGE = pa.struct(
@@ -116,15 +118,19 @@ def fit_toxicity(
     The Dirichlet prior adds `prior` occurrences of each word, shared between the two classes in
     proportion to their sizes, which draws the log-odds of rare words towards zero.
 
-    Null ids and labels are ignored. Copies of a text count once, and conflicting labels are decided
-    by majority, with ties as toxic. Without examples of both classes, all texts get one score.
+    Null ids and labels are ignored, and conflicting labels are decided by majority, with ties as
+    toxic. Copies of a text count once, as do near copies with the same MinHash. Without examples
+    of both classes, all texts get one score.
     """
     is_toxic = (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic")
     chosen = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
     chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy(text_digest()).agg(is_toxic, F.first("text").alias("text"))
-    examples = cut_lineage(examples.select("toxic", "text"))
+    examples = with_text_columns(
+        examples, "text", "sketch array<long>", lambda texts: [band_hashes(texts, 5, 1, 2)]
+    )
+    examples = examples.groupBy("sketch", "toxic").agg(F.min("text").alias("text"))
+    examples = cut_lineage(examples.drop("sketch"))
     return _calibrated(_word_model(examples, prior), examples)
 
 
@@ -133,9 +139,16 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return merge_spellings(words, pc.utf8_trim(pc.utf8_lower(words.vocabulary), _MARKS))
 
 
+def _forms(vocabulary: pa.Array) -> list[pa.Array]:
+    """The words as they are, and then cut to ever shorter stems that end in an asterisk."""
+    stems = [pc.utf8_replace_slice(vocabulary, length, 1 << 40, "*") for length in STEM_LENGTHS]
+    return [vocabulary, *stems]
+
+
 def _look_up(words: Words, lexicon: pa.Array) -> np.ndarray:
-    """Each word's place in the lexicon, or -1."""
-    return pc.index_in(words.vocabulary, lexicon).fill_null(-1).to_numpy()[words.codes]
+    """The place in the lexicon of each word's longest form that is there, or -1."""
+    places = pc.coalesce(*(pc.index_in(form, lexicon) for form in _forms(words.vocabulary)))
+    return places.fill_null(-1).to_numpy()[words.codes]
 
 
 def _once_per_text(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,19 +158,25 @@ def _once_per_text(texts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's uses and texts in either class, and under a null word the totals."""
+    """Each form's uses and texts in either class, and under a null word the totals."""
     for batch in batches:
         for chunk in (batch[part] for part in text_chunks(batch["text"], _COUNT_BYTES)):
             words = _words(*flat_bytes(chunk["text"]))
             is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
-            uses = (owners(words.offsets), words.codes)
-            spellings = [words.vocabulary.cast(pa.string()), pa.nulls(1, pa.string())]
-            columns = {"word": pa.concat_arrays(spellings)}
-            for unit, (texts, codes) in (("uses", uses), ("texts", _once_per_text(*uses))):
-                for kind, members in (("toxic", is_toxic), ("clean", ~is_toxic)):
-                    counts = np.bincount(codes[members[texts]], minlength=len(words.vocabulary))
-                    columns[f"{kind}_{unit}"] = np.append(counts, counts.sum())
-            yield pa.record_batch(columns)
+            forms = [merge_spellings(words, form) for form in _forms(words.vocabulary)]
+            whole, *stems = (_class_counts(form, is_toxic) for form in forms)
+            totals = {name: whole[name].to_numpy().sum() for name in whole.column_names[1:]}
+            yield from (whole, *stems, pa.RecordBatch.from_pylist([totals], whole.schema))
+
+
+def _class_counts(words: Words, is_toxic: np.ndarray) -> pa.RecordBatch:
+    uses = (owners(words.offsets), words.codes)
+    columns = {"word": words.vocabulary.cast(pa.string())}
+    for unit, (texts, codes) in (("uses", uses), ("texts", _once_per_text(*uses))):
+        for kind, members in (("toxic", is_toxic), ("clean", ~is_toxic)):
+            counts = np.bincount(codes[members[texts]], minlength=len(words.vocabulary))
+            columns[f"{kind}_{unit}"] = counts
+    return pa.record_batch(columns)
 
 
 def _word_model(examples: DataFrame, prior: float) -> ToxicityModel:
@@ -170,17 +189,19 @@ def _word_model(examples: DataFrame, prior: float) -> ToxicityModel:
         return ToxicityModel(pa.array([], pa.large_string()), np.zeros(0), -1.0)
 
     expected = total.toxic_texts / (total.toxic_texts + total.clean_texts)
-    ranked = counts.dropna().withColumn("evidence", _excess_evidence(expected))
-    ranked = ranked.where(F.col("evidence") >= MIN_WORD_EVIDENCE)
+    ranked = counts.withColumn("evidence", _excess_evidence(expected)).dropna()
     table = ranked.orderBy(F.desc("evidence"), "word").limit(MAX_WORDS).toArrow()
+    # Benjamini and Hochberg's rule, as exp(-evidence) bounds each word's p-value.
+    needed = np.log(counts.count() / FALSE_DISCOVERIES / np.arange(1, len(table) + 1))
+    table = table[: np.flatnonzero(table["evidence"].to_numpy() >= needed).max(initial=-1) + 1]
     table = table.filter(table["toxic_texts"].to_numpy().cumsum() <= MAX_SIGHTINGS)
     table = table.filter(_explained_texts(examples, table) >= MIN_EXPLAINED_TEXTS)
 
     pseudo_rate = prior / (total.toxic_uses + total.clean_uses)
     toxic_rates = table["toxic_uses"].to_numpy() / total.toxic_uses + pseudo_rate
     clean_rates = table["clean_uses"].to_numpy() / total.clean_uses + pseudo_rate
-    whole = 1 + (len(table) + 1) * pseudo_rate
-    other = math.log((whole - toxic_rates.sum()) / (whole - clean_rates.sum()))
+    toxic_rest, clean_rest = (max(1 - rates.sum(), pseudo_rate) for rates in (toxic_rates, clean_rates))
+    other = math.log(toxic_rest / clean_rest)
     words = table["word"].combine_chunks().cast(pa.large_string())
     return ToxicityModel(words, np.log(toxic_rates / clean_rates), min(other, -pseudo_rate))
 

@@ -71,6 +71,17 @@ def test_only_the_insults_are_learnt(model):
     assert model.other_log_odds < 0 < model.log_odds.min()
 
 
+def test_an_unseen_ending_is_judged_by_its_stem(spark):
+    def inflected(no):
+        return insulting(no).replace("blorf", f"blorf{prose(no, 1)}{prose(-no, 1)}")
+
+    rows = [(no, inflected(no) if no % 5 == 0 else prose(no, 120)) for no in range(300)]
+    labels = spark.createDataFrame([(no, int(no % 5 == 0)) for no, _ in rows], LABELS)
+    learnt = fit_toxicity(texts_frame(spark, rows), labels)
+    unseen = texts_frame(spark, [(1, f"blorfish {prose(1, 20)} blorfery")])
+    assert "blorf*" in learnt.words.to_pylist() and score_toxicity(unseen, learnt).first().score > 0.7
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     first, second = "Blorf, you snagwit", "grubnik ka blorf"
     text = f"{prose(1, 9000)} {first}. {prose(2, 9000)} {second}"
