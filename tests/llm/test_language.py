@@ -44,7 +44,8 @@ def test_each_hint_decides_a_text_that_fits_both_languages(spark, model):
     verdicts = identify_languages(spark.createDataFrame(rows, SCHEMA), model, origin, 0.7)
     *decided, unaided = verdicts.where("doc_id > 0").orderBy("doc_id").collect()
     assert [row.language for row in decided if row.kept] == ["de", "fr", "fr", "de", "fr"]
-    assert not unaided.kept and unaided.confidence == pytest.approx(0.5, abs=0.02)
+    by_text_alone = model.likelihoods(pa.array(["na"])).max()
+    assert not unaided.kept and unaided.confidence == pytest.approx(by_text_alone, abs=0.01)
 
 
 def test_host_priors_match_a_direct_calculation(spark, model):
