@@ -32,6 +32,15 @@ def parts_for(total: int | None, part_size: int) -> int:
     return max(1, -(-(total or 0) // part_size))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Give each row the totals of its key, even if one key holds a large share of the rows.
+
+    Spark splits a skewed join over several tasks only if both sides come straight from a shuffle.
+    Totals are partitioned by their key already, so that is hidden from Spark.
+    """
+    return rows.join(totals.withColumn(key, F.explode(F.array(key))), key, how)
+
+
 def with_running_start(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
     """Add `name`: the sum of `size` over all rows that come earlier in the given order.
 

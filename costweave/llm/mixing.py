@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costweave.llm.frames import group_key, with_running_start
+from costweave.llm.frames import group_key, join_totals, with_running_start
 from costweave.operators.joins import join_lookup
 from costweave.sources.workspace import cut_lineage
 
@@ -121,7 +121,7 @@ def mix_sources(
     visits = with_running_start(visits, ["key", "epoch", "turn", "block"], "size", "start")
     origins = visits.groupBy("key").agg(F.min("start").alias("origin"))
     visit = F.struct("epoch", (F.col("start") - F.col("origin")).alias("block_start"))
-    schedule = visits.join(origins, "key").groupBy("key", "block")
+    schedule = join_totals(visits, origins, "key").groupBy("key", "block")
     schedule = schedule.agg(F.collect_list(visit).alias("visits"))
 
     in_block = Window.partitionBy("key", "block").orderBy("ticket")
