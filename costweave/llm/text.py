@@ -7,7 +7,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,8 @@ from costweave.llm.arrays import (
 
 # Working arrays are many times larger than their text, so tasks take about this much at a time.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Word bytes are all but ASCII white space; letter bytes are ASCII letters and all beyond ASCII.
 WORD_BYTES = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTER_BYTES = np.array([byte > 127 or bytes([byte]).isalpha() for byte in range(256)])
@@ -83,6 +85,15 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.fill_null(pc.binary_length(texts), 0).to_numpy() + 1, limit)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand `BATCH_BYTES` at a time to Python, unless the session names a size.
+
+    A task holds several copies of a batch outside the JVM's heap, where Spark cannot spill them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def with_text_columns(
     rows: DataFrame,
     text: Column | str,
@@ -94,6 +105,7 @@ def with_text_columns(
 
     Only the text leaves the JVM, so the other columns may have any name and type.
     """
+    prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     names = fields.names
 

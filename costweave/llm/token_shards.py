@@ -28,6 +28,7 @@ from costweave.llm import simple8b
 from costweave.llm.arrays import as_binaries, bounded_slices, offsets_of, ranges
 from costweave.llm.files import new_output_folder, open_file, publish_file
 from costweave.llm.frames import LAST_ID, nulls_last, parts_for, with_running_start
+from costweave.llm.text import prefer_small_batches
 from costweave.llm.tokenizer import TextEncoder
 from costweave.sources.filesystem import absolute
 from costweave.sources.workspace import cut_lineage
@@ -35,7 +36,7 @@ from costweave.sources.workspace import cut_lineage
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
 ESCAPE = 2**15 - 1
 BLOCK_TOKENS = 2048
-TASK_BYTES = 96 << 20
+TASK_BYTES = 48 << 20
 MANIFEST_SCHEMA = "file string, n_docs long, n_tokens long, n_bytes long"
 _READ_TOKENS = 1 << 19
 _FOOTER_WORDS = 5
@@ -140,6 +141,7 @@ def write_token_shards(
     """
     folder = new_output_folder(docs.sparkSession, folder)
     encoder = TextEncoder(tokenizer_path)
+    prefer_small_batches(docs.sparkSession)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         so_far = 0

@@ -19,8 +19,8 @@ from costweave.llm.text import flat_bytes, text_chunks, with_text_columns
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The words of this much text are looked up together, among at most this many bytes of known ones.
-LOOKUP_BYTES = 20 << 20
-MAX_KNOWN_BYTES = 16 << 20
+LOOKUP_BYTES = 10 << 20
+MAX_KNOWN_BYTES = 10 << 20
 _CALL_BYTES = 1 << 14
 _ID_BYTES = 4
 
