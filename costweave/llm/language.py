@@ -1,6 +1,6 @@
 """Identifying languages by Bayes' rule, from the text and from what is known about its origin.
 
-    posterior ∝ P(language | host) · P(text | language) · P(declared | language) · P(suffix | language)
+    P(L | all) ∝ P(L | host) · P(text | L) · P(declared language | L) · P(suffix | L)
 
 Only the text model needs labels. The other three are estimated from the corpus itself, by summing
 the text posteriors of each host, domain, declared language and suffix. A site template that

@@ -34,7 +34,9 @@ class MixTarget:
             raise ValueError("entropy must be between 0 and 1, and the budget not negative")
 
 
-def solve_exponent(sizes: np.ndarray, counts: np.ndarray, budget: float, target: MixTarget) -> float:
+def solve_exponent(
+    sizes: np.ndarray, counts: np.ndarray, budget: float, target: MixTarget
+) -> float:
     """The exponent for `counts[i]` sources of `sizes[i]` tokens each, found by bisection."""
 
     def weights(exponent: float) -> np.ndarray:

@@ -56,16 +56,17 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     low, high = 0.0, 100.0 + 4 * freedom
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, freedom) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, freedom) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return high
 
 
 def with_squared_distance(points: DataFrame, fits: DataFrame, dimensions: int) -> DataFrame:
-    """Add to rows of `group` and `vector` their group's fit and their `squared_distance` from it."""
+    """Add to rows of `group` and `vector` the group's fit and the `squared_distance` from it."""
     deviations = [f"(vector[{no}] - center[{no}])" for no in range(dimensions)]
     whitened = [
-        " + ".join(f"whitening[{row * dimensions + no}] * {deviations[no]}" for no in range(row + 1))
-        for row in range(dimensions)
+        " + ".join(f"whitening[{at}] * {part}" for at, part in enumerate(deviations, row_start))
+        for row_start in range(0, dimensions**2, dimensions)
     ]
     distance = reduce(add, (F.pow(F.expr(component), 2) for component in whitened))
     fitted = join_lookup(points, fits, ["group"], max_broadcast_rows=MAX_BROADCAST_FITS)

@@ -161,7 +161,8 @@ def _search_shard(blocks: pa.Table, queries: pa.Table, k: int, exclude_own_id: b
 
 def _usable(rows: DataFrame, identifier: str) -> DataFrame:
     types = {identifier: "long", "vector": "array<long>"}
-    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())).dropna()
+    columns = [F.col(name).cast(kind).alias(name) for name, kind in types.items()]
+    return rows.select(*columns).dropna()
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:

@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     without letters go, as do those in no known language; a missing label is no reason to go.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    key = F.concat(text_digest(), group_key(F.col("doc_id").cast("string"), "source").cast("binary"))
-    keyed = docs.withColumn("key", key)
+    origin = group_key(F.col("doc_id").cast("string"), "source").cast("binary")
+    keyed = docs.withColumn("key", F.concat(text_digest(), origin))
     verdicts = identify_languages(
         keyed.select("key", "source", "text"), fit_language_model(docs), Origin([F.col("source")])
     )

@@ -8,9 +8,9 @@ A shard is a sequence of little-endian 64-bit integers:
     blocks       for each block: its first token, first word, first escape word and CRC-32
     footer       the numbers of words, documents and blocks, the CRC-32 of the three tables, MAGIC
 
-An id of `ESCAPE` or more would force a word of three ids in place of four. It is stored as `ESCAPE`,
-and what it exceeds that by goes to the block's escapes. The folder's `_manifest`, a Parquet table
-written last, lists the shards with their places in the stream.
+An id of `ESCAPE` or more would force a word of three ids in place of four. It is stored as
+`ESCAPE`, and what it exceeds that by goes to the block's escapes. The folder's `_manifest`, a
+Parquet table written last, lists the shards with their places in the stream.
 """
 
 import zlib
@@ -165,7 +165,8 @@ def write_token_shards(
             sizes = {"n_docs": shard.n_docs, "n_tokens": shard.n_tokens, "n_bytes": size}
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
-    rows = docs.select(nulls_last("doc_id").alias("doc_id"), "text", F.xxhash64("text").alias("tie"))
+    tie = F.xxhash64("text").alias("tie")
+    rows = docs.select(nulls_last("doc_id").alias("doc_id"), "text", tie)
     tasks = parts_for(rows.agg(F.sum(F.octet_length("text"))).first()[0], task_bytes)
     ordered = rows.repartitionByRange(tasks, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     shards = cut_lineage(ordered.mapInArrow(write, MANIFEST_SCHEMA))
@@ -188,7 +189,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
         with open_file(f"{folder}/{name}") as source:
             shard = ShardReader(source)
             for part in bounded_slices(np.diff(shard.doc_offsets), _READ_TOKENS):
-                doc_ids, offsets = shard.doc_ids[part], shard.doc_offsets[part.start : part.stop + 1]
+                doc_ids = shard.doc_ids[part]
+                offsets = shard.doc_offsets[part.start : part.stop + 1]
                 ids = shard.ids(offsets[0], offsets[-1]).astype("<u4", copy=False)
                 yield pa.record_batch(
                     {

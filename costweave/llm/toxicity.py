@@ -35,8 +35,8 @@ STEM_LENGTHS = (5, 4)
 # Fitting collects at most this many (toxic text, candidate word) pairs, and segments of each text.
 MAX_SIGHTINGS = 5_000_000
 CALIBRATION_SEGMENTS = 16
-# Words with an excess in toxic texts become candidates, at this rate of false discoveries. Each must
-# then be the best explanation for this many toxic texts.
+# Words with an excess in toxic texts become candidates, at this rate of false discoveries. Each
+# must then be the best explanation for this many toxic texts.
 FALSE_DISCOVERIES = 0.05
 MIN_EXPLAINED_TEXTS = 0.75
 
@@ -200,7 +200,7 @@ def _word_model(examples: DataFrame, prior: float) -> ToxicityModel:
     pseudo_rate = prior / (total.toxic_uses + total.clean_uses)
     toxic_rates = table["toxic_uses"].to_numpy() / total.toxic_uses + pseudo_rate
     clean_rates = table["clean_uses"].to_numpy() / total.clean_uses + pseudo_rate
-    toxic_rest, clean_rest = (max(1 - rates.sum(), pseudo_rate) for rates in (toxic_rates, clean_rates))
+    toxic_rest, clean_rest = np.maximum(1 - np.sum([toxic_rates, clean_rates], axis=1), pseudo_rate)
     other = math.log(toxic_rest / clean_rest)
     words = table["word"].combine_chunks().cast(pa.large_string())
     return ToxicityModel(words, np.log(toxic_rates / clean_rates), min(other, -pseudo_rate))
@@ -225,7 +225,8 @@ def _explained_texts(examples: DataFrame, candidates: pa.Table) -> np.ndarray:
     def sightings(texts: pa.Array) -> list:
         words = _words(*flat_bytes(texts))
         entries = _look_up(words, lexicon)
-        holders, entries = _once_per_text(owners(words.offsets)[entries >= 0], entries[entries >= 0])
+        is_hit = entries >= 0
+        holders, entries = _once_per_text(owners(words.offsets)[is_hit], entries[is_hit])
         return [as_lists(entries, holders.searchsorted(np.arange(len(texts) + 1)))]
 
     seen = with_text_columns(examples.where("toxic"), "text", "entries array<long>", sightings)

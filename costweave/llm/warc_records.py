@@ -61,8 +61,9 @@ def sha1_base32(data: bytes) -> str:
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record with the fields that are not None, its block digest and its length."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    measures = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    given = {**fields, **measures}.items()
+    lines = [f"{name}: {value}" for name, value in given if value is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
@@ -176,4 +177,5 @@ def _has_digest(data: bytes, labelled: str) -> bool:
     if algorithm not in CHECKED_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (in_base32.rstrip("="), digest.hex())

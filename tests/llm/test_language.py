@@ -93,8 +93,8 @@ def test_markup_and_addresses_are_read(spark):
         ("no address", "1 < 2"),
         (None, None),
     ]
-    origin = page_origin()
-    columns = [*origin.hosts, origin.suffix, declared_language("html"), F.trim(visible_text("html"))]
+    origin, text = page_origin(), F.trim(visible_text("html"))
+    columns = [*origin.hosts, origin.suffix, declared_language("html"), text]
     assert bag(spark.createDataFrame(rows, "url string, html string").select(columns)) == bag(
         [
             ("shop.co.uk", "a.b.shop.co.uk", "uk", "pt", "um"),

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts = {no: prose(no, 200) for no in range(60)}
     passage, before = " ".join(texts[2].split()[50:110]), prose("before", 200)
     texts |= {100: None, 101: "", 102: "123 456", 103: texts[0], 104: f"{texts[1]} ka"}
-    texts |= {105: f"{before}[{passage}]", 106: passage, 107: prose("long", 9000), None: prose(-1, 9)}
+    texts |= {105: f"{before}[{passage}]", 106: passage}
+    texts |= {107: prose("long", 9000), None: prose(-1, 9)}
     rows = [
         (no, text, None if no == 5 else "xx", None if no in range(6) else "large", None)
         for no, text in [*texts.items(), (7, texts[7])]

@@ -9,7 +9,7 @@ from costweave.queries.specification import specification_sql, specified_reports
 from tests.llm.corpora import bag
 
 ODD_ROWS = {
-    "pages": [(900, None, None), (901, "u", ""), (902, "u", "é"), (902, "u", "é"), (None, "u", "é")],
+    "pages": [(900, None, None), (901, "u", ""), (None, "u", "é"), *[(902, "u", "é")] * 2],
     "embeddings": [
         (900, None, 1),
         (950, [0.0] * 64, None),

@@ -37,7 +37,8 @@ def test_results_are_exact_across_shards_and_batches(spark, largest):
 
 def test_most_blocks_are_skipped_when_neighbours_are_alike(spark):
     dice = np.random.default_rng(8)
-    vectors = dice.integers(-100, 100, (50, 24)).repeat(32, axis=0) + dice.integers(-5, 5, (1600, 24))
+    topics = dice.integers(-100, 100, (50, 24))
+    vectors = topics.repeat(32, axis=0) + dice.integers(-5, 5, (1600, 24))
     index = build_block_index(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
     searcher = BlockSearcher(index.toArrow(), vectors[:1])
     ids, scores = searcher.search(vectors[0], 5)

@@ -83,7 +83,8 @@ def test_every_block_decodes_by_itself(runs, block):
     words, word_blocks = simple8b.pack(values, blocks)
     assert simple8b.unpack(words).tolist() == values.tolist()
     middle = len(blocks) // 2
-    assert simple8b.unpack(words[word_blocks[middle] :]).tolist() == values[blocks[middle] :].tolist()
+    second_half = simple8b.unpack(words[word_blocks[middle] :])
+    assert second_half.tolist() == values[blocks[middle] :].tolist()
 
 
 def test_words_take_as_many_values_as_fit():

@@ -79,7 +79,8 @@ def test_an_unseen_ending_is_judged_by_its_stem(spark):
     labels = spark.createDataFrame([(no, int(no % 5 == 0)) for no, _ in rows], LABELS)
     learnt = fit_toxicity(texts_frame(spark, rows), labels)
     unseen = texts_frame(spark, [(1, f"blorfish {prose(1, 20)} blorfery")])
-    assert "blorf*" in learnt.words.to_pylist() and score_toxicity(unseen, learnt).first().score > 0.7
+    assert "blorf*" in learnt.words.to_pylist()
+    assert score_toxicity(unseen, learnt).first().score > 0.7
 
 
 def test_every_passage_of_a_long_text_is_located(spark, model):

@@ -109,7 +109,7 @@ def test_odd_pages_round_trip(spark, tmp_path, gzip_level):
 
 
 def test_small_payloads_are_not_revisited_and_a_lost_response_is_logged(spark, tmp_path):
-    rows = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "a longer page"), (4, "u", "a longer page")]
+    rows = [(no, "u", "tiny" if no < 3 else "a longer page") for no in (1, 2, 3, 4)]
     pages = spark.createDataFrame(rows, SCHEMA)
     write_warc(pages, str(tmp_path), CAPTURED_AT, min_revisit_bytes=5, gzip_level=None)
     for file in tmp_path.glob("*.warc"):
