@@ -13,6 +13,11 @@ from pyspark.sql.types import DecimalType
 from costweave.functions.columns import ColumnOrName, or_zero, to_column
 
 MONEY = DecimalType(28, 6)
+MICROS = DecimalType(28, 0)
+# Below this amount, a double times a million rounds to exactly its millionths.
+SCALES_EXACTLY_BELOW = 1e9
+# The loader refuses amounts from here on, which leaves totals four digits of room.
+AMOUNT_LIMIT = 1e18
 # The cost views publish four decimals. A tick is one unit of that last place.
 PLACES = 4
 TICKS_PER_UNIT = 10**PLACES
@@ -28,9 +33,13 @@ def exact(number: Number | Column) -> Column:
 def micros(amount: ColumnOrName) -> Column:
     """An exported amount in whole millionths.
 
-    Spark casts a double to a decimal by way of its text, which is several times slower.
+    Spark casts a double to a decimal by way of its text. That is several times slower, so only
+    large amounts go that way.
     """
-    return F.rint(to_column(amount) * 1e6).cast("long")
+    amount = to_column(amount)
+    scaled = F.rint(amount * 1e6).cast("long").cast(MICROS)
+    parsed = (amount.cast(MONEY) * 1_000_000).cast(MICROS)
+    return F.when(F.abs(amount) < SCALES_EXACTLY_BELOW, scaled).otherwise(parsed)
 
 
 def from_micros(count: Column) -> Column:
@@ -49,8 +58,8 @@ def ticks(amount: ColumnOrName) -> Column:
 
 
 def sum_micros(count: ColumnOrName) -> Column:
-    """Aggregate: millionths summed to a six-place decimal, which unlike a long cannot run over."""
-    return from_micros(F.sum(to_column(count).cast("decimal(20,0)")))
+    """Aggregate: millionths summed to a six-place decimal."""
+    return from_micros(F.sum(count))
 
 
 def sum_money(amount: ColumnOrName) -> Column:
@@ -61,7 +70,8 @@ def sum_money(amount: ColumnOrName) -> Column:
 def _credit_micros(credits: ColumnOrName) -> Column:
     # Taking the field before folding lets the scan skip the credits' texts.
     amounts = to_column(credits).getField("amount")
-    return or_zero(F.aggregate(amounts, F.lit(0).cast("long"), lambda a, b: a + or_zero(micros(b))))
+    zero = F.lit(0).cast(MICROS)
+    return or_zero(F.aggregate(amounts, zero, lambda a, b: (a + or_zero(micros(b))).cast(MICROS)))
 
 
 def credit_total(credits: ColumnOrName) -> Column:

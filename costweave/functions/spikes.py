@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from costweave.functions.columns import ColumnOrName, to_column
-from costweave.functions.money import Number, exact
+from costweave.functions.money import Number, exact, percentage
 
 # Alert colours as 24-bit RGB numbers, and the percentage increase above which an alert is red.
 RED = 15158332
@@ -37,7 +37,7 @@ DEFAULT_RULE = SpikeRule()
 
 def percentage_increase(difference: ColumnOrName, baseline: ColumnOrName) -> Column:
     """The difference as a percentage of the baseline, to two places. Null without a baseline."""
-    return (F.round(F.try_divide(difference, baseline), 4) * 100).cast("decimal(24,2)")
+    return percentage(difference, baseline).cast("decimal(30,2)")
 
 
 def anomaly_flag(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costweave.operators.lines import line_totals, merge_totals, published_costs
+from costweave.functions.columns import entry_count
+from costweave.operators.lines import line_totals, merge_totals, once_per_line, published_costs
 from costweave.schema import DAILY_KEYS, POOLED_SERIES_KEYS
 
 ALLOCATION_KEYS = (
@@ -15,8 +16,8 @@ ALLOCATION_KEYS = (
     "cost_center",
     "managed_by",
 )
-# One day of one series. Eighteen digits fit a machine word, which keeps windows fast.
-SERIES_COST = "decimal(18,4)"
+# One day of one series. It holds any total, and leaves a mean of it four more decimals.
+SERIES_COST = "decimal(27,4)"
 
 
 def daily_view(totals: DataFrame) -> DataFrame:
@@ -52,6 +53,22 @@ def daily_cost_by_account(exports: DataFrame) -> DataFrame:
     )
 
 
+def day_summaries(billing: DataFrame) -> DataFrame:
+    """What each usage day holds: its lines, labels, credits, span of start times and net cost."""
+    counted = billing.withColumns(
+        {"label_count": entry_count("labels.key"), "credit_count": entry_count("credits.amount")}
+    )
+    measures = {
+        "label_count": F.sum(once_per_line("label_count")),
+        "credit_count": F.sum(once_per_line("credit_count")),
+        "first_start": F.min("usage_start_time"),
+        "last_start": F.max("usage_start_time"),
+    }
+    *_, net = published_costs()
+    days = line_totals(counted, "usage_date", **measures)
+    return days.select("usage_date", "line_count", *measures, net)
+
+
 def pooled_series(daily: DataFrame) -> DataFrame:
     """One `net_cost` per project, service, currency and date, null if the day has no amount.
 

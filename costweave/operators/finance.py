@@ -14,14 +14,13 @@ from costweave.functions.dates import (
 from costweave.functions.money import (
     PLACES,
     divide,
-    money,
+    micros,
     net_micros,
     percentage,
     round_float,
     sum_micros,
     sum_money,
 )
-from costweave.operators.costs import SERIES_COST
 from costweave.operators.joins import join_lookup
 from costweave.operators.lines import dated, dimension, net_totals, with_dimensions
 from costweave.schema import DAILY_KEYS, POOLED_SERIES_KEYS
@@ -125,8 +124,10 @@ def price_volume_variance(billing: DataFrame) -> DataFrame:
         & F.col("cost").isNotNull()
         & (F.col("usage.amount") > 0)
     )
-    # Usage outgrows the range in which doubles add up the same in any order.
-    usage = F.sum(F.col("usage.amount").cast("decimal(38,12)"))
+    # Decimals add up the same in any order. What they cannot hold is summed beside them.
+    amount = F.col("usage.amount")
+    bulk = or_zero(amount.try_cast("decimal(28,9)"))
+    usage = F.sum(bulk).cast("double") + F.sum(amount - bulk.cast("double"))
     monthly = (
         with_dimensions(priced, "usage_month", "sku_id")
         .withColumn("unit", F.col("usage.unit"))
@@ -170,7 +171,7 @@ def prorated_daily_cost(billing: DataFrame) -> DataFrame:
 
     def due_after(days: Column) -> Column:
         elapsed = days * (SECONDS_PER_DAY * MICROS_PER_SECOND) - F.col("head_start")
-        part = divide(F.col("net").cast("decimal(19,0)") * elapsed, "length", 0).cast("long")
+        part = divide(F.col("net") * elapsed, "length", 0)
         return F.when(days == 0, 0).when(days > F.col("more_days"), F.col("net")).otherwise(part)
 
     day_no = F.col("day_no")
@@ -211,11 +212,11 @@ def daily_cost_in_usd(daily: DataFrame, exchange_rates: DataFrame) -> DataFrame:
         "day", day.otherwise(F.col("usage_date"))
     )
     rate = F.when(F.col("currency") == USD, 1.0).otherwise(F.col("usd_per_unit"))
-    in_usd = F.col("net_cost").cast(SERIES_COST) * money(rate).cast("decimal(18,6)")
+    in_usd = divide(F.col("net_cost") * micros(rate), F.lit(1_000_000), PLACES)
     return join_lookup(keyed, calendar, ["currency", "day"]).select(
         *DAILY_KEYS,
         "net_cost",
         "rate_date",
         rate.alias("usd_per_unit"),
-        F.round(in_usd, PLACES).alias("net_cost_usd"),
+        in_usd.alias("net_cost_usd"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costweave.functions.columns import or_zero
 from costweave.functions.dates import is_weekend, midnight, month_start
-from costweave.functions.money import PLACES, exact, money, sum_money
+from costweave.functions.money import MONEY, PLACES, exact, money, sum_money
 from costweave.operators.finance import USD
 from costweave.operators.joins import join_lookup
 from costweave.operators.lines import used_between, with_dimensions
@@ -106,7 +106,7 @@ def plan_vs_actual(
         .select(*keys, or_zero("cost").alias("cost"))
         .unionByName(plans.select(*keys, "planned"), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.sum("planned").alias("planned"), sum_money("cost").alias("actual"))
+        .agg(F.sum("planned").cast(MONEY).alias("planned"), sum_money("cost").alias("actual"))
         .select(
             *keys,
             or_zero(planned).alias("planned_cost"),
