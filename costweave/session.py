@@ -12,6 +12,8 @@ _PLANNING_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Spark removes a checkpoint once nothing refers to it any more.
+_CLEANING_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 # On one machine, Spark's defaults for a cluster only add tasks that have nothing to do.
 _SINGLE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,7 +31,7 @@ def start_session(
 
     The library works in any session: no result depends on these settings or on the time zone.
     """
-    builder = SparkSession.builder.appName(name).config(map=_PLANNING_SETTINGS)
+    builder = SparkSession.builder.appName(name).config(map=_PLANNING_SETTINGS | _CLEANING_SETTINGS)
     if master is not None:
         builder = builder.master(master)
         if is_single_machine(master):

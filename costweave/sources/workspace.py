@@ -1,6 +1,5 @@
 """Shared storage for intermediate results, so that they outlive the executor that made them."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -10,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from costweave.session import is_single_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session on a single machine may go without one, and is then given a temporary folder.
+    Only a session on a single machine may go without one, and then uses one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not is_single_machine(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="costweave-")
+        folder = f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
