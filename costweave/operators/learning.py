@@ -11,7 +11,6 @@ from costweave.functions.columns import median_of, or_zero, sum_where
 from costweave.functions.dates import is_weekend
 from costweave.functions.labels import UNALLOCATED
 from costweave.functions.money import sum_money
-from costweave.operators.anomalies import series_window
 from costweave.operators.joins import join_null_safe
 from costweave.operators.lines import dated, line_totals, once_per_line, with_dimensions
 from costweave.schema import SERIES_KEYS
@@ -119,40 +118,37 @@ def project_spend_clusters(billing: DataFrame, clusters: int = 5, seed: int = 7)
 def _daily_signals(billing: DataFrame) -> DataFrame:
     """The signals of each SKU on each day of a project, and how many such days the project has.
 
-    `weight` is the SKU's share of all the money that moved that day, as cost or as credit.
+    `weight` is the SKU's share of all the money that moved that day, as cost, refund or credit.
     """
-    charged = _of_projects(billing).where(F.col("cost") > 0)
     used = F.sum(once_per_line("usage.amount"))
-    gross, credits = F.col("exact_gross").cast("double"), F.col("exact_credits").cast("double")
+    gross, credits = or_zero("exact_gross").cast("double"), F.col("exact_credits").cast("double")
     # Lines without a SKU may be in any unit, so their usage cannot be compared between days.
     usage = F.when(F.isnotnull("sku_id") & (F.col("used") > 0), F.col("used"))
     like_days = ("project_id", "currency", "weekend")
 
     def share_of_day(amount: Column) -> Column:
-        return amount / F.sum(amount).over(Window.partitionBy(*like_days, "usage_date"))
+        moved = F.sum(F.abs(amount)).over(Window.partitionBy(*_PROJECT_DAY))
+        return or_zero(F.try_divide(amount, moved))
 
     signals = {
         "cost_share": share_of_day(gross),
-        "credit_rate": -credits / F.greatest(gross, F.abs(credits)),
+        "credit_rate": F.try_divide(-credits, F.greatest(F.abs(gross), F.abs(credits))),
         "log_usage": F.log(usage),
-        "log_unit_price": F.log(gross / usage),
+        "log_unit_price": F.when(gross > 0, F.log(gross) - F.log(usage)),
     }
-    return (
-        line_totals(charged, *_PROJECT_DAY, "service_description", "sku_id", used=used)
-        .where(gross > 0)
-        .repartition("project_id")
-        .withColumn("weekend", is_weekend("usage_date"))
-        .withColumns(signals | {"weight": share_of_day(gross + F.abs(credits))})
-        .withColumn("day_no", F.dense_rank().over(series_window(like_days, ["usage_date"])))
-        .withColumn("like_days", F.max("day_no").over(Window.partitionBy(*like_days)))
-    )
+    keys = (*_PROJECT_DAY, "service_description", "sku_id")
+    totals = line_totals(_of_projects(billing), *keys, used=used)
+    totals = cut_lineage(totals.withColumn("weekend", is_weekend("usage_date")))
+    counts = totals.groupBy(*like_days).agg(F.count_distinct("usage_date").alias("like_days"))
+    readings = totals.withColumns(signals | {"weight": share_of_day(F.abs(gross) + F.abs(credits))})
+    return join_null_safe(readings, counts, like_days)
 
 
 def _with_normals(signals: DataFrame) -> DataFrame:
     """Give each reading its SKU's `normals`: per signal, the `expected` value and the `spread`."""
     item = ("project_id", "currency", "service_description", "sku_id")
     # On a day without the SKU its share was 0, which is what makes a rare SKU stand out.
-    absences = F.array_repeat(F.lit(0.0), F.col("like_days") - F.size("readings"))
+    absences = F.array_repeat(F.lit(0.0), F.col("like_days").cast("int") - F.size("readings"))
     shares, *others = [F.array_compact(f"readings.{name}") for name in _SIGNALS]
     samples = F.array(*map(F.sort_array, [F.concat(shares, absences), *others]))
 

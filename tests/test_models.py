@@ -146,9 +146,22 @@ def test_days_that_the_fixed_rule_misses_rank_first_with_their_cause(spark):
     assert first == [(name, on(37), name, False) for name in signals]
 
 
-def test_every_charged_day_of_a_project_gets_a_learned_score(spark, folder):
-    charged = rows(run_sql(folder, f"{PROJECT_LINES} AND cost > 0"), "id", "currency", "day")
+def test_a_day_of_only_credits_or_only_refunds_ranks_first(spark):
+    odd_days = [
+        line(60, None, "credited", "compute", "compute", credits=credits_of(-40), usage=None),
+        line(60, -40, "refunded", "compute", "compute", usage=None),
+    ]
+    rng = random.Random(3)
+    usual = unusual_project("credited", rng) + unusual_project("refunded", rng)
+    lines = billing(spark, usual + odd_days)
+    scores = learning.learned_anomaly_scores(lines, cost_anomalies(daily_cost_by_service(lines)))
+    first = rows(scores.where("position = 1"), "project_id", "usage_date")
+    assert first == [("credited", on(60)), ("refunded", on(60))]
+
+
+def test_every_billed_day_of_a_project_gets_a_learned_score(spark, folder):
+    billed = rows(run_sql(folder, PROJECT_LINES), "id", "currency", "day")
     found = rows(anomalies.learned_anomaly_scores(spark, folder))
-    assert [row[:3] for row in found] == list(dict.fromkeys(charged))
+    assert [row[:3] for row in found] == list(dict.fromkeys(billed))
     for _, _, _, score, rule_flagged, position, *_ in found:
         assert math.isfinite(score) and (position is None) == rule_flagged
