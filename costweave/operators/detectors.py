@@ -1,10 +1,10 @@
 """Variants of the spike detector, each covering one of its blind spots."""
 
-from collections import deque
 from decimal import Decimal
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,31 +124,39 @@ def new_spend_alerts(billing: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> Data
 def _capped_totals(rule: SpikeRule):
     """An Arrow mapper that gives each row the sum, in ticks, of the capped costs before it.
 
-    It expects whole series in order, and remembers no more than the lookback.
+    It expects whole series in order, and remembers no more than the lookback. All rows of a batch
+    are scored at once; after that only those that follow a newly capped row are scored again.
     """
     lookback = rule.lookback
     min_rise = ceil(Fraction(str(rule.min_increase)) * TICKS_PER_UNIT)
     ratio_above, ratio_below = Fraction(str(rule.min_ratio)).as_integer_ratio()
+    largest_safe = 2**62 // (4 * max(lookback, ratio_above, ratio_below))
+    steps = np.arange(1, lookback + 1)
 
-    def as_remembered(cost: int | None, known: list[int]) -> int | None:
-        if cost is None or cost < min_rise or not known:
-            return cost
-        total, count = sum(known), len(known)
+    def as_remembered(cost: np.ndarray, total: np.ndarray, count: np.ndarray) -> np.ndarray:
         baseline = (2 * total + count) // (2 * count)
         rise = (2 * (cost * count - total) + count) // (2 * count)
-        flagged = baseline > 0 and rise >= min_rise and rise * ratio_below >= baseline * ratio_above
-        return 2 * baseline if flagged else cost
+        is_steep = rise * ratio_below >= baseline * ratio_above
+        return np.where((baseline > 0) & (rise >= min_rise) & is_steep, 2 * baseline, cost)
 
     def add_totals(batches):
-        recent = deque(maxlen=lookback)
+        remembered = np.zeros(lookback, np.int64)
         for batch in batches:
-            totals = []
-            for opens_series, cost in zip(batch["opens"].to_pylist(), batch["ticks"].to_pylist()):
-                if opens_series:
-                    recent.clear()
-                known = [value for value in recent if value is not None]
-                totals.append(sum(known))
-                recent.append(as_remembered(cost, known))
+            costs = batch["ticks"].fill_null(0).to_numpy()
+            remembered = np.concatenate([remembered[-lookback:], costs])
+            # Python's own integers take over where 64 bits could overflow.
+            number = object if np.abs(remembered).max() > largest_safe else np.int64
+            costs, remembered = costs.astype(number), remembered.astype(number)
+            earlier, known = batch["earlier"].to_numpy(), np.maximum(batch["known"].to_numpy(), 1)
+            totals, rows = np.zeros(len(costs), number), np.arange(len(costs))
+            while len(rows):
+                history = remembered[rows[:, None] + lookback - steps]
+                totals[rows] = np.where(steps <= earlier[rows, None], history, 0).sum(axis=1)
+                capped = as_remembered(costs[rows], totals[rows], known[rows])
+                moved = rows[capped != remembered[rows + lookback]]
+                remembered[rows + lookback] = capped
+                rows = np.unique(moved[:, None] + steps)
+                rows = rows[rows < len(costs)]
             yield batch.append_column("capped_total", pa.array(totals, pa.int64()))
 
     return add_totals
@@ -166,7 +174,7 @@ def capped_baseline_anomalies(daily: DataFrame, rule: SpikeRule = DEFAULT_RULE)
         *DAILY_KEYS,
         "net_cost",
         ticks("net_cost").alias("ticks"),
-        (F.row_number().over(in_order) == 1).alias("opens"),
+        (F.row_number().over(in_order) - 1).alias("earlier"),
         F.count("net_cost").over(in_order.rowsBetween(-rule.lookback, -1)).alias("known"),
         trailing_mean(in_order, rule.lookback).alias("plain_mean"),
     ).sortWithinPartitions(*SERIES_KEYS, *SERIES_ORDER)

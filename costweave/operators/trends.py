@@ -2,15 +2,23 @@
 
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costweave.functions.columns import median_of, or_zero, sum_where
 from costweave.functions.dates import is_weekend
-from costweave.functions.money import PLACES, TICKS_PER_UNIT, Number, divide, round_float, ticks
+from costweave.functions.money import (
+    PLACES,
+    TICKS_PER_UNIT,
+    Number,
+    divide,
+    exact,
+    round_float,
+    ticks,
+)
 from costweave.operators.costs import pooled_series
 from costweave.schema import POOLED_SERIES_KEYS
 
@@ -58,36 +66,39 @@ def _level_finder(min_days: int, min_step: Number, min_ratio: Number):
     """
     least_step, least_ratio = Fraction(str(min_step)) * TICKS_PER_UNIT, Fraction(str(min_ratio))
 
-    def best_cut(sums: list[int], first: int, end: int) -> int | None:
+    def best_cut(sums: np.ndarray, first: int, end: int) -> int | None:
         # The cut that leaves the least squared error is the one that explains the most.
-        size, total = end - first, sums[end] - sums[first]
-        best, best_gain, best_weight = None, 0, 1
-        for cut in range(first + min_days, end - min_days + 1):
-            gain = ((sums[cut] - sums[first]) * size - total * (cut - first)) ** 2
-            weight = (cut - first) * (end - cut)
-            if gain * best_weight > best_gain * weight:
-                best, best_gain, best_weight = cut, gain, weight
-        if best is None:
+        size, lengths = end - first, np.arange(min_days, end - first - min_days + 1)
+        if not len(lengths):
             return None
-        before = Fraction(sums[best] - sums[first], best - first)
-        after = Fraction(sums[end] - sums[best], end - best)
+        gaps = (sums[first + lengths] - sums[first]) * size - (sums[[end]] - sums[first]) * lengths
+        weights = lengths * (size - lengths)
+        gains = gaps.astype(float) ** 2 / weights
+        # Doubles find the contenders, and exact fractions decide between them.
+        close = np.flatnonzero(gains >= gains.max() * (1 - 1e-9)) if gains.any() else [0]
+        winner = max(close, key=lambda no: Fraction(int(gaps[no]) ** 2, int(weights[no])))
+        best = first + int(lengths[winner])
+        before = Fraction(int(sums[best] - sums[first]), best - first)
+        after = Fraction(int(sums[end] - sums[best]), end - best)
         needed = max(least_step, least_ratio * min(abs(before), abs(after)))
         return best if abs(after - before) >= needed else None
 
-    def levels(costs) -> list[list[int]]:
-        sums = list(accumulate(costs.tolist(), initial=0))
+    def levels(costs: np.ndarray) -> list[list[int]]:
+        # Python's own integers take over where 64 bits could overflow.
+        fits = int(np.abs(costs).max()) * len(costs) ** 2 < 2**62
+        sums = np.append(0, costs).astype(np.int64 if fits else object).cumsum()
         pending, found = [(0, len(costs))], []
         while pending:
             first, end = pending.pop()
             if (cut := best_cut(sums, first, end)) is None:
-                found.append([first, end, sums[end] - sums[first]])
+                found.append([first, end, int(sums[end] - sums[first])])
             else:
                 pending += [(first, cut), (cut, end)]
         return found
 
     @F.pandas_udf("array<array<bigint>>")
     def find_levels(series: pd.Series) -> pd.Series:
-        return series.map(levels)
+        return series.map(levels, na_action="ignore")
 
     return find_levels
 
@@ -99,17 +110,23 @@ def cost_level_shifts(
 
     A period is cut where that best separates two levels of at least `min_days` points, if they
     differ by `min_step` and by `min_ratio` of the smaller. The recursion and its exact
-    comparisons outgrow Spark's decimals, so each series, one value a day, is cut in Python.
+    comparisons outgrow Spark's decimals, so a series that is long and varied enough to have a cut
+    is sent to NumPy, with one value a day.
     """
     points = F.sort_array(F.collect_list(F.struct("usage_date", ticks("net_cost").alias("cost"))))
     find_levels = _level_finder(min_days, min_step, min_ratio)
     first, end, total = (F.col("level")[index] for index in range(3))
-    days = F.col("days")
+    days, costs = F.col("days"), F.col("points.cost")
+    spread = F.array_max(costs) - F.array_min(costs)
+    may_cut = (F.size(costs) >= 2 * min_days) & (spread >= exact(min_step) * TICKS_PER_UNIT)
+    whole = F.aggregate(costs, F.lit(0).cast("long"), lambda so_far, cost: so_far + cost)
+    uncut = F.array(F.lit(0), F.size(costs), whole)
+    levels = F.coalesce(find_levels(F.when(may_cut, costs)), F.array(uncut))
     return (
         _points(daily)
         .groupBy(*POOLED_SERIES_KEYS)
         .agg(points.alias("points"))
-        .withColumns({"days": F.col("points.usage_date"), "levels": find_levels("points.cost")})
+        .withColumns({"days": F.col("points.usage_date"), "levels": levels})
         .select(*POOLED_SERIES_KEYS, days, F.explode_outer("levels").alias("level"))
         .select(
             *POOLED_SERIES_KEYS,
