@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from costweave import queries
 from costweave.operators.nesting import nest_billing
 from costweave.operators.planning import planned_billing
-from costweave.plans import anomaly_scores, daily_costs, loading
-from costweave.plans.alert_run import AlertRun, daily_alert_run
+from costweave.plans import alert_run, anomaly_scores, daily_costs, loading, maintenance
 from costweave.plans.consolidation import consolidate_exports
-from costweave.plans.dashboard_refresh import dashboard_refresh, publish_panels
+from costweave.plans.dashboard_refresh import dashboard_refresh
 from costweave.plans.files_to_alerts import files_to_alerts
 from costweave.plans.views import register_cost_views
 from costweave.schema import TABLE_SCHEMAS
 from costweave.session import start_session
 from costweave.sources import jsonl
+from costweave.sources.batch_tables import open_table
 from costweave.sources.billing_table import write_billing_partitioned
 from costweave.sources.catalog import DEFAULT_NAMESPACE
 from costweave.sources.tables import read_billing, read_table, scan_billing_exports
@@ -67,15 +67,31 @@ def _chosen(options: dict, name: str):
     return options[name]
 
 
-def _outcome(run: AlertRun) -> dict:
+def _outcome(run: alert_run.AlertRun) -> dict:
     summary = run.summary().first().asDict()
     return summary | {"details": json.loads(summary["details"])}
 
 
+def _rejections(spark: SparkSession, table: str) -> dict:
+    return {"rejected_files": loading.unloaded_files(spark, table).count()}
+
+
+def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
+    """Texts are taken as they are, dates and times as ISO-8601, and numbers and lists as JSON."""
+    kind = parameter.annotation
+    return str if kind is str else getattr(kind, "fromisoformat", json.loads)
+
+
 @_command("report")
-def _report(spark: SparkSession, name: str, folder: str, output: str) -> None:
-    """Write a ready-made report over a data folder to a new Parquet folder."""
-    _chosen(available_reports(), name)(spark, folder).write.parquet(output)
+def _report(
+    spark: SparkSession, name: str, folder: str, output: str, settings: Sequence[str]
+) -> None:
+    """Write a ready-made report to a new Parquet folder. Give its parameters as NAME=VALUE."""
+    build = _chosen(available_reports(), name)
+    parameters = dict(list(inspect.signature(build).parameters.items())[2:])
+    given = (setting.partition("=") for setting in settings)
+    values = {key: _converter(_chosen(parameters, key))(text) for key, _, text in given}
+    build(spark, folder, **values).write.parquet(output)
 
 
 @_command("load")
@@ -85,9 +101,13 @@ def _load(spark: SparkSession, source: str, table: str) -> dict:
 
 
 @_command("ingest")
-def _ingest(spark: SparkSession, source: str, table: str) -> None:
-    """Load the files that have landed since the last run, without opening the earlier ones."""
+def _ingest(spark: SparkSession, source: str, table: str) -> dict:
+    """Stream in the files that have landed since the last run, and retry those rejected before."""
+    has_retries = not loading.unloaded_files(spark, table).isEmpty()
     catch_up(ingest.stream_ingest_billing(spark, source, table))
+    if has_retries:
+        loading.load_billing_jsonl(spark, source, table)
+    return _rejections(spark, table)
 
 
 @_command("salvage")
@@ -97,6 +117,25 @@ def _salvage(spark: SparkSession, source: str, table: str, quarantine: str, deli
     loading.quarantine_billing_lines(text, table, quarantine, delivery)
 
 
+@_command("append")
+def _append(spark: SparkSession, export: str, table: str, delivery: str) -> None:
+    """Add a Parquet export to the billing table as one delivery."""
+    loading.append_export(read_billing(spark, export), table, delivery)
+
+
+@_command("compact")
+def _compact(spark: SparkSession, table: str, size: int = maintenance.TARGET_FILE_BYTES) -> dict:
+    """Merge the small files of the billing table into files of about so many bytes."""
+    return {"rewritten_days": maintenance.compact_billing_table(spark, table, size)}
+
+
+@_command("retract")
+def _retract(spark: SparkSession, source: str, table: str, scores: str) -> dict:
+    """Take files that were loaded again under a new name out of the billing and score tables."""
+    text = jsonl.read_numbered_export_text(spark, source)
+    return {"retracted_files": maintenance.retract_resent_files(text, table, scores).count()}
+
+
 @_command("partition")
 def _partition(spark: SparkSession, export: str, table: str) -> None:
     """Append an export to a table that is partitioned by usage day."""
@@ -136,19 +175,42 @@ def _publish(spark: SparkSession, export_prefix: str, namespace: str = DEFAULT_N
     return {"views": list(register_cost_views(spark, export_prefix, namespace).values())}
 
 
+@_command("publish-table")
+def _publish_table(
+    spark: SparkSession, table: str, view: str, namespace: str = DEFAULT_NAMESPACE
+) -> dict:
+    """Give a table that a job maintains a catalog name that always shows its current rows."""
+    if (stored := open_table(spark, table)) is None:
+        raise SystemExit(f"No job has committed a table to {table}")
+    return {"view": stored.publish(namespace, view)}
+
+
 @_command("dashboard")
 def _dashboard(
     spark: SparkSession, table: str, target: str, namespace: str = DEFAULT_NAMESPACE
 ) -> None:
     """Rebuild the tables behind all dashboard panels, and name them in the catalog."""
-    dashboard_refresh(spark, table, target)
-    publish_panels(spark, target, namespace)
+    dashboard_refresh(spark, table, target, namespace)
 
 
 @_command("alert-run")
 def _alert_run(spark: SparkSession, export_prefix: str, outbox: str, run_time: datetime) -> dict:
     """Put a message for each of the latest anomalies into the outbox."""
-    return _outcome(daily_alert_run(spark, export_prefix, outbox, run_time))
+    return _outcome(alert_run.daily_alert_run(spark, export_prefix, outbox, run_time))
+
+
+@_command("alert-from-scores")
+def _alert_from_scores(spark: SparkSession, scores: str, outbox: str, run_time: datetime) -> dict:
+    """Do the same as alert-run from a stored score table, without reading billing lines."""
+    return _outcome(alert_run.stored_alert_run(spark, scores, outbox, run_time))
+
+
+@_command("retry-alerts")
+def _retry(spark: SparkSession, table: str, log: str, outbox: str, run_time: datetime) -> dict:
+    """Queue again the alerts that failed in the delivery log, still stand and are due."""
+    attempts = spark.read.schema(TABLE_SCHEMAS["alert_log"]).parquet(log)
+    queue = alert_run.queue_alert_retries(read_billing(spark, table), attempts, outbox, run_time)
+    return {"queued": queue.count()}
 
 
 @_command("files-to-alerts")
@@ -160,7 +222,8 @@ def _files_to_alerts(
     namespace: str = DEFAULT_NAMESPACE,
 ) -> dict:
     """Ingest new files, publish the views and run the alert check."""
-    return _outcome(files_to_alerts(spark, source, target, run_time, namespace))
+    run = files_to_alerts(spark, source, target, run_time, namespace)
+    return _outcome(run) | _rejections(spark, f"{target}/billing")
 
 
 @_command("add-daily-costs")
@@ -206,8 +269,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            convert = getattr(parameter.annotation, "fromisoformat", str)
-            if parameter.default is parameter.empty:
+            convert = _converter(parameter)
+            if parameter.annotation == Sequence[str]:
+                command.add_argument(parameter.name, nargs="*")
+            elif parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=convert)
             else:
                 command.add_argument(f"--{parameter.name}", type=convert, default=parameter.default)

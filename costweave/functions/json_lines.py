@@ -5,6 +5,8 @@ value of a line, and it takes numbers and loosely written dates for times. So a
 inside an envelope that shows whether anything follows it, and times are checked here.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
@@ -18,15 +20,19 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LINE_WITH_TEXT_TIMES = StructType(
     [StructField(f.name, StringType()) if f.name in TIME_COLUMNS else f for f in BILLING_SCHEMA]
 )
-_ENVELOPE = StructType().add("values", ArrayType(_LINE_WITH_TEXT_TIMES)).add("error", StringType())
-_END_MARK = "end of line"
+# A line cannot know these two, so it cannot close the envelope early or open a second one.
+_VALUES = f"values_{token_hex(16)}"
+_END_MARK = token_hex(16)
+_ENVELOPE = StructType().add(_VALUES, ArrayType(_LINE_WITH_TEXT_TIMES)).add("error", StringType())
 
 _USUAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-# A calendar date, then optionally a time and an offset, with or without the separators.
-_ANY_TIME = (
-    r"\A(?!\d+\z)(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
-)
+
+
+def _time_pattern(dash: str, colon: str) -> str:
+    """A calendar, ordinal or week date, then optionally a time, its fraction and an offset."""
+    day = rf"(\d{{4}}){dash}(\d\d{dash}\d\d|\d{{3}}|W\d\d{dash}[1-7])"
+    clock = rf"(\d\d(?:{colon}\d\d){{0,2}})(?:[.,](\d+))?"
+    return rf"\A{day}(?:[T ]{clock}(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
 
 def is_blank(line: ColumnOrName) -> Column:
@@ -45,7 +51,7 @@ def is_json_object(line: ColumnOrName) -> Column:
 def parse_envelope(line: ColumnOrName) -> Column:
     """Parse a line under the billing schema. Keep the result in a column for `open_envelope`."""
     wrapped = F.concat(
-        F.lit('{"values":['), to_column(line), F.lit(f',{{"cost_type":"{_END_MARK}"}}]}}')
+        F.lit(f'{{"{_VALUES}":['), to_column(line), F.lit(f',{{"cost_type":"{_END_MARK}"}}]}}')
     )
     return F.from_json(wrapped, _ENVELOPE, {**STRICT_JSON, "columnNameOfCorruptRecord": "error"})
 
@@ -53,18 +59,57 @@ def parse_envelope(line: ColumnOrName) -> Column:
 def open_envelope(envelope: ColumnOrName) -> Column:
     """The line as a struct, its times still as text. Null unless it was one well-typed object."""
     envelope = to_column(envelope)
-    values = envelope["values"]
+    values = envelope[_VALUES]
     is_alone = (F.array_size(values) == 2) & (F.get(values, 1)["cost_type"] == _END_MARK)
     return F.when(envelope["error"].isNull() & is_alone, F.get(values, 0))
 
 
+def is_number(line: ColumnOrName, name: str) -> Column:
+    """Whether a field of the line is a JSON number, which as text can look like a date."""
+    return F.from_json(line, f"{name} double", STRICT_JSON)[name].isNotNull()
+
+
+def _date(year: Column, day: Column) -> Column:
+    """The date for a day given as MMDD, DDD or Www and a weekday. Null if the year has none."""
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(day, start, length).try_cast("int")
+
+    # The fourth of January is always in week 1.
+    fourth = F.concat(year, F.lit("-01-04")).try_cast("date")
+    by_week = F.date_add(fourth, 7 * number(2, 2) + number(4, 1) - 8 - F.weekday(fourth))
+    by_count = F.date_add(fourth, number(1, 3) - 4)
+    return (
+        F.when(day.startswith("W"), F.when(F.weekofyear(by_week) == number(2, 2), by_week))
+        .when(F.length(day) == 3, F.when(F.dayofyear(by_count) == number(1, 3), by_count))
+        .otherwise(F.concat(year, F.regexp_replace(day, "(..)", "-$1")).try_cast("date"))
+    )
+
+
+def _any_instant(text: Column) -> Column:
+    def from_parts(parts: Column) -> Column:
+        year, day, clock, fraction, offset = (F.get(parts, no) for no in range(5))
+        clock = F.translate(clock, ":", "")
+        whole = F.concat(
+            _date(year, F.translate(day, "-", "")).cast("string"),
+            F.regexp_replace(F.rpad(clock, 6, "0"), "(..)(..)(..)", "T$1:$2:$3"),
+            F.regexp_replace(offset, "^$", "Z"),
+        ).try_cast("timestamp")
+        # A fraction belongs to the last unit that is given: an hour, a minute or a second.
+        unit = F.when(F.length(clock) == 2, 3600).when(F.length(clock) == 4, 60).otherwise(1)
+        share = F.concat(F.lit("0."), F.rpad(fraction, 15, "0")).cast("decimal(15,15)")
+        return F.timestamp_micros(F.unix_micros(whole) + (share * unit * 10**6).cast("long"))
+
+    is_valid = text.rlike(_time_pattern("-", ":")) | text.rlike(_time_pattern("", ""))
+    parts = F.split(F.regexp_replace(text, _time_pattern("-?", ":?"), "$1 $2 $3 $4 $5"), " ")
+    # Going through a list of one names the parts, which would otherwise be cut anew for each use.
+    return F.when(is_valid, F.transform(F.array(parts), from_parts)[0])
+
+
 def parse_instant(text: ColumnOrName) -> Column:
-    """An ISO-8601 time as a timestamp, in UTC if it has no offset. Null for anything else."""
+    """An ISO-8601 time as a timestamp, in UTC if it has no offset. Null for anything else.
+
+    Date and time must both have their separators or both lack them.
+    """
     text = to_column(text)
-    defaults = ("", "", "", "00", "00", "00", "0", "Z")
-    parts = [
-        F.regexp_replace(F.regexp_extract(text, _ANY_TIME, group), "^$", default)
-        for group, default in enumerate(defaults, start=1)
-    ]
-    spelled_out = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
-    return F.when(text.rlike(_USUAL_TIME), text).otherwise(spelled_out).try_cast("timestamp")
+    return F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp")).otherwise(_any_instant(text))

@@ -1,18 +1,20 @@
 """From flagged rows to chat messages, and the bookkeeping of what has been sent."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costweave.functions.dates import as_utc, usage_date
-from costweave.operators.anomalies import ALERT_COLUMNS, BASELINE
+from costweave.operators.anomalies import ALERT_COLUMNS, BASELINE, newest_first, with_severity
 from costweave.operators.joins import join_null_safe
+from costweave.operators.ranking import with_position
 from costweave.schema import ALERT_KEYS
 
 # The HTTP statuses with which a chat service acknowledges a message.
 DELIVERED_STATUSES = (200, 204)
+RETRY_AFTER = timedelta(hours=24)
 DISPLAY_COLUMNS = (
     "date_text",
     "project_text",
@@ -141,3 +143,27 @@ def alert_delivery_audit(alert_log: DataFrame, scored: DataFrame) -> DataFrame:
         F.datediff(usage_date("first_delivered_at"), "usage_date").alias("delay_days"),
         F.col("is_anomaly").isNotNull().alias("flagged_now"),
     )
+
+
+def due_retries(
+    alert_log: DataFrame, scored: DataFrame, run_ts: datetime, wait: timedelta = RETRY_AFTER
+) -> DataFrame:
+    """The alerts that were never delivered, are still flagged and were last tried `wait` ago.
+
+    They are numbered like the anomaly report, and carry their attempts and the last outcome.
+    """
+    last = F.max(F.struct("run_ts", "delivery_id", "http_status"))
+    outcomes = {
+        "attempts": F.count("*"),
+        "last_attempt_at": last["run_ts"],
+        "last_status": last["http_status"],
+    }
+    is_due = (F.count_if(_was_delivered()) == 0) & (last["run_ts"] <= as_utc(run_ts) - wait)
+    tried = alert_log.groupBy(*ALERT_KEYS).agg(
+        is_due.alias("is_due"), *[value.alias(name) for name, value in outcomes.items()]
+    )
+    place = F.row_number().over(Window.partitionBy(*ALERT_KEYS).orderBy(*newest_first()))
+    flagged = scored.where("is_anomaly").withColumn("place", place).where("place = 1")
+    due = join_null_safe(flagged, tried.where("is_due"), ALERT_KEYS)
+    queue = with_position(due, newest_first())
+    return with_severity(queue).select("position", *ALERT_COLUMNS, "severity", "color", *outcomes)

@@ -69,6 +69,20 @@ def service_cost_trend(daily: DataFrame, grains: Sequence[str] = GRAINS) -> Data
     )
 
 
+def in_slice(
+    start: date | None = None, end: date | None = None, **members: str | Collection[str]
+) -> Column:
+    """Whether a row lies in a date range, both ends included, and has one of the chosen values."""
+    condition = F.lit(True)
+    if start is not None:
+        condition &= F.col("usage_date") >= start
+    if end is not None:
+        condition &= F.col("usage_date") <= end
+    for name, values in members.items():
+        condition &= F.col(name).isin([values] if isinstance(values, str) else list(values))
+    return condition
+
+
 def filter_costs(
     view: DataFrame,
     start: date | None = None,
@@ -79,13 +93,7 @@ def filter_costs(
 
     Slice scores after scoring and not before, or the first days of the range lose their history.
     """
-    if start is not None:
-        view = view.where(F.col("usage_date") >= start)
-    if end is not None:
-        view = view.where(F.col("usage_date") <= end)
-    for name, values in members.items():
-        view = view.where(F.col(name).isin([values] if isinstance(values, str) else list(values)))
-    return view
+    return view.where(in_slice(start, end, **members))
 
 
 def cost_report(view: DataFrame) -> DataFrame:

@@ -12,10 +12,13 @@ from costweave.functions.json_lines import (
     TIME_COLUMNS,
     is_blank,
     is_json_object,
+    is_number,
     open_envelope,
     parse_envelope,
     parse_instant,
 )
+from costweave.functions.money import AMOUNT_LIMIT
+from costweave.operators.ranking import with_position
 from costweave.schema import BILLING_COLUMNS, BILLING_SCHEMA
 
 NOT_AN_OBJECT = "not_an_object"
@@ -26,13 +29,20 @@ def parse_export_lines(text: DataFrame) -> DataFrame:
     """Add the billing columns to each line that is not blank, and the `reason` if it is bad.
 
     Good lines are parsed once. Only bad ones are looked at again, to tell broken JSON from a value
-    that does not fit its field.
+    that does not fit its field. That includes money of `AMOUNT_LIMIT` or more and infinite usage.
     """
     fields = {name: F.col("_line")[name] for name in BILLING_COLUMNS}
     times = {name: parse_instant(fields[name]) for name in TIME_COLUMNS}
-    has_bad_time = reduce(or_, [fields[name].isNotNull() & F.isnull(name) for name in TIME_COLUMNS])
+    bad_times = [
+        F.when(F.length(fields[name]) <= len("YYYYMMDD"), is_number("raw_line", name))
+        | (fields[name].isNotNull() & F.isnull(name))
+        for name in TIME_COLUMNS
+    ]
+    credits = fields["credits"]["amount"]
+    largest = F.greatest(F.abs(fields["cost"]), F.array_max(credits), -F.array_min(credits))
+    too_large = (largest >= AMOUNT_LIMIT) | (F.abs(fields["usage"]["amount"]) == float("inf"))
     reason = (
-        F.when(F.isnotnull("_line"), F.when(has_bad_time, WRONG_VALUE))
+        F.when(F.isnotnull("_line"), F.when(reduce(or_, bad_times, too_large), WRONG_VALUE))
         .when(is_json_object("raw_line"), WRONG_VALUE)
         .otherwise(NOT_AN_OBJECT)
     )
@@ -57,9 +67,31 @@ def rejected_files(report: DataFrame) -> DataFrame:
     return report.where(F.col("bad_lines") > 0)
 
 
-def accepted_lines(parsed: DataFrame, report: DataFrame) -> DataFrame:
-    """The lines of the files that are not rejected. No file has to be gathered in one task."""
-    return parsed.join(rejected_files(report), "file_name", "left_anti").drop("reason")
+def accepted_lines(text: DataFrame, report: DataFrame) -> DataFrame:
+    """The parsed lines of the files that are not rejected. No file is gathered in one task."""
+    sound = text.join(rejected_files(report), "file_name", "left_anti")
+    return parse_export_lines(sound).drop("raw_line", "reason")
+
+
+def resent_files(text: DataFrame) -> DataFrame:
+    """The files whose lines, in `line_no` order, equal those of the file they are a `copy_of`.
+
+    That is the one that `arrived_at` the earliest time, and then the first by name. A file's digest
+    combines those of its numbered lines, so no file has to be gathered in one task.
+    """
+    lines = text.select("file_name", "line_no", "arrived_at", F.sha2("raw_line", 256).alias("line"))
+    lines = with_position(lines, [F.col("file_name"), F.col("line_no")])
+    starts = lines.groupBy("file_name").agg(F.min("position").alias("start"))
+    numbered = F.sha2(F.concat_ws(":", F.col("position") - F.col("start"), "line"), 256)
+    parts = [F.conv(F.substring(numbered, at, 15), 16, 10).cast("long") for at in (1, 16, 31)]
+    arrival = F.min("arrived_at")
+    files = lines.join(starts, "file_name").groupBy("file_name")
+    files = files.agg(
+        F.array(F.count("*"), *map(F.bit_xor, parts)).alias("digest"),
+        F.struct(arrival.isNull(), arrival, "file_name").alias("arrival"),
+    )
+    firsts = files.groupBy("digest").agg(F.min("arrival")["file_name"].alias("copy_of"))
+    return files.join(firsts, "digest").where("file_name <> copy_of").select("file_name", "copy_of")
 
 
 def _unknown_fields(names: Column, known: StructType, prefix: str = "") -> Column:

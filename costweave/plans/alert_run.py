@@ -9,9 +9,11 @@ from costweave.functions.dates import as_utc
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.alerts import (
     DEFAULT_TEMPLATE,
+    DISPLAY_COLUMNS,
     MessageTemplate,
     alert_payloads,
     alert_run_summary,
+    due_retries,
 )
 from costweave.operators.anomalies import (
     ALERTS_PER_RUN,
@@ -20,6 +22,7 @@ from costweave.operators.anomalies import (
     with_severity,
 )
 from costweave.operators.costs import daily_cost_by_service
+from costweave.plans.anomaly_scores import read_anomaly_scores
 from costweave.sources.outbox import outbox_table, write_alert_outbox
 from costweave.sources.tables import scan_billing_exports
 
@@ -35,6 +38,10 @@ class AlertRun:
         return alert_run_summary(self.messages)
 
 
+def _run_key(job: str, run_ts: datetime) -> str:
+    return f"{job}-{as_utc(run_ts):%Y%m%dT%H%M%S.%f}"
+
+
 def send_latest_alerts(
     scored: DataFrame,
     outbox_path: str,
@@ -47,7 +54,7 @@ def send_latest_alerts(
     A run is known by its time, so a restart adds nothing, while a later run reports the same
     anomalies again if they are still the latest.
     """
-    run_key = f"run-{as_utc(run_ts):%Y%m%dT%H%M%S.%f}"
+    run_key = _run_key("run", run_ts)
     messages = alert_payloads(with_severity(ranked_anomalies(scored, limit)), run_ts, template)
     write_alert_outbox(messages, outbox_path, run_key)
     return AlertRun(outbox_table(scored.sparkSession, outbox_path).read_batch(run_key))
@@ -63,3 +70,28 @@ def daily_alert_run(
     """Score all export tables with a name prefix and report the latest anomalies."""
     daily = daily_cost_by_service(scan_billing_exports(spark, export_prefix))
     return send_latest_alerts(cost_anomalies(daily, rule), outbox_path, run_ts)
+
+
+def stored_alert_run(
+    spark: SparkSession, scores_path: str, outbox_path: str, run_ts: datetime
+) -> AlertRun:
+    """Report the latest anomalies of a stored score table, without reading any billing line."""
+    return send_latest_alerts(read_anomaly_scores(spark, scores_path), outbox_path, run_ts)
+
+
+def queue_alert_retries(
+    billing: DataFrame,
+    alert_log: DataFrame,
+    outbox_path: str,
+    run_ts: datetime,
+    rule: SpikeRule = DEFAULT_RULE,
+    template: MessageTemplate = DEFAULT_TEMPLATE,
+) -> DataFrame:
+    """Put a message for each failed alert that is due again into the outbox, and return the queue.
+
+    A run is known by its time, so a restart queues nothing twice.
+    """
+    due = due_retries(alert_log, cost_anomalies(daily_cost_by_service(billing), rule), run_ts)
+    messages = alert_payloads(due, run_ts, template)
+    write_alert_outbox(messages, outbox_path, _run_key("retry", run_ts))
+    return messages.drop(*DISPLAY_COLUMNS, "run_ts")

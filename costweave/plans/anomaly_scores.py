@@ -1,9 +1,14 @@
-"""A stored table of anomaly scores that follows new and late lines."""
+"""A stored table of anomaly scores that follows new and late lines.
+
+A baseline counts rows and so can reach back any time. Each batch therefore commits a calendar, one
+row per series with the days on which it has rows. It tells the next batch which few stored days
+lie around each change, however long the history and however sparse the series.
+"""
 
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,32 +18,69 @@ from costweave.operators.anomalies import SCORE_COLUMNS, score_series
 from costweave.operators.joins import join_null_safe
 from costweave.operators.lines import line_totals, merge_totals
 from costweave.plans.daily_costs import DAILY_TOTALS_SCHEMA
-from costweave.schema import DAILY_KEYS, SERIES_KEYS
-from costweave.sources.batch_tables import UpsertTable
-from costweave.sources.workspace import cached
+from costweave.schema import ALERT_KEYS, DAILY_KEYS, SERIES_KEYS
+from costweave.sources.batch_tables import BatchTable
+from costweave.sources.workspace import cut_lineage
 
 # `changed_in` is the number of the last batch that changed the scores, and `was_anomaly` the flag
 # before that batch.
-_SCHEMA = f"""{DAILY_TOTALS_SCHEMA}, net_cost decimal(18,4), avg_cost_past_7_days decimal(18,4),
-    cost_difference decimal(18,4), percentage_increase decimal(24,2), is_anomaly boolean,
+_SCHEMA = f"""{DAILY_TOTALS_SCHEMA}, net_cost decimal(27,4), avg_cost_past_7_days decimal(27,4),
+    cost_difference decimal(27,4), percentage_increase decimal(30,2), is_anomaly boolean,
     was_anomaly boolean, changed_in int"""
+_CALENDAR_FOLDER = "_calendar/series"
+_CALENDAR_SCHEMA = "project_id string, service_description string, days array<date>"
 
 
-def score_table(spark: SparkSession, path: str) -> UpsertTable:
+def score_table(spark: SparkSession, path: str) -> BatchTable:
     """The stored scores, partitioned by usage day."""
-    return UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), "usage_date")
+    return BatchTable(spark, path, StructType.fromDDL(_SCHEMA), "usage_date")
+
+
+def _calendar_of(totals: DataFrame) -> DataFrame:
+    """Each series with its `days` in order. The null day comes first, as it does in a series."""
+    days = F.sort_array(F.collect_set(F.struct("usage_date"))["usage_date"])
+    return totals.groupBy(*SERIES_KEYS).agg(days.alias("days"))
+
+
+def _merged_calendar(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """All `days` of each series, and those of them that have `changed`."""
+    changed = _calendar_of(added).withColumn("changed", F.col("days"))
+    lists = [
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        for name in ("days", "changed")
+    ]
+    return stored.unionByName(changed, allowMissingColumns=True).groupBy(*SERIES_KEYS).agg(*lists)
 
 
-def _rescored(stored: DataFrame, added: DataFrame, batch_no: int, rule: SpikeRule) -> DataFrame:
-    """The rows whose totals or scores the added totals change.
+def _surroundings(calendar: DataFrame, lookback: int) -> DataFrame:
+    """The days of each series within `lookback` places of a change.
 
-    A baseline counts rows and so can reach back any time. The whole history of the touched series
-    is therefore scored again, and that of no other.
+    A day has a row at least, so these hold every row that `may_change` and all of its baseline.
     """
-    touched = added.select(*SERIES_KEYS).distinct()
-    history = join_null_safe(stored, touched, SERIES_KEYS, "left_semi")
+
+    def place_of(day: Column) -> Column:
+        return F.coalesce(F.array_position("days", day).cast("int"), F.lit(1))
+
+    def days_from(places_before: int) -> Column:
+        def around(place: Column) -> Column:
+            first = F.greatest(place - places_before, F.lit(1))
+            return F.slice("days", first, place + lookback + 1 - first)
+
+        return F.array_distinct(F.flatten(F.transform(F.transform("changed", place_of), around)))
+
+    def marked(days: Column, may_change: bool) -> Column:
+        mark = F.lit(may_change).alias("may_change")
+        return F.transform(days, lambda day: F.struct(day.alias("usage_date"), mark))
+
+    earlier = F.array_except(days_from(lookback), "later")
+    entries = F.concat(marked(earlier, False), marked(F.col("later"), True))
+    return calendar.withColumn("later", days_from(0)).select(*SERIES_KEYS, F.inline(entries))
+
+
+def _rescored(history: DataFrame, added: DataFrame, batch_no: int, rule: SpikeRule) -> DataFrame:
+    """The rows whose totals or scores the added totals change."""
     both = history.unionByName(added, allowMissingColumns=True).repartition(*SERIES_KEYS)
-    remembered = (*SCORE_COLUMNS, "was_anomaly", "changed_in")
+    remembered = (*SCORE_COLUMNS, "was_anomaly", "changed_in", "may_change")
     totals = merge_totals(
         both,
         *DAILY_KEYS,
@@ -50,25 +92,47 @@ def _rescored(stored: DataFrame, added: DataFrame, batch_no: int, rule: SpikeRul
     return (
         score_series(totals, rule)
         .withColumn("is_same", reduce(and_, [old[c].eqNullSafe(F.col(c)) for c in SCORE_COLUMNS]))
-        .where(~is_same | F.col("has_new_lines"))
+        .where((old.may_change & ~is_same) | F.col("has_new_lines"))
         .withColumn("was_anomaly", F.when(is_same, old.was_anomaly).otherwise(old.is_anomaly))
         .withColumn("changed_in", F.when(is_same, old.changed_in).otherwise(batch_no))
-        .select(*stored.columns)
+        .select(*history.drop("may_change").columns)
     )
 
 
-def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    others = join_null_safe(stored, changes.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
-    return others.unionByName(changes)
+def add_daily_totals(
+    totals: DataFrame, path: str, delivery: str, rule: SpikeRule = DEFAULT_RULE
+) -> None:
+    """Add rows of `line_totals` to the table, reading and rewriting only the days around them.
+
+    A delivery counts once.
+    """
+    spark = totals.sparkSession
+    table = score_table(spark, path)
+    if table.is_done(delivery):
+        return
+    added, batch_no = cut_lineage(totals), len(table.batches())
+    if batch_no == 0:
+        calendar, touched = _calendar_of(added), set()
+        rows = _rescored(table.read().withColumn("may_change", F.lit(True)), added, 0, rule)
+    else:
+        stored = spark.read.schema(_CALENDAR_SCHEMA).parquet(f"{table.latest()}/{_CALENDAR_FOLDER}")
+        calendar = cut_lineage(_merged_calendar(stored, added))
+        near = _surroundings(calendar, rule.lookback)
+        history = join_null_safe(table.read(table.partitions_of(near)), near, ALERT_KEYS)
+        changes = cut_lineage(_rescored(history, added, batch_no, rule))
+        touched = table.partitions_of(changes)
+        keys = changes.select(*DAILY_KEYS)
+        others = join_null_safe(table.read(touched), keys, DAILY_KEYS, "left_anti")
+        rows = others.unionByName(changes)
+    with table.replacing(delivery, rows, touched) as folder:
+        calendar.select(*SERIES_KEYS, "days").write.parquet(f"{folder}/{_CALENDAR_FOLDER}")
 
 
 def upsert_anomaly_scores(
     billing: DataFrame, path: str, delivery: str, rule: SpikeRule = DEFAULT_RULE
 ) -> None:
     """Add lines to the table, rewriting only days with a changed row. A delivery counts once."""
-    table = score_table(billing.sparkSession, path)
-    with cached(line_totals(billing, *DAILY_KEYS)) as added:
-        table.upsert(delivery, _rescored(table.read(), added, len(table.batches()), rule), _overlay)
+    add_daily_totals(line_totals(billing, *DAILY_KEYS), path, delivery, rule)
 
 
 def read_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -79,9 +143,9 @@ def read_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
 def latest_score_changes(spark: SparkSession, path: str) -> DataFrame:
     """The rows that the latest delivery `inserted` or `updated`, with their earlier flag."""
     table = score_table(spark, path)
+    deliveries = list(table.folders_by_key())
+    rewritten = table.read_batch(deliveries[-1]) if deliveries else table.read()
     change = F.when(F.isnull("was_anomaly"), "inserted").otherwise("updated")
-    return (
-        table.read()
-        .where(F.col("changed_in") == len(table.batches()) - 1)
-        .select(*DAILY_KEYS, *SCORE_COLUMNS, change.alias("change"), "was_anomaly")
+    return rewritten.where(F.col("changed_in") == len(deliveries) - 1).select(
+        *DAILY_KEYS, *SCORE_COLUMNS, change.alias("change"), "was_anomaly"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costweave.operators.lines import line_totals, merge_totals, narrowed, published_costs
+from costweave.operators.lines import line_totals, merge_totals, published_costs
 from costweave.operators.validation import (
     accepted_lines,
     file_report,
@@ -12,8 +12,8 @@ from costweave.operators.validation import (
     rejected_files,
 )
 from costweave.schema import DAILY_KEYS
-from costweave.sources.batch_tables import UpsertTable
-from costweave.sources.workspace import cached, cut_lineage
+from costweave.sources.batch_tables import BatchTable
+from costweave.sources.workspace import cut_lineage
 
 DAILY_COLUMNS = (*DAILY_KEYS, "total_gross_cost", "total_credits", "net_cost")
 # Unrounded sums are stored so that amounts are rounded once, however the lines were batched.
@@ -21,13 +21,13 @@ DAILY_TOTALS_SCHEMA = """
     usage_date date, service_description string, project_id string, project_name string,
     currency string, line_count bigint, exact_gross decimal(28,6), exact_credits decimal(28,6)"""
 # `created_in` and `changed_in` are the numbers of the batches that first and last gave a row lines.
-_SCHEMA = f"""{DAILY_TOTALS_SCHEMA}, total_gross_cost decimal(18,4), total_credits decimal(18,4),
-    net_cost decimal(18,4), created_in int, changed_in int"""
+_SCHEMA = f"""{DAILY_TOTALS_SCHEMA}, total_gross_cost decimal(27,4), total_credits decimal(27,4),
+    net_cost decimal(27,4), created_in int, changed_in int"""
 
 
-def daily_cost_table(spark: SparkSession, path: str) -> UpsertTable:
+def daily_cost_table(spark: SparkSession, path: str) -> BatchTable:
     """The stored daily cost table, partitioned by usage day."""
-    return UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), "usage_date")
+    return BatchTable(spark, path, StructType.fromDDL(_SCHEMA), "usage_date")
 
 
 def read_daily_costs(spark: SparkSession, path: str) -> DataFrame:
@@ -52,10 +52,8 @@ def add_to_daily_costs(billing: DataFrame, path: str, delivery: str) -> None:
 
 def merge_daily_costs(text: DataFrame, path: str, delivery: str) -> DataFrame:
     """Add a delivery of export files to the table, and return the files that were rejected."""
-    parsed = narrowed(parse_export_lines(text), "file_name", "reason", *DAILY_KEYS)
-    with cached(parsed):
-        report = cut_lineage(file_report(parsed))
-        add_to_daily_costs(accepted_lines(parsed, report), path, delivery)
+    report = cut_lineage(file_report(parse_export_lines(text)))
+    add_to_daily_costs(accepted_lines(text, report), path, delivery)
     return rejected_files(report)
 
 

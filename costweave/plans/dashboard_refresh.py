@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from costweave.operators.lines import line_totals, merge_totals
 from costweave.schema import DAILY_KEYS
 from costweave.session import side_by_side
 from costweave.sources.batch_tables import BatchFolder
-from costweave.sources.catalog import parquet_table, publish_view
+from costweave.sources.catalog import DEFAULT_NAMESPACE, parquet_table, publish_view
 from costweave.sources.tables import read_billing
 from costweave.sources.workspace import cached
 
@@ -28,29 +27,43 @@ PANELS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, billing_path: str, target: str) -> None:
-    """Write all panel tables from one scan of the billing table.
+def dashboard_refresh(
+    spark: SparkSession, billing_path: str, target: str, namespace: str = DEFAULT_NAMESPACE
+) -> None:
+    """Write all panel tables from one scan of the billing table, and give each its catalog name.
 
-    The new panels replace the old ones together and only when all are written, so the dashboard
-    never shows panels that disagree, even after a run that stopped half way.
+    The new panels replace the old ones only when all are written, so a run that stopped half way
+    leaves the dashboard as it was. If no file of the table has changed, nothing is written.
     """
-    finest = line_totals(read_billing(spark, billing_path), *ALLOCATION_KEYS, "currency")
+    refreshes, key = BatchFolder(spark, target), f"refresh-{_state_of(spark, billing_path)}"
+    if not (refreshes.latest() or "").endswith(f"_{key}"):
+        _write_panels(read_billing(spark, billing_path), refreshes, key)
+    _publish_panels(spark, target, namespace)
+
+
+def _state_of(spark: SparkSession, path: str) -> int:
+    """A checksum of a table's commits and of the names, sizes and times of its files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    listed = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.xxhash64(listed, F.lit(BatchFolder(spark, path).latest()))).first()[0]
+
+
+def _write_panels(billing: DataFrame, refreshes: BatchFolder, key: str) -> None:
+    finest = line_totals(billing, *ALLOCATION_KEYS, "currency")
     daily = daily_view(merge_totals(finest, *DAILY_KEYS))
     allocation = allocation_view(merge_totals(finest, *ALLOCATION_KEYS))
 
     def write(panel: str, folder: str) -> None:
         PANELS[panel](daily, allocation).write.parquet(f"{folder}/{panel}")
 
-    refreshes = BatchFolder(spark, target)
-    with cached(finest), cached(daily), refreshes.new_batch(f"refresh-{uuid4().hex}") as folder:
-        side_by_side(spark, [partial(write, panel, folder) for panel in PANELS])
+    with cached(finest), cached(daily), refreshes.new_batch(key) as folder:
+        side_by_side(refreshes.spark, [partial(write, panel, folder) for panel in PANELS])
 
 
 def _last_refresh(spark: SparkSession, target: str) -> str:
-    refreshes = BatchFolder(spark, target).batches()
-    if not refreshes:
+    if (folder := BatchFolder(spark, target).latest()) is None:
         raise FileNotFoundError(f"No dashboard refresh has completed in {target}")
-    return f"{target}/{refreshes[-1]}"
+    return folder
 
 
 def read_panel(spark: SparkSession, target: str, panel: str) -> DataFrame:
@@ -58,7 +71,7 @@ def read_panel(spark: SparkSession, target: str, panel: str) -> DataFrame:
     return spark.read.parquet(f"{_last_refresh(spark, target)}/{panel}")
 
 
-def publish_panels(spark: SparkSession, target: str, namespace: str) -> None:
+def _publish_panels(spark: SparkSession, target: str, namespace: str) -> None:
     """Point a catalog view for each panel at the last refresh, so that charts have fixed names."""
     folder = _last_refresh(spark, target)
     for panel in PANELS:

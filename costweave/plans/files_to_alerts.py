@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from costweave.operators.anomalies import cost_anomalies
 from costweave.operators.costs import daily_cost_by_service
 from costweave.plans.alert_run import AlertRun, send_latest_alerts
-from costweave.plans.loading import billing_table
-from costweave.plans.views import publish_cost_views
+from costweave.plans.loading import billing_table, load_billing_jsonl
+from costweave.plans.views import LINES_VIEW, publish_cost_views
 from costweave.sources.catalog import DEFAULT_NAMESPACE
-from costweave.streaming.ingest import stream_ingest_billing
-from costweave.streaming.runner import catch_up
 
 
 def loaded_scores(spark: SparkSession, target: str) -> DataFrame:
@@ -31,9 +29,11 @@ def files_to_alerts(
 ) -> AlertRun:
     """Load new files into `target/billing`, publish the views, and alert to `target/outbox`.
 
-    Each step knows what it has done, so after a stop the job is simply started again.
+    Each step knows what it has done, so after a stop the job is simply started again. A file that
+    was rejected is tried again, in case it has been repaired.
     """
     table_path = f"{target}/billing"
-    catch_up(stream_ingest_billing(spark, source, table_path))
-    publish_cost_views(spark, [table_path], namespace)
+    load_billing_jsonl(spark, source, table_path)
+    lines_view = billing_table(spark, table_path).publish(namespace, LINES_VIEW)
+    publish_cost_views(spark, lines_view, namespace)
     return send_latest_alerts(loaded_scores(spark, target), f"{target}/outbox", run_ts)

@@ -15,9 +15,11 @@ from costweave.operators.validation import (
 )
 from costweave.sources.batch_tables import BatchTable
 from costweave.sources.billing_table import stored_schema, with_usage_date
-from costweave.sources.jsonl import read_export_text
-from costweave.sources.workspace import cached
+from costweave.sources.filesystem import glob_escaped, has_match
+from costweave.sources.jsonl import list_export_files, read_export_text
+from costweave.sources.workspace import new_workspace
 
+FILES_PER_BATCH = 10_000
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, raw_line string"
 # Each batch keeps its file report in a hidden subfolder, so that lines and report commit together.
 _REPORT_FOLDER = "_report/files"
@@ -44,8 +46,10 @@ def _read_reports(spark: SparkSession, *batch_folders: str) -> DataFrame:
 
 def load_history(spark: SparkSession, table_path: str) -> DataFrame:
     """Every attempt to load a file into the table: its lines, its bad lines and the outcome."""
-    batches = billing_table(spark, table_path).batches()
-    return _read_reports(spark, *[f"{table_path}/{batch}" for batch in batches])
+    batches = f"{glob_escaped(table_path)}/batch=*"
+    if has_match(spark, f"{batches}/{_REPORT_FOLDER}"):
+        return _read_reports(spark, batches)
+    return _read_reports(spark)
 
 
 def _not_yet_loaded(text: DataFrame, table: BatchTable) -> DataFrame:
@@ -55,31 +59,54 @@ def _not_yet_loaded(text: DataFrame, table: BatchTable) -> DataFrame:
     return text.join(loaded, "file_name", "left_anti")
 
 
+def unloaded_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The names of the files that were rejected and have not been loaded or salvaged since."""
+    outcomes = load_history(spark, table_path).groupBy("file_name")
+    return outcomes.agg(F.max("loaded").alias("loaded")).where("NOT loaded").drop("loaded")
+
+
 def load_export_text(text: DataFrame, table_path: str, batch_key: str) -> DataFrame:
     """Load whole files as one batch, and return the report on those that were rejected.
 
     A file with a bad line loads nothing. A file is known by its name and is loaded only once, but
-    a rejected one may come again repaired.
+    a rejected one may come again repaired. The text is read once for the verdicts and once to be
+    stored, so nothing the size of the input is kept on the executors.
     """
     spark = text.sparkSession
     table = billing_table(spark, table_path)
-    if not table.has(batch_key):
-        parsed = parse_export_lines(_not_yet_loaded(text, table)).drop("raw_line")
-        with cached(parsed), table.new_batch(batch_key) as folder:
-            report = file_report(parsed).withColumn("loaded", F.col("bad_lines") == 0)
+    if not table.is_done(batch_key):
+        text = _not_yet_loaded(text, table)
+        with table.new_batch(batch_key) as folder:
+            report = file_report(parse_export_lines(text))
+            report = report.withColumn("loaded", F.col("bad_lines") == 0)
             report.write.parquet(f"{folder}/{_REPORT_FOLDER}")
             # Read back, the report has a known size, so a small one is joined without a shuffle.
             report = _read_reports(spark, folder)
-            table.write(with_usage_date(accepted_lines(parsed, report)), folder)
+            table.write(with_usage_date(accepted_lines(text, report)), folder)
             if rejected := rejected_files(report).count():
                 _log.warning("Rejected %d files; see the load history of %s", rejected, table_path)
-    return rejected_files(_read_reports(spark, f"{table_path}/{table.find(batch_key)}"))
+    return rejected_files(_read_reports(spark, table.folders_by_key()[batch_key]))
 
 
 def load_billing_jsonl(spark: SparkSession, source: str, table_path: str) -> DataFrame:
-    """Load a folder of JSON Lines files, each wholly or not at all. Returns the rejected files."""
-    text = read_export_text(spark, source).drop("arrived_at")
-    return load_export_text(text, table_path, f"load-{uuid4().hex}")
+    """Load a folder of JSON Lines files, each wholly or not at all. Returns the rejected files.
+
+    Files that are loaded already are not opened, and rejected ones are tried again.
+    """
+    waiting = _not_yet_loaded(list_export_files(spark, source), billing_table(spark, table_path))
+    # Spark lists a source on the driver in any case, and these paths are some of that list.
+    paths = sorted(glob_escaped(row.path) for row in waiting.collect())
+    rejected = _read_reports(spark)
+    for first in range(0, len(paths), FILES_PER_BATCH):
+        text = read_export_text(spark, paths[first : first + FILES_PER_BATCH])
+        rejected = rejected.union(load_export_text(text, table_path, f"load-{uuid4().hex}"))
+    return rejected
+
+
+def append_export(billing: DataFrame, table_path: str, delivery: str) -> None:
+    """Add lines that did not come as files, under the delivery's name. A delivery counts once."""
+    lines = with_usage_date(billing).withColumn("file_name", F.lit(delivery))
+    billing_table(billing.sparkSession, table_path).append(f"export-{delivery}", lines)
 
 
 def quarantine_billing_lines(
@@ -92,15 +119,17 @@ def quarantine_billing_lines(
     """
     spark = text.sparkSession
     table, batch_key = billing_table(spark, table_path), f"salvage-{delivery}"
-    if table.has(batch_key):
+    if table.is_done(batch_key):
         return
+    text = _not_yet_loaded(text, table)
     is_bad = F.isnotnull("reason")
-    parsed = parse_export_lines(_not_yet_loaded(text, table)).withColumn(
-        "raw_line", F.when(is_bad, F.col("raw_line"))
-    )
-    with cached(parsed):
-        quarantine_table(spark, quarantine_path).append(batch_key, parsed.where(is_bad))
-        with table.new_batch(batch_key) as folder:
-            report = file_report(parsed).withColumn("loaded", F.lit(True))
-            report.write.parquet(f"{folder}/{_REPORT_FOLDER}")
-            table.write(with_usage_date(parsed.where(~is_bad)), folder)
+    parsed = parse_export_lines(text).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
+    # Three tables come from the parsed lines, so these are staged on shared storage once.
+    staging = new_workspace(spark, "salvage")
+    parsed.write.parquet(staging)
+    parsed = spark.read.parquet(staging)
+    quarantine_table(spark, quarantine_path).append(batch_key, parsed.where(is_bad))
+    with table.new_batch(batch_key) as folder:
+        report = file_report(parsed).withColumn("loaded", F.lit(True))
+        report.write.parquet(f"{folder}/{_REPORT_FOLDER}")
+        table.write(with_usage_date(parsed.where(~is_bad)), folder)

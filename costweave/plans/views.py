@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costweave.functions.dates import SECONDS_PER_DAY
 from costweave.functions.labels import (
     COST_CENTER_KEYS,
     ENVIRONMENT_KEYS,
@@ -13,6 +12,7 @@ from costweave.functions.labels import (
     MANUAL,
     UNALLOCATED,
 )
+from costweave.functions.money import SCALES_EXACTLY_BELOW
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.anomalies import BASELINE, SUBJECT_COLUMNS, cost_anomalies
 from costweave.operators.costs import (
@@ -21,10 +21,11 @@ from costweave.operators.costs import (
     cost_by_project_and_env,
     daily_cost_by_service,
 )
-from costweave.schema import BILLING_SCHEMA, DAILY_KEYS, SERIES_KEYS, SERIES_ORDER
-from costweave.sources.catalog import parquet_table, publish_view
-from costweave.sources.tables import find_billing_exports
+from costweave.schema import DAILY_KEYS, SERIES_KEYS, SERIES_ORDER
+from costweave.sources.catalog import full_name, publish_view
+from costweave.sources.export_family import export_family_sql
 
+LINES_VIEW = "billing_lines"
 DAILY_VIEW = "v_daily_cost_by_service"
 ALLOCATION_VIEW = "v_cost_by_project_and_env"
 ANOMALY_VIEW = "v_cost_anomalies_detection"
@@ -41,20 +42,13 @@ def register_session_views(
         view.createOrReplaceTempView(prefix + name)
 
 
-def _entries_sql(spark: SparkSession, table_path: str) -> str:
-    """One table's lines with a row per credit, the cost staying on the first row of each line."""
-    lines = spark.read.schema(BILLING_SCHEMA).parquet(table_path)
-    utc_day = f"date_from_unix_date(int(floor(unix_seconds(usage_start_time) / {SECONDS_PER_DAY})))"
-    day = "date(usage_date)" if "usage_date" in lines.columns else utc_day
-    table = parquet_table(spark, table_path)
-    if lines.select().isEmpty():
-        # SQL takes a folder's schema from its files, and this one may have none yet.
-        day, table = utc_day, f"inline(cast(NULL AS array<{BILLING_SCHEMA.simpleString()}>))"
+def _entries_sql(lines_view: str) -> str:
+    """The lines with a row per credit, the cost staying on the first row of each line."""
     return f"""
-        SELECT {day} AS usage_date, service.description AS service_description,
+        SELECT usage_date, service.description AS service_description,
                project.id AS project_id, project.name AS project_name, currency, labels,
                if(credit_no > 0, NULL, cost) AS cost, credit
-        FROM {table} LATERAL VIEW OUTER posexplode(credits.amount) AS credit_no, credit"""
+        FROM {lines_view} LATERAL VIEW OUTER posexplode(credits.amount) AS credit_no, credit"""
 
 
 def _label_sql(keys: Sequence[str], default: str) -> str:
@@ -65,8 +59,10 @@ def _label_sql(keys: Sequence[str], default: str) -> str:
 
 def _totals_sql(entries: str, keys: Sequence[str], gross_name: str) -> str:
     def exact_sum(amount: str) -> str:
-        micros = f"sum(cast(bigint(rint({amount} * 1e6)) AS decimal(20,0)))"
-        return f"cast({micros} * 0.000001 AS decimal(28,6))"
+        micros = f"""if(abs({amount}) < {SCALES_EXACTLY_BELOW:e},
+            cast(bigint(rint({amount} * 1e6)) AS decimal(28,0)),
+            cast(cast({amount} AS decimal(28,6)) * 1000000 AS decimal(28,0)))"""
+        return f"cast(sum({micros}) * 0.000001 AS decimal(28,6))"
 
     gross, credits = exact_sum("cost"), f"coalesce({exact_sum('credit')}, 0)"
     return f"""
@@ -85,11 +81,13 @@ def _allocation_sql(entries: str) -> str:
 
 
 def _anomaly_sql(daily_view: str, rule: SpikeRule) -> str:
+    scaled = "cost_difference * 100000"
+    thousandths = f"try_divide({scaled} - try_mod({scaled}, {BASELINE}), {BASELINE})"
     return f"""
         SELECT {", ".join(SUBJECT_COLUMNS)}, net_cost,
                round(mean, 4) AS {BASELINE},
                round(cast(net_cost AS {SERIES_COST}) - mean, 4) AS cost_difference,
-               cast(round(try_divide(cost_difference, {BASELINE}), 4) * 100 AS decimal(24,2))
+               cast(cast({thousandths} AS decimal(30,0)) * 0.001 AS decimal(30,2))
                    AS percentage_increase,
                ({BASELINE} > 0 AND cost_difference >= {BASELINE} * {rule.min_ratio}
                    AND cost_difference >= {rule.min_increase}) IS TRUE AS is_anomaly
@@ -101,16 +99,15 @@ def _anomaly_sql(daily_view: str, rule: SpikeRule) -> str:
 
 
 def publish_cost_views(
-    spark: SparkSession, table_paths: Sequence[str], namespace: str, rule: SpikeRule = DEFAULT_RULE
+    spark: SparkSession, lines_view: str, namespace: str, rule: SpikeRule = DEFAULT_RULE
 ) -> dict[str, str]:
-    """Create or replace the views in a catalog namespace, and return their full names.
+    """Create or replace the views over named billing lines, and return their full names.
 
     A catalog keeps a view as SQL text, so here the views are stated in SQL; the tests hold that
-    text to the DataFrame operators. The views hold no data and see lines as soon as they land,
-    except in a table that was still empty, which needs publishing again.
+    text to the DataFrame operators. The views hold no data.
     """
     publish = partial(publish_view, spark, namespace)
-    entries = " UNION ALL ".join(_entries_sql(spark, path) for path in table_paths)
+    entries = _entries_sql(lines_view)
     daily = publish(DAILY_VIEW, _totals_sql(entries, DAILY_KEYS, "total_gross_cost"))
     return {
         DAILY_VIEW: daily,
@@ -122,5 +119,35 @@ def publish_cost_views(
 def register_cost_views(
     spark: SparkSession, export_prefix: str, namespace: str, rule: SpikeRule = DEFAULT_RULE
 ) -> dict[str, str]:
-    """Publish the views over all export tables with a name prefix. Run it again for a new table."""
-    return publish_cost_views(spark, find_billing_exports(spark, export_prefix), namespace, rule)
+    """Publish all export tables with a name prefix as `billing_lines`, and the views over them.
+
+    Once is enough: later lines and later tables show by themselves.
+    """
+    lines = export_family_sql(spark, export_prefix, namespace)
+    lines_view = publish_view(spark, namespace, LINES_VIEW, lines)
+    return publish_cost_views(spark, lines_view, namespace, rule)
+
+
+def view_check_totals(spark: SparkSession, names: dict[str, str]) -> DataFrame:
+    """Ask the published views by name for their rows, net cost and anomalies on each day."""
+    parts = [
+        f"""SELECT '{view}' AS view_name, usage_date, count(*) AS row_count,
+                   sum(net_cost) AS net_cost,
+                   {"count_if(is_anomaly)" if view == ANOMALY_VIEW else "NULL"} AS anomaly_count
+            FROM {name} GROUP BY usage_date"""
+        for view, name in names.items()
+    ]
+    return spark.sql(" UNION ALL ".join(parts))
+
+
+def anomaly_line_items(spark: SparkSession, export_prefix: str, namespace: str) -> DataFrame:
+    """Publish the views, and go by name from each anomaly to the billing lines behind it."""
+    anomalies = register_cost_views(spark, export_prefix, namespace)[ANOMALY_VIEW]
+    return spark.sql(f"""
+        SELECT line.*, spike.percentage_increase
+        FROM {full_name(namespace, LINES_VIEW)} AS line
+        JOIN (SELECT {", ".join(SUBJECT_COLUMNS)}, max(percentage_increase) AS percentage_increase
+              FROM {anomalies} WHERE is_anomaly GROUP BY ALL) AS spike
+          ON line.usage_date <=> spike.usage_date AND line.project.id <=> spike.project_id
+         AND line.project.name <=> spike.project_name
+         AND line.service.description <=> spike.service_description""")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costweave.operators import alerts, anomalies
 from costweave.plans import alert_run
-from costweave.queries.common import export_prefix, report, scores_in
+from costweave.queries.common import billing_in, export_prefix, report, scores_in
 from costweave.sources import outbox
 from costweave.sources.tables import read_table
 from costweave.sources.workspace import new_workspace
@@ -96,3 +96,12 @@ def alert_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Past alerts with their failures, repeats and delay, and whether they still stand."""
     alert_log = read_table(spark, folder, "alert_log")
     return alerts.alert_delivery_audit(alert_log, scores_in(spark, folder))
+
+
+@report
+def alert_retry_queue(
+    spark: SparkSession, folder: str, run_ts: datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """Queue the failed alerts that still stand and are due again in a new outbox, and give them."""
+    billing, alert_log = billing_in(spark, folder), read_table(spark, folder, "alert_log")
+    return alert_run.queue_alert_retries(billing, alert_log, new_workspace(spark, "outbox"), run_ts)

@@ -1,7 +1,5 @@
 """The cost views, and the line arithmetic beneath them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,20 +38,24 @@ def scan_billing_exports(spark: SparkSession, folder: str) -> DataFrame:
 def register_cost_views(spark: SparkSession, folder: str, namespace: str = "exports") -> DataFrame:
     """Publish the three views over all export tables, and ask each for its daily totals."""
     names = views.register_cost_views(spark, export_prefix(folder), namespace)
+    return views.view_check_totals(spark, names)
 
-    def daily_totals(view: str) -> DataFrame:
-        flagged = F.count_if("is_anomaly") if view == views.ANOMALY_VIEW else F.lit(None)
-        return (
-            spark.table(names[view])
-            .groupBy(F.lit(view).alias("view_name"), "usage_date")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.sum("net_cost").alias("net_cost"),
-                flagged.cast("long").alias("anomaly_count"),
-            )
-        )
 
-    return reduce(DataFrame.unionByName, map(daily_totals, names))
+@report
+def anomaly_line_items(spark: SparkSession, folder: str, namespace: str = "drill") -> DataFrame:
+    """The billing lines behind every anomaly of all export tables, found by catalog names."""
+    found = views.anomaly_line_items(spark, export_prefix(folder), namespace)
+    return lines.flatten_billing(
+        lines.with_dimensions(found, "environment", "cost_center"),
+        "billing_account_id",
+        "usage_start_time",
+        "export_time",
+        "cost_type",
+        F.col("usage.amount").alias("usage_amount"),
+        "environment",
+        "cost_center",
+        "percentage_increase",
+    )
 
 
 @report

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from costweave.functions.columns import entry_count
 from costweave.functions.labels import labels_text
 from costweave.operators import nesting
-from costweave.operators.lines import flatten_billing, line_totals, once_per_line, published_costs
-from costweave.plans import anomaly_scores, daily_costs
+from costweave.operators.anomalies import SCORE_COLUMNS
+from costweave.operators.costs import day_summaries
+from costweave.operators.joins import join_null_safe
+from costweave.operators.lines import flatten_billing
+from costweave.plans import anomaly_scores, daily_costs, loading, maintenance
 from costweave.queries.common import OVERLAPPING_EXPORTS, billing_in, exports_in, report
+from costweave.schema import DAILY_KEYS
 from costweave.sources import billing_table, jsonl
 from costweave.sources.tables import read_billing, read_table
 from costweave.sources.workspace import new_workspace
@@ -25,19 +29,7 @@ def write_billing_partitioned(
     path = new_workspace(spark, "billing")
     for export in exports_in(spark, folder, exports):
         billing_table.write_billing_partitioned(export, path)
-
-    stored = billing_table.read_billing_partitioned(spark, path).withColumns(
-        {"label_count": entry_count("labels.key"), "credit_count": entry_count("credits.amount")}
-    )
-    measures = {
-        "label_count": F.sum(once_per_line("label_count")),
-        "credit_count": F.sum(once_per_line("credit_count")),
-        "first_start": F.min("usage_start_time"),
-        "last_start": F.max("usage_start_time"),
-    }
-    *_, net = published_costs()
-    days = line_totals(stored, "usage_date", **measures)
-    return days.select("usage_date", "line_count", *measures, net)
+    return day_summaries(billing_table.read_billing_partitioned(spark, path))
 
 
 @report
@@ -93,3 +85,26 @@ def upsert_anomaly_scores(
     anomaly_scores.upsert_anomaly_scores(billing.where(~is_new), path, "before")
     anomaly_scores.upsert_anomaly_scores(billing.where(is_new), path, "since")
     return anomaly_scores.latest_score_changes(spark, path)
+
+
+@report
+def retract_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load and score the export files, take the resent ones back out, and compare the scores."""
+    workspace = new_workspace(spark, "retraction")
+    lines_path, scores_path = f"{workspace}/billing", f"{workspace}/scores"
+    text = read_table(spark, folder, "export_files")
+    loading.load_export_text(text, lines_path, "files")
+    loaded = loading.billing_table(spark, lines_path).read()
+    anomaly_scores.upsert_anomaly_scores(loaded, scores_path, "files")
+
+    scores = anomaly_scores.score_table(spark, scores_path)
+    # A read holds on to the version that it was made from.
+    before = scores.read().select(*DAILY_KEYS, F.struct("*").alias("before"))
+    maintenance.retract_resent_files(text, lines_path, scores_path)
+    return join_null_safe(scores.read(), before, DAILY_KEYS).select(
+        *DAILY_KEYS,
+        *SCORE_COLUMNS,
+        (F.col("before.line_count") - F.col("line_count")).alias("removed_lines"),
+        F.col("before.net_cost").alias("net_cost_before"),
+        F.col("before.is_anomaly").alias("was_anomaly"),
+    )

@@ -4,33 +4,61 @@ A batch is written to a hidden folder and appears by one rename, as `batch=<numb
 key says which run, delivery or micro-batch it is, so a retry can see that its work is done.
 Nothing is overwritten or deleted, and readers never see half a batch. As with Spark's default
 output committer, the file system must rename folders atomically. A table has one writer at a time.
+
+Each batch of a partitioned table carries an index of the folders that then make up every
+partition, so a reader opens the newest index and never walks the history. Rewritten partitions lie
+in the hidden folder `_versions`, where a plain Parquet reader cannot count them twice.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
-from urllib.parse import quote
+from functools import reduce
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costweave.sources.filesystem import child_names, make_folder, rename
+from costweave.sources.catalog import parquet_files, publish_view
+from costweave.sources.filesystem import (
+    absolute,
+    child_names,
+    glob_escaped,
+    make_folder,
+    read_file,
+    rename,
+    write_file,
+)
 from costweave.sources.workspace import cached
 
 Partition = date | None
+Index = dict[Partition, list[str]]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_INDEX_FILE = "_index.json"
+_VERSIONS = "_versions"
 
 
-def write_partitioned(rows: DataFrame, folder: str, column: str) -> None:
+def write_partitioned(rows: DataFrame, folder: str, column: str, rebalance: bool = True) -> None:
     """Append rows to a Parquet folder that is partitioned by one column.
 
     Rebalancing gives a small partition one file and splits a large one over as many tasks as it
     needs.
     """
-    rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(folder)
+    arranged = rows.hint("rebalance", column) if rebalance else rows
+    arranged.write.mode("append").partitionBy(column).parquet(folder)
+
+
+def _partition_name(day: Partition) -> str:
+    return _NULL_PARTITION if day is None else day.isoformat()
+
+
+def _partition(name: str) -> Partition:
+    return None if name == _NULL_PARTITION else date.fromisoformat(name)
 
 
 @dataclass(frozen=True)
@@ -44,106 +72,127 @@ class BatchFolder:
         """The folder names of the committed batches, oldest first."""
         return [name for name in child_names(self.spark, self.path) if name.startswith("batch=")]
 
-    def find(self, key: str) -> str | None:
-        """The folder name of the batch with that key, None if it is not committed."""
-        suffix = quote(key, safe="")
-        return next((name for name in self.batches() if name.partition("_")[2] == suffix), None)
+    def folders_by_key(self) -> dict[str, str]:
+        """The path of each committed batch by its key, oldest first."""
+        return {unquote(name.partition("_")[2]): f"{self.path}/{name}" for name in self.batches()}
+
+    def latest(self) -> str | None:
+        """The path of the newest batch, None if there is none."""
+        return next(reversed(self.folders_by_key().values()), None)
 
     def has(self, key: str) -> bool:
         """Whether the batch is committed."""
-        return self.find(key) is not None
+        return key in self.folders_by_key()
 
     @contextmanager
     def new_batch(self, key: str) -> Iterator[str]:
         """Yield a hidden folder to write to, and commit it if the block ends without an error."""
-        earlier = self.batches()
+        name = self._next_name(key)
         folder = f"{self.path}/_pending-{uuid4().hex}"
         yield folder
-        if self.batches() != earlier:
+        if self._next_name(key) != name:
             raise RuntimeError(f"Another job wrote to {self.path} during batch {key!r}")
-        rename(self.spark, folder, f"{self.path}/batch={len(earlier):09d}_{quote(key, safe='')}")
+        rename(self.spark, folder, f"{self.path}/{name}")
+
+    def _next_name(self, key: str) -> str:
+        return f"batch={len(self.batches()):09d}_{quote(key, safe='')}"
 
 
 @dataclass(frozen=True)
 class BatchTable(BatchFolder):
-    """A table that grows by whole batches. Spark's Parquet reader can read its folder as it is."""
+    """A table whose batches append rows or replace partitions.
+
+    Spark's Parquet reader sees the appended rows only. `read` and a published view see the table
+    as it stands.
+    """
 
     schema: StructType
     date_partition: str | None = None
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write rows, in the table's types and layout, to the folder of a new batch."""
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.date_partition:
-            write_partitioned(typed, folder, self.date_partition)
-        else:
-            typed.write.mode("append").parquet(folder)
-
-    def append(self, key: str, rows: DataFrame) -> None:
-        """Add the rows as one batch, unless a batch with that key is there already."""
-        if not self.has(key):
-            with self.new_batch(key) as folder:
-                self.write(rows, folder)
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. A table without batches is empty."""
-        if partitions is None:
-            return self._read_folders(self.batches())
-        return self._read_folders([path for day, path in self._folders() if day in partitions])
+        if self.date_partition is None:
+            return self._read({self.path: ["batch=*"]} if self.batches() else {})
+        index = self._index()
+        wanted = index if partitions is None else index.keys() & partitions
+        return self._read(self._patterns({day: index[day] for day in wanted}))
 
     def read_batch(self, key: str) -> DataFrame:
-        """The rows of one batch, or none if it is not committed."""
-        batch = self.find(key)
-        return self._read_folders([batch] if batch else [])
+        """The rows that one batch wrote, or none if it is not committed."""
+        if (folder := self.folders_by_key().get(key)) is None:
+            return self._read({})
+        name = folder.rpartition("/")[2]
+        if self.date_partition is None:
+            return self._read({self.path: [name]})
+        own = (name, f"{_VERSIONS}/{name.partition('_')[0]}_")
+        newest = {day: folders[-1] for day, folders in self._index(folder).items()}
+        return self._read(self._patterns({d: [f] for d, f in newest.items() if f.startswith(own)}))
+
+    def files(self) -> DataFrame:
+        """The partition and `length` of each data file in use. No file is opened."""
+        schema = StructType.fromDDL(f"{self.date_partition} date, length bigint")
+        listing = self.spark.read.format("binaryFile")
+        return self._scan(listing, self._patterns(self._index()), schema)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(self._index())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that some rows belong to. There are no more of them than calendar days."""
         return {row[0] for row in rows.select(self.date_partition).distinct().collect()}
 
-    def _folders(self) -> Iterator[tuple[Partition, str]]:
-        """Every partition folder of every batch, newest first."""
-        for batch in reversed(self.batches()):
-            for name in child_names(self.spark, f"{self.path}/{batch}"):
-                column, _, value = name.partition("=")
-                if column == self.date_partition:
-                    day = None if value == _NULL_PARTITION else date.fromisoformat(value)
-                    yield day, f"{batch}/{name}"
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        return rows.select(*self.schema.fieldNames())
-
-
-class UpsertTable(BatchTable):
-    """A partitioned table in which a batch replaces the partitions that it holds.
+    def is_done(self, key: str) -> bool:
+        """Whether a batch is committed. If so, this completes a run that stopped right after."""
+        if done := self.has(key):
+            self._refresh_views()
+        return done
 
-    Earlier versions of a partition stay in the folder, so read the table through `read`.
-    """
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that have been written."""
-        return {day for day, _ in self._folders()}
+    def write(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
+        """Write rows, in the table's types and layout, to the folder of a new batch."""
+        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        if self.date_partition:
+            write_partitioned(typed, folder, self.date_partition, rebalance)
+        else:
+            typed.write.mode("append").parquet(folder)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions."""
-        return self._read_folders(self._current(partitions))
+    @contextmanager
+    def new_batch(self, key: str, replaced: Index | None = None) -> Iterator[str]:
+        """Yield a hidden folder for rows to append, and commit it together with the new index."""
+        with super().new_batch(key) as folder:
+            yield folder
+            if self.date_partition:
+                index, name = self._index() | (replaced or {}), self._next_name(key)
+                for day in self._partitions_in(folder):
+                    index[day] = [*index.get(day, []), name]
+                self._write_index(index, folder)
+        self._refresh_views()
 
-    def superseded_folders(self) -> list[str]:
-        """The partition folders that are no longer read, which a retention job may remove."""
-        replaced = {path for _, path in self._folders()}.difference(self._current())
-        return [f"{self.path}/{path}" for path in sorted(replaced)]
+    def append(self, key: str, rows: DataFrame) -> None:
+        """Add the rows as one batch, unless a batch with that key is there already."""
+        if not self.is_done(key):
+            with self.new_batch(key) as folder:
+                self.write(rows, folder)
 
-    def replace(self, key: str, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
+    def replacing(
+        self, key: str, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True
+    ) -> AbstractContextManager[str]:
+        """Like `replace`, but yields the batch's folder for hidden files that commit with it."""
+        version = f"{_VERSIONS}/{self._next_name(uuid4().hex)}"
+        self.write(rows, f"{self.path}/{version}", rebalance)
+        written = dict.fromkeys(self._partitions_in(f"{self.path}/{version}"), [version])
+        return self.new_batch(key, dict.fromkeys(partitions, []) | written)
+
+    def replace(
+        self,
+        key: str,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
+        rebalance: bool = True,
+    ) -> None:
         """Make the rows the content of their partitions, and empty the other partitions named."""
-        with self.new_batch(key) as folder:
-            self.write(rows, folder)
-            named = {f"{self.date_partition}={day or _NULL_PARTITION}" for day in partitions}
-            for name in named.difference(child_names(self.spark, folder)):
-                make_folder(self.spark, f"{folder}/{name}")
+        with self.replacing(key, rows, partitions, rebalance):
+            pass
 
     def upsert(
         self, key: str, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
@@ -154,17 +203,94 @@ class UpsertTable(BatchTable):
         """
         if not self.batches():
             self.replace(key, merge(self.read(), changes))
-        elif not self.has(key):
+        elif not self.is_done(key):
             with cached(changes):
                 touched = self.partitions_of(changes)
                 self.replace(key, merge(self.read(touched), changes), touched)
 
-    def _current(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        """The newest folder of each partition. Older batches are listed only as far as needed."""
-        newest = {}
-        for day, path in self._folders():
-            if partitions is None or day in partitions:
-                newest.setdefault(day, path)
-            if partitions is not None and len(newest) == len(partitions):
-                break
-        return list(newest.values())
+    def superseded_folders(self) -> list[str]:
+        """The rewritten partition folders that are no longer read, for a retention job."""
+        index, unused = self._index(), []
+        for name in child_names(self.spark, f"{self.path}/{_VERSIONS}"):
+            version = f"{_VERSIONS}/{name}"
+            unused += [
+                f"{self.path}/{version}/{self.date_partition}={_partition_name(day)}"
+                for day in self._partitions_in(f"{self.path}/{version}")
+                if version not in index.get(day, [])
+            ]
+        return unused
+
+    def publish(self, namespace: str, view: str) -> str:
+        """Give the current rows a catalog name, which every later batch keeps up to date."""
+        make_folder(self.spark, f"{self.path}/_views/{quote(json.dumps([namespace, view]), '')}")
+        return publish_view(self.spark, namespace, view, self._as_sql())
+
+    def _refresh_views(self) -> None:
+        for name in child_names(self.spark, f"{self.path}/_views"):
+            publish_view(self.spark, *json.loads(unquote(name)), self._as_sql())
+
+    def _as_sql(self) -> str:
+        sources = []
+        for root, patterns in self._patterns(self._index()).items():
+            root = absolute(self.spark, root)
+            pattern = f"{glob_escaped(root)}/{{{','.join(patterns)}}}"
+            sources.append(parquet_files(pattern, basePath=root))
+        nothing = f"inline(cast(NULL AS array<{self.schema.simpleString()}>))"
+        day = self.date_partition
+        columns = ", ".join(f"date({n}) AS {n}" if n == day else n for n in self.schema.names)
+        return " UNION ALL ".join(f"SELECT {columns} FROM {part}" for part in sources or [nothing])
+
+    def _index(self, folder: str | None = None) -> Index:
+        if (folder := folder or self.latest()) is None:
+            return {}
+        stored = json.loads(read_file(self.spark, f"{folder}/{_INDEX_FILE}"))
+        return {_partition(name): folders for name, folders in stored["partitions"].items()}
+
+    def _write_index(self, index: Index, folder: str) -> None:
+        content = {
+            "schema": self.schema.jsonValue(),
+            "date_partition": self.date_partition,
+            "partitions": {_partition_name(day): held for day, held in index.items() if held},
+        }
+        write_file(self.spark, f"{folder}/{_INDEX_FILE}", json.dumps(content).encode())
+
+    def _partitions_in(self, folder: str) -> list[Partition]:
+        named = (name.partition("=") for name in child_names(self.spark, folder))
+        return [_partition(value) for column, _, value in named if column == self.date_partition]
+
+    def _patterns(self, index: Index) -> dict[str, list[str]]:
+        """For each root, one glob pattern per batch that matches its partitions in the index."""
+        days, patterns = defaultdict(list), defaultdict(list)
+        for day, folders in index.items():
+            for folder in folders:
+                days[folder].append(_partition_name(day))
+        for folder, names in days.items():
+            root, _, batch = f"{self.path}/{folder}".rpartition("/")
+            patterns[root].append(f"{batch}/{self.date_partition}={{{','.join(names)}}}")
+        return patterns
+
+    def _read(self, patterns: dict[str, list[str]]) -> DataFrame:
+        reader = self.spark.read.format("parquet").schema(self.schema)
+        return self._scan(reader, patterns, self.schema)
+
+    def _scan(
+        self, reader: DataFrameReader, patterns: dict[str, list[str]], schema: StructType
+    ) -> DataFrame:
+        if not patterns:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        columns = [F.col(n).cast("date") if n == self.date_partition else n for n in schema.names]
+        parts = [
+            reader.option("basePath", root).load([f"{glob_escaped(root)}/{one}" for one in below])
+            for root, below in patterns.items()
+        ]
+        return reduce(DataFrame.union, [part.select(*columns) for part in parts])
+
+
+def open_table(spark: SparkSession, path: str) -> BatchTable | None:
+    """The partitioned table that a job has committed to a path, None if there is none."""
+    latest = BatchFolder(spark, path).latest()
+    if latest is None or _INDEX_FILE not in child_names(spark, latest):
+        return None
+    stored = json.loads(read_file(spark, f"{latest}/{_INDEX_FILE}"))
+    return BatchTable(spark, path, StructType.fromJson(stored["schema"]), stored["date_partition"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from costweave.sources.filesystem import absolute
+from costweave.sources.filesystem import absolute, glob_escaped
 
 DEFAULT_NAMESPACE = "costweave"
 
@@ -11,14 +11,32 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parquet_files(pattern: str, **options: str) -> str:
+    """How SQL refers to the Parquet files that match a glob pattern.
+
+    Unlike those of a catalog table, they are listed anew for every query.
+    """
+    settings = ", ".join(f"{name} = {sql_text(value)}" for name, value in options.items())
+    return f"parquet.{_quoted(pattern)}" + (f" WITH ({settings})" if settings else "")
+
+
 def parquet_table(spark: SparkSession, path: str) -> str:
-    """How SQL refers to the Parquet table at a path. It is listed anew for every query."""
-    return f"parquet.{_quoted(absolute(spark, path))}"
+    """How SQL refers to the Parquet table at a path."""
+    return parquet_files(glob_escaped(absolute(spark, path)))
+
+
+def full_name(namespace: str, *names: str) -> str:
+    """How SQL refers to a namespace, or to something in it."""
+    return ".".join(map(_quoted, [*namespace.split("."), *names]))
 
 
 def publish_view(spark: SparkSession, namespace: str, view: str, query: str) -> str:
     """Create or replace a view, and its namespace if that is new. Returns the view's full name."""
-    schema = ".".join(map(_quoted, namespace.split(".")))
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {schema}")
-    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{_quoted(view)} AS {query}")
-    return f"{schema}.{_quoted(view)}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {full_name(namespace)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {full_name(namespace, view)} AS {query}")
+    return full_name(namespace, view)

@@ -3,12 +3,19 @@
 There is no delete here: the library only ever adds to the folders it is given.
 """
 
+import re
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, *paths: str) -> tuple:
     """The file system that the paths are on, followed by the paths as Hadoop knows them."""
-    located = list(map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), paths))
+    located = list(map(_java(spark, "org.apache.hadoop.fs.Path"), paths))
     return located[0].getFileSystem(spark._jsc.hadoopConfiguration()), *located
 
 
@@ -17,7 +24,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     files, path = _locate(spark, folder)
     if not files.exists(path):
         return []
-    return sorted(child.getPath().getName() for child in files.listStatus(path))
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(path))
+    if not len(children):
+        return []
+    # Joined in the JVM, as "{folder/one,folder/two}", all names cross over in one call.
+    joined = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    parent = children[0].toString().rpartition("/")[0]
+    return sorted(f",{joined[1:-1]}".split(f",{parent}/")[1:])
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -26,6 +39,37 @@ def absolute(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as it stands within a URI, such as those of Spark's file metadata."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toUri().getRawPath()
+
+
+def glob_escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    files, located = _locate(spark, pattern)
+    return bool(files.globStatus(located))
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    files, located = _locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet, and its folder."""
+    files, located = _locate(spark, path)
+    with closing(files.create(located, False)) as stream:
+        stream.write(content)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     files, path = _locate(spark, folder)

@@ -25,10 +25,19 @@ def named_lines(text: DataFrame, *extra: Column) -> DataFrame:
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"), *extra)
 
 
-def read_export_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The unparsed lines of a folder of export files, with the time each file `arrived_at`."""
-    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
-    return named_lines(spark.read.text(folder), arrived_at)
+def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `file_name` of each export file in a folder. No file is opened."""
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.select("path", F.substring_index("path", "/", -1).alias("file_name"))
+
+
+def _arrived_at() -> Column:
+    return F.col("_metadata.file_modification_time").alias("arrived_at")
+
+
+def read_export_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The unparsed lines of a folder or list of export files, with the time each `arrived_at`."""
+    return named_lines(spark.read.text(paths), _arrived_at())
 
 
 def read_numbered_export_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +49,7 @@ def read_numbered_export_text(spark: SparkSession, folder: str) -> DataFrame:
     split = ["file_name", "split_start"]
     lines = named_lines(
         spark.read.text(folder),
+        _arrived_at(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
@@ -50,4 +60,4 @@ def read_numbered_export_text(spark: SparkSession, folder: str) -> DataFrame:
         .select(*split, (up_to_here - F.col("last_id")).alias("shift"))
     )
     line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select("file_name", line_no, "raw_line")
+    return lines.join(shifts, split).select("file_name", line_no, "arrived_at", "raw_line")

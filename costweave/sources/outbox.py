@@ -10,16 +10,21 @@ from pyspark.sql.types import StructType
 from costweave.sources.batch_tables import BatchTable
 from costweave.sources.workspace import cached
 
-OUTBOX_SCHEMA = """
-    position int, usage_date date, project_id string, project_name string,
-    service_description string, net_cost decimal(18,4), avg_cost_past_7_days decimal(18,4),
-    percentage_increase decimal(24,2), severity string, color bigint, run_ts timestamp,
-    payload string"""
+MESSAGE_SCHEMA = """
+    usage_date date, project_id string, project_name string, service_description string,
+    net_cost decimal(27,4), avg_cost_past_7_days decimal(27,4), percentage_increase decimal(30,2),
+    severity string, color bigint, run_ts timestamp, payload string"""
 
 
-def outbox_table(spark: SparkSession, path: str) -> BatchTable:
-    """The outbox at a path. Each run that has something to say adds one batch."""
-    return BatchTable(spark, path, StructType.fromDDL(OUTBOX_SCHEMA))
+def outbox_table(spark: SparkSession, path: str, by_day: bool = False) -> BatchTable:
+    """The outbox at a path. Each run that has something to say adds one batch.
+
+    A run's messages have a `position`. A stream's have none, and are kept `by_day`, so that it can
+    look up what it has sent about a few days.
+    """
+    if by_day:
+        return BatchTable(spark, path, StructType.fromDDL(MESSAGE_SCHEMA), "usage_date")
+    return BatchTable(spark, path, StructType.fromDDL(f"position int, {MESSAGE_SCHEMA}"))
 
 
 def write_alert_outbox(messages: DataFrame, path: str, run_key: str) -> None:

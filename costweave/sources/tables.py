@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from costweave.functions.dates import usage_date
 from costweave.schema import BILLING_COLUMNS, BILLING_SCHEMA, TABLE_SCHEMAS
+from costweave.sources.batch_tables import open_table
 from costweave.sources.filesystem import child_names
 
 
@@ -20,23 +21,21 @@ def read_billing(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are matched by name. Those that the table lacks are null, and others are ignored.
     """
-    lines = spark.read.schema(BILLING_SCHEMA).parquet(path)
+    table = open_table(spark, path)
+    lines = table.read() if table else spark.read.schema(BILLING_SCHEMA).parquet(path)
     if "usage_date" in lines.columns:
         return lines.select(*BILLING_COLUMNS, F.col("usage_date").cast("date"))
     return lines.select(*BILLING_COLUMNS, usage_date("usage_start_time").alias("usage_date"))
 
 
-def find_billing_exports(spark: SparkSession, prefix: str) -> list[str]:
+def matching_tables(spark: SparkSession, prefix: str) -> list[str]:
     """The paths of all tables whose path starts with the prefix, in name order."""
     folder, slash, stem = prefix.rpartition("/")
-    paths = [
+    return [
         folder + slash + name
         for name in child_names(spark, folder + slash or ".")
         if name.startswith(stem) and not name.startswith(("_", "."))
     ]
-    if not paths:
-        raise FileNotFoundError(f"No billing export matches {prefix}*")
-    return paths
 
 
 def scan_billing_exports(spark: SparkSession, prefix: str) -> DataFrame:
@@ -46,6 +45,8 @@ def scan_billing_exports(spark: SparkSession, prefix: str) -> DataFrame:
     """
     tables = [
         read_billing(spark, path).withColumn("export_table", F.lit(path.rpartition("/")[2]))
-        for path in find_billing_exports(spark, prefix)
+        for path in matching_tables(spark, prefix)
     ]
+    if not tables:
+        raise FileNotFoundError(f"No billing export matches {prefix}*")
     return reduce(DataFrame.unionByName, tables)

@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.alerts import (
@@ -15,27 +14,18 @@ from costweave.operators.alerts import (
     new_alerts,
     one_per_alert_key,
 )
-from costweave.operators.anomalies import cost_anomalies, flagged_anomalies
-from costweave.operators.costs import daily_view
-from costweave.operators.joins import join_null_safe
-from costweave.operators.lines import line_totals, merge_totals, narrowed
-from costweave.plans.daily_costs import DAILY_TOTALS_SCHEMA
-from costweave.schema import DAILY_KEYS, SERIES_KEYS
-from costweave.sources.batch_tables import BatchTable
-from costweave.sources.outbox import outbox_table, write_alert_outbox
+from costweave.operators.anomalies import flagged_anomalies
+from costweave.operators.lines import narrowed
+from costweave.plans.anomaly_scores import (
+    latest_score_changes,
+    read_anomaly_scores,
+    upsert_anomaly_scores,
+)
+from costweave.schema import DAILY_KEYS
+from costweave.sources.outbox import outbox_table
 from costweave.streaming.runner import for_each_batch
 
 
-def _ledger(spark: SparkSession, path: str) -> BatchTable:
-    """Each batch's daily totals. Rescoring adds them up anyway, so none is ever rewritten."""
-    return BatchTable(spark, f"{path}/daily_totals", StructType.fromDDL(DAILY_TOTALS_SCHEMA))
-
-
-def _anomalies(totals: DataFrame, rule: SpikeRule) -> DataFrame:
-    daily = daily_view(merge_totals(totals.repartition(*SERIES_KEYS), *DAILY_KEYS))
-    return flagged_anomalies(cost_anomalies(daily, rule))
-
-
 def incremental_alerts(
     billing: DataFrame,
     path: str,
@@ -43,28 +33,29 @@ def incremental_alerts(
     template: MessageTemplate = DEFAULT_TEMPLATE,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
 ) -> DataStreamWriter:
-    """Rescore the series that each batch touches, and put new anomalies into `path/outbox`.
+    """Keep the scores in `path/scores` current, and put new anomalies into `path/outbox`.
 
+    A batch reads the stored days around its lines, and the messages of the days that it flags.
     The outbox is a log: a message stays even if late lines clear its anomaly.
     """
 
     def absorb(batch: DataFrame, key: str) -> None:
         spark = batch.sparkSession
-        ledger = _ledger(spark, path)
-        ledger.append(key, line_totals(batch, *DAILY_KEYS))
-        touched = ledger.read_batch(key).select(*SERIES_KEYS).distinct()
-        history = join_null_safe(ledger.read(), touched, SERIES_KEYS, "left_semi")
-        unsent = new_alerts(one_per_alert_key(_anomalies(history, rule)), sent_alerts(spark, path))
-        write_alert_outbox(alert_payloads(unsent, clock(), template), f"{path}/outbox", key)
+        upsert_anomaly_scores(batch, f"{path}/scores", key, rule)
+        flagged = flagged_anomalies(latest_score_changes(spark, f"{path}/scores"))
+        outbox = outbox_table(spark, f"{path}/outbox", by_day=True)
+        if days := outbox.partitions_of(flagged):
+            unsent = new_alerts(one_per_alert_key(flagged), outbox.read(days))
+            outbox.append(key, alert_payloads(unsent, clock(), template))
 
     return for_each_batch(narrowed(billing, *DAILY_KEYS), path, absorb)
 
 
 def sent_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Every message that the stream has put into its outbox."""
-    return outbox_table(spark, f"{path}/outbox").read()
+    return outbox_table(spark, f"{path}/outbox", by_day=True).read()
 
 
-def standing_anomalies(spark: SparkSession, path: str, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+def standing_anomalies(spark: SparkSession, path: str) -> DataFrame:
     """The rows that are flagged on all the lines that the stream has seen."""
-    return _anomalies(_ledger(spark, path).read(), rule)
+    return flagged_anomalies(read_anomaly_scores(spark, f"{path}/scores"))

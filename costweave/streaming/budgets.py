@@ -1,6 +1,8 @@
 """A stream that keeps the used share of each monthly budget current."""
 
+import json
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,24 +11,33 @@ from pyspark.sql.types import StructType
 
 from costweave.operators.budgets import BUDGET_KEYS, budget_status, budgets_in_force
 from costweave.operators.lines import dimension, narrowed, net_totals
-from costweave.sources.batch_tables import UpsertTable
+from costweave.sources.batch_tables import BatchTable
+from costweave.sources.filesystem import read_file, write_file
+from costweave.sources.workspace import cut_lineage
 from costweave.streaming.runner import for_each_batch
 
 # Spend without a budget is stored too, so that a budget set later starts from the right amount.
 _SCHEMA = """
     project_id string, budget_month date, currency string, budget decimal(28,6),
-    spent decimal(28,6), used_pct decimal(24,2), over_budget boolean"""
+    spent decimal(28,6), used_pct decimal(30,2), over_budget boolean"""
+_CHECKSUM_FILE = "_budgets.json"
 
 
-def _status_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), "budget_month")
+def _status_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, StructType.fromDDL(_SCHEMA), "budget_month")
 
 
-def _revised(stored: DataFrame, limits: DataFrame) -> DataFrame:
-    """The budgets that were set, changed or withdrawn since the table was last written."""
-    before = stored.select(*BUDGET_KEYS, F.col("budget").alias("before"))
-    both = limits.join(before, list(BUDGET_KEYS), "full")
-    return both.where(~F.col("budget").eqNullSafe(F.col("before"))).select(*BUDGET_KEYS)
+def _checksums(limits: DataFrame) -> dict[str, int]:
+    """One checksum for each month's budgets in force."""
+    monthly = limits.dropna().groupBy(F.col("budget_month").cast("string"))
+    return dict(monthly.agg(F.bit_xor(F.xxhash64(*limits.columns))).collect())
+
+
+def _revised_months(table: BatchTable, now: dict[str, int]) -> set[date]:
+    """The months in which a budget was set, changed or withdrawn since the last batch."""
+    latest = table.latest()
+    before = json.loads(read_file(table.spark, f"{latest}/{_CHECKSUM_FILE}")) if latest else {}
+    return {date.fromisoformat(month) for month, _ in before.items() ^ now.items()}
 
 
 def stream_budget_status(
@@ -34,19 +45,24 @@ def stream_budget_status(
 ) -> DataStreamWriter:
     """Keep each project's monthly spend and its standing against the budget current.
 
-    The budgets are read anew for every batch, so a revision takes effect with the next lines.
+    The budgets are read anew for every batch, so a revision takes effect with the next lines. Only
+    the months with new lines or revised budgets are read and rewritten.
     """
 
     def absorb(batch: DataFrame, key: str) -> None:
-        table = _status_table(batch.sparkSession, path)
-        limits = budgets_in_force(read_budgets(batch.sparkSession))
+        spark = batch.sparkSession
+        table = _status_table(spark, path)
+        if table.is_done(key):
+            return
+        limits = cut_lineage(budgets_in_force(read_budgets(spark)))
         spend = net_totals(batch, *BUDGET_KEYS).selectExpr(*BUDGET_KEYS, "net_cost AS spent")
-        revisions = _revised(table.read(), limits).withColumn("spent", F.lit(0))
-
-        def merge(stored: DataFrame, added: DataFrame) -> DataFrame:
-            return budget_status(stored.select(*added.columns).unionByName(added), limits)
-
-        table.upsert(key, spend.unionByName(revisions), merge)
+        spend, checksums = cut_lineage(spend), _checksums(limits)
+        months = table.partitions_of(spend) | _revised_months(table, checksums)
+        limits = limits.where(F.col("budget_month").isin(*months))
+        unspent = limits.select(*BUDGET_KEYS, F.lit(0).alias("spent"))
+        amounts = table.read(months).select(*spend.columns).union(spend).union(unspent)
+        with table.replacing(key, budget_status(amounts, limits), months) as folder:
+            write_file(spark, f"{folder}/{_CHECKSUM_FILE}", json.dumps(checksums).encode())
 
     monthly = billing.withColumn("budget_month", dimension(billing, "usage_month"))
     lines = narrowed(monthly, *BUDGET_KEYS).dropna(subset=list(BUDGET_KEYS))

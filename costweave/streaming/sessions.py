@@ -1,28 +1,47 @@
 """A stream that tracks how long each project's SKUs run without a break."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from costweave.functions.dates import month_start, shifted, usage_date
+from costweave.functions.dates import shifted, usage_date
+from costweave.operators.joins import join_null_safe
 from costweave.operators.waste import (
+    RESOURCE_KEYS,
     SESSION_GAP_SECONDS,
     merge_sessions,
     running_lines,
     session_pieces,
 )
-from costweave.sources.batch_tables import UpsertTable
-from costweave.sources.workspace import cached
+from costweave.sources.batch_tables import BatchTable
+from costweave.sources.workspace import cut_lineage
 from costweave.streaming.runner import for_each_batch
 
 _SCHEMA = """
     project_id string, sku_id string, currency string, session_start timestamp,
-    session_end timestamp, line_count bigint, net_cost decimal(28,6), end_month date"""
+    session_end timestamp, line_count bigint, net_cost decimal(28,6), end_day date"""
+
+
+def _session_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, StructType.fromDDL(_SCHEMA), "end_day")
 
 
-def _session_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, StructType.fromDDL(_SCHEMA), "end_month")
+def _sessions_near(table: BatchTable, pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions that lie within the span of their own resource's new pieces."""
+    spans = pieces.groupBy(*RESOURCE_KEYS).agg(
+        shifted(F.min("session_start"), -gap_seconds).alias("since"),
+        shifted(F.max("session_end"), gap_seconds).alias("until"),
+    )
+    first_day = spans.agg(usage_date(F.min("since"))).first()[0] or date.max
+    recent = table.read({day for day in table.partitions() if day >= first_day})
+    return (
+        join_null_safe(recent, spans, RESOURCE_KEYS)
+        .where("session_end >= since AND session_start <= until")
+        .drop("since", "until")
+    )
 
 
 def stream_usage_sessions(
@@ -30,28 +49,27 @@ def stream_usage_sessions(
 ) -> DataStreamWriter:
     """Keep a table of usage sessions current, as lines extend them and late lines join them.
 
-    Sessions are stored under the month in which they end. One that ended well before a batch's
-    earliest line cannot change, so those months are neither read nor written.
+    Sessions are stored under the day on which they end. A batch merges only the sessions near its
+    own resources' lines, and rewrites only the days on which those ended or end now. Days before
+    its earliest line are not even read.
     """
 
     def absorb(batch: DataFrame, key: str) -> None:
         table = _session_table(batch.sparkSession, path)
-        if table.has(key):
+        if table.is_done(key):
             return
-        with cached(session_pieces(batch, gap_seconds)) as pieces:
-            reach = month_start(usage_date(shifted(F.min("session_start"), -gap_seconds)))
-            (first_month,) = pieces.agg(reach).first()
-            if first_month is None:
-                return
-            months = {month for month in table.partitions() if month >= first_month}
-            both = table.read(months).drop("end_month").unionByName(pieces)
-            end_month = month_start(usage_date("session_end"))
-            sessions = merge_sessions(both, gap_seconds).withColumn("end_month", end_month)
-            table.replace(key, sessions, months)
+        pieces = cut_lineage(session_pieces(batch, gap_seconds))
+        near = cut_lineage(_sessions_near(table, pieces, gap_seconds))
+        merged = merge_sessions(near.drop("end_day").unionByName(pieces), gap_seconds)
+        merged = cut_lineage(merged.withColumn("end_day", usage_date("session_end")))
+        days = table.partitions_of(near.unionByName(merged))
+        identity = (*RESOURCE_KEYS, "session_start")
+        others = join_null_safe(table.read(days), near.select(*identity), identity, "left_anti")
+        table.replace(key, others.unionByName(merged), days)
 
     return for_each_batch(running_lines(billing), path, absorb)
 
 
 def read_usage_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The sessions so far, including those that may still grow."""
-    return _session_table(spark, path).read().drop("end_month")
+    return _session_table(spark, path).read().drop("end_day")

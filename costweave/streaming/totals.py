@@ -16,7 +16,7 @@ from costweave.operators.lines import (
 )
 from costweave.plans.daily_costs import add_to_daily_costs
 from costweave.schema import DAILY_KEYS
-from costweave.sources.batch_tables import UpsertTable
+from costweave.sources.batch_tables import BatchTable
 from costweave.streaming.runner import for_each_batch
 
 SHOWBACK_KEYS = ("usage_month", "currency", "cost_center", "environment")
@@ -36,8 +36,8 @@ def refresh_daily_costs(billing: DataFrame, path: str) -> DataStreamWriter:
     return for_each_batch(lines, path, lambda batch, key: add_to_daily_costs(batch, path, key))
 
 
-def _showback_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, StructType.fromDDL(_SHOWBACK_SCHEMA), "usage_month")
+def _showback_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, StructType.fromDDL(_SHOWBACK_SCHEMA), "usage_month")
 
 
 def stream_showback(billing: DataFrame, path: str) -> DataStreamWriter:
@@ -62,8 +62,8 @@ def read_showback(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _window_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, StructType.fromDDL(_WINDOW_SCHEMA), "window_month")
+def _window_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, StructType.fromDDL(_WINDOW_SCHEMA), "window_month")
 
 
 def _window_totals(parts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 from pathlib import Path
@@ -90,8 +91,9 @@ def write_jsonl(folder: Path, name: str, records: list[dict | str]) -> None:
     (folder / name).write_text("".join(f"{as_json(r)}\n" for r in records), encoding="utf-8")
 
 
-def _nulls_first(row: tuple) -> tuple:
-    return tuple((value is not None, value) for value in row)
+def in_order(values: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted with nulls first."""
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -101,7 +103,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     for column in arrow.select(columns or arrow.column_names).columns:
         convert = float if pa.types.is_decimal(column.type) else lambda value: value
         values.append([None if value is None else convert(value) for value in column.to_pylist()])
-    return sorted(zip(*values, strict=True), key=_nulls_first)
+    return in_order(zip(*values, strict=True))
 
 
 def records(result: DataFrame) -> list[dict]:

@@ -1,5 +1,6 @@
 """Parsing, loading and writing JSON Lines. All damaged text here is made up for the tests."""
 
+import gzip
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -41,12 +42,18 @@ NOT_OBJECTS = [
     "{'cost': 1}",
     '{"cost": NaN}',
     '{"cost": 01}',
+    '{"cost":1}],"values":[{"cost":2}',
+    '{"cost":1},{"cost_type":"end of line"}]} junk',
+    '{"cost":1},"end of line"] junk',
 ]
 WRONG_VALUES = [
     '{"cost": "12.5"}',
     '{"cost": ""}',
     '{"cost": "NaN"}',
     '{"cost": true}',
+    '{"cost": 1e999}',
+    '{"credits": [{"amount": 1}, {"amount": -1e18}]}',
+    '{"usage": {"amount": -1e999}}',
     '{"cost": [1]}',
     '{"usage": {"amount": "many"}}',
     '{"credits": [{"amount": 1}, {"amount": "pending"}]}',
@@ -58,6 +65,11 @@ WRONG_VALUES = [
     '{"project": {"labels": {}}}',
     '{"export_time": 1704067200}',
     '{"export_time": 20240101}',
+    '{"export_time": 2024001}',
+    '{"export_time": "2024-0101T10:0000"}',
+    '{"export_time": "20240101T10:00"}',
+    '{"export_time": "2023-366"}',
+    '{"export_time": "2024-W53-1"}',
     '{"export_time": ""}',
     '{"export_time": "now"}',
     '{"export_time": "2024"}',
@@ -95,12 +107,26 @@ def test_times_are_read_in_any_iso_form(spark):
         "2024-03-10T02+01",
         "20240310T023000Z",
         "2024-03-10",
+        "20240101",
+        "2024-W01-1T00:00:00Z",
+        "2020W537T23",
     ]
     parsed = parse_export_lines(text_lines(spark, [f'{{"export_time": "{t}"}}' for t in texts]))
     expected = [t.replace(tzinfo=t.tzinfo or UTC) for t in map(datetime.fromisoformat, texts)]
     assert [time for _, time in rows(parsed, "line_no", "export_time")] == expected
 
 
+def test_ordinal_dates_and_fractions_of_any_unit(spark):
+    texts = ["2024-001T00:00:00Z", "2024366", "2024-01-01T10:30.5Z", "2024-01-01T10,25+01"]
+    parsed = parse_export_lines(text_lines(spark, [f'{{"export_time": "{t}"}}' for t in texts]))
+    assert rows(parsed, "line_no", "export_time", "reason") == [
+        (0, at(0), None),
+        (1, at(365), None),
+        (2, at(0, hours=10, minutes=30.5), None),
+        (3, at(0, hours=9.25), None),
+    ]
+
+
 def test_drift_is_found_in_objects_only(spark):
     texts = [
         '{"new": null, "Cost": 1, "usage": {"x": {"deep": 1}}, "labels": [{"extra": 1}]}',
@@ -146,6 +172,18 @@ def test_a_file_loads_wholly_once_or_not_at_all(spark, tmp_path):
     assert rows(loading.load_history(spark, path), "loaded") == [(False,), (True,), (True,)]
 
 
+def test_a_second_load_opens_no_loaded_file(spark, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    write_jsonl(inbox, "[odd] {name}.jsonl", [line(0)])
+    (inbox / "packed.jsonl.gz").write_bytes(gzip.compress(b'{"cost": 1}'))
+    loading.load_billing_jsonl(spark, str(inbox), path)
+
+    (inbox / "packed.jsonl.gz").write_bytes(b"opening this would fail")
+    write_jsonl(inbox, "new.jsonl", [line(1, 2)])
+    loading.load_billing_jsonl(spark, str(inbox), path)
+    assert rows(loading.billing_table(spark, path).read(), "cost") == [(1,), (2,), (10,)]
+
+
 @pytest.fixture
 def small_splits(spark):
     session = spark.newSession()

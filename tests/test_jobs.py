@@ -1,5 +1,8 @@
 """The batch jobs: what they store, and what a second or stopped run does."""
 
+import re
+from decimal import Decimal
+
 import pytest
 from pyspark import TaskContext
 
@@ -11,11 +14,22 @@ from costweave.plans.consolidation import consolidate_exports
 from costweave.plans.dashboard_refresh import PANELS, dashboard_refresh, read_panel
 from costweave.plans.files_to_alerts import files_to_alerts
 from costweave.queries.specification import specification_sql
-from costweave.schema import DAILY_KEYS
+from costweave.schema import BILLING_COLUMNS, DAILY_KEYS
 from costweave.sources.billing_table import write_billing_partitioned
 from costweave.sources.jsonl import read_export_text
 from costweave.sources.tables import read_billing, scan_billing_exports
-from tests.support import at, billing, line, on, rows, run_sql, series, write_jsonl, write_table
+from tests.support import (
+    at,
+    billing,
+    line,
+    on,
+    physical_plan,
+    rows,
+    run_sql,
+    series,
+    write_jsonl,
+    write_table,
+)
 
 
 def stop(*_):
@@ -33,17 +47,41 @@ def test_catalog_views_equal_the_operators(spark, awkward_folder, rule):
         assert rows(in_catalog) == rows(in_session)
 
 
-def test_views_hold_no_data_and_publishing_again_adds_new_tables(spark, tmp_path):
+def test_views_follow_empty_narrow_and_new_tables_by_themselves(spark, tmp_path):
     def costs():
-        return rows(spark.sql(f"SELECT net_cost FROM live.{views.DAILY_VIEW}"))
-
-    write_billing_partitioned(billing(spark, [line(0, 1)]), str(tmp_path / "export a"))
-    views.register_cost_views(spark, str(tmp_path / "export"), "live")
-    write_billing_partitioned(billing(spark, [line(1, 2)]), str(tmp_path / "export a"))
-    write_table(tmp_path, "export b", [line(2, 3)])
-    assert costs() == [(1,), (2,)]
-    views.register_cost_views(spark, str(tmp_path / "export"), "live")
-    assert costs() == [(1,), (2,), (3,)]
+        return [cost for (cost,) in rows(spark.table(f"live.{views.DAILY_VIEW}"), "net_cost")]
+
+    write_billing_partitioned(billing(spark, [line(0, 1)]), str(tmp_path / "export, ä"))
+    (tmp_path / "export, empty").mkdir()
+    views.register_cost_views(spark, str(tmp_path / "export,"), "live")
+    assert costs() == [1]
+
+    write_billing_partitioned(billing(spark, [line(1, 2)]), str(tmp_path / "export, ä"))
+    write_billing_partitioned(billing(spark, [line(2, 3)]), str(tmp_path / "export, empty"))
+    write_table(tmp_path, "export, new", [line(3, 4)])
+    spark.sql("SELECT double(5) AS cost").write.parquet(str(tmp_path / "export, a narrow one"))
+    write_table(tmp_path, "export", [line(4, 99)])
+    assert costs() == [1, 2, 3, 4, 5]
+
+    lines = spark.table(f"live.{views.LINES_VIEW}")
+    assert lines.columns == [*BILLING_COLUMNS, "usage_date"]
+    assert rows(lines.where("credits IS NULL"), "cost") == [(5,)]
+    one_day = spark.table(f"live.{views.DAILY_VIEW}").where("usage_date = '2024-01-02'")
+    assert re.search(r"PartitionFilters: .*usage_date#\d+ = 2024-01-02", physical_plan(one_day))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_large_amounts_pass_exactly_from_file_to_message(spark, tmp_path, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    costs = [Decimal("987654321098.77"), Decimal("1e13"), Decimal("9e17")]
+    write_jsonl(tmp_path / "inbox", "large.jsonl", series(*map(float, costs)))
+    run = files_to_alerts(session, str(tmp_path / "inbox"), str(tmp_path / "to"), at(3), "large")
+    for view in views.VIEW_NAMES:
+        assert sorted(row.net_cost for row in session.table(f"large.{view}").collect()) == costs
+    latest, earlier = run.messages.orderBy("position").collect()
+    assert [earlier.avg_cost_past_7_days, earlier.net_cost, latest.net_cost] == costs
+    assert "$987654321098.77 USD" in earlier.payload
 
 
 def test_each_panel_holds_its_report(spark, awkward_folder, tmp_path):
@@ -61,8 +99,12 @@ def test_a_stopped_refresh_leaves_the_old_panels(spark, tmp_path, monkeypatch):
         patch.setattr("costweave.operators.dashboard.with_position", stop)
         dashboard_refresh(spark, new, target)
     assert rows(read_panel(spark, target, "cost_kpis"), "net_cost") == [(1,)]
-    dashboard_refresh(spark, new, target)
+    for _ in range(2):
+        dashboard_refresh(spark, new, target)
     assert rows(read_panel(spark, target, "cost_kpis"), "net_cost") == [(2,)]
+    for panel in PANELS:
+        assert rows(spark.table(f"costweave.{panel}")) == rows(read_panel(spark, target, panel))
+    assert len(list((tmp_path / "panels").glob("batch=*"))) == 2
 
 
 def test_the_whole_path_resumes_after_a_stop(spark, tmp_path, monkeypatch):
@@ -78,12 +120,16 @@ def test_the_whole_path_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     assert rows(spark.table(f"costweave.{views.DAILY_VIEW}"), "net_cost") == [(10,), (50,)]
 
 
-def test_the_whole_path_runs_before_any_file_has_loaded(spark, tmp_path):
+def test_the_whole_path_runs_without_lines_and_takes_a_repaired_file(spark, tmp_path):
     # A damaged file, made up for the test.
     write_jsonl(tmp_path / "inbox", "damaged.jsonl", ["{"])
     run = files_to_alerts(spark, str(tmp_path / "inbox"), str(tmp_path / "target"), at(2))
     assert rows(run.summary()) == [("ok", 0, "[]")]
 
+    write_jsonl(tmp_path / "inbox", "damaged.jsonl", series(10, 50))
+    run = files_to_alerts(spark, str(tmp_path / "inbox"), str(tmp_path / "target"), at(3))
+    assert rows(run.messages, "net_cost") == [(50,)]
+
 
 def test_a_delivery_is_merged_once_and_rounded_once(spark, tmp_path):
     path, inbox = str(tmp_path / "daily"), tmp_path / "inbox"

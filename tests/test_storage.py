@@ -5,10 +5,12 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from costweave.schema import BILLING_COLUMNS
-from costweave.sources.batch_tables import BatchTable, UpsertTable
+from costweave.sources import batch_tables
+from costweave.sources.batch_tables import BatchTable, open_table
 from costweave.sources.billing_table import read_billing_partitioned, write_billing_partitioned
 from costweave.sources.tables import read_table, scan_billing_exports
 from costweave.sources.workspace import shared_folder
@@ -68,7 +70,7 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_what_it_touches(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "day")
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "day")
     table.replace("start", values(spark, (1, 0), (2, 1), (3, None)))
     for _ in range(2):
         table.upsert("more", values(spark, (4, 1), (5, None)), lambda old, new: old.union(new))
@@ -82,9 +84,47 @@ def test_an_upsert_rewrites_only_what_it_touches(spark, tmp_path):
     assert rows(table.read(), "value") == [(1,), (3,), (5,), (6,)]
 
 
+def test_a_name_follows_upserts_and_a_plain_reader_gets_no_stale_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "it's {odd}"), StructType.fromDDL(SCHEMA), "day")
+    name = table.publish("stored", "current_values")
+    assert spark.table(name).count() == 0
+    for key, pairs in {"first": [(10, 0), (1, None)], "second": [(15, 0)]}.items():
+        table.upsert(key, values(spark, *pairs), lambda old, new: new)
+    assert rows(spark.table(name)) == [(1, None), (15, on(0))]
+    assert rows(open_table(spark, table.path).read([None])) == [(1, None)]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{tmp_path}/it*")
+
+
+def test_reading_lists_no_more_after_many_batches(spark, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), "day")
+    list_folder, listed = batch_tables.child_names, []
+
+    def counted(session, folder):
+        listed.append(folder)
+        return list_folder(session, folder)
+
+    def listings_after(batches: range) -> int:
+        for no in batches:
+            with table.new_batch(str(no)) as folder:
+                Path(f"{folder}/day={on(no)}").mkdir(parents=True)
+        listed.clear()
+        table.read([on(1)])
+        table.read()
+        return len(listed)
+
+    monkeypatch.setattr(batch_tables, "child_names", counted)
+    assert listings_after(range(3)) == listings_after(range(3, 300)) == 2
+
+
 def stand_in_session(master: str, configured: str | None) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
+    settings = {"spark.checkpoint.dir": configured, "spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_a_single_machine_falls_back_to_its_warehouse():
+    assert shared_folder(stand_in_session("local[2]", None)) == "file:/warehouse/checkpoints"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

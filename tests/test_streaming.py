@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from costweave.operators.anomalies import cost_anomalies
 from costweave.operators.costs import daily_cost_by_service
 from costweave.operators.waste import usage_sessions
+from costweave.plans.anomaly_scores import read_anomaly_scores
 from costweave.plans.daily_costs import daily_cost_table, read_daily_costs
 from costweave.plans.loading import billing_table, load_history
 from costweave.sources import batch_tables
@@ -114,6 +116,41 @@ def test_each_anomaly_is_reported_once_and_never_withdrawn(spark, feed):
     assert rows(standing, "project_id") == [(None,), (None,), ("late",)]
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The data files of every table read from here on."""
+    found, read = set(), batch_tables.BatchTable.read
+
+    def recorded(*arguments):
+        stored = read(*arguments)
+        found.update(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(batch_tables.BatchTable, "read", recorded)
+    return found
+
+
+@pytest.mark.parametrize("days", [40, 400])
+def test_a_batch_reads_the_days_around_it_however_long_the_history(spark, feed, files_read, days):
+    sparse = [line(day, 10, "sparse") for day in (1, days // 2)]
+    feed.deliver(alerts.incremental_alerts, [*series(*[10] * days), *sparse])
+    feed.deliver(alerts.incremental_alerts, [line(days, 50), line(None, -5, "sparse")])
+    assert len(files_read) == 7 + len(sparse)
+
+    in_one_go = cost_anomalies(daily_cost_by_service(billing(spark, feed.lines)))
+    stored = read_anomaly_scores(spark, f"{feed.target}/scores")
+    assert rows(stored, *in_one_go.columns) == rows(in_one_go)
+
+
+def test_a_late_line_rewrites_only_the_day_of_its_own_session(spark, feed, tmp_path):
+    feed.deliver(sessions.stream_usage_sessions, series(*[1] * 10))
+    feed.deliver(sessions.stream_usage_sessions, [line(2.05)])
+    (rewritten,) = tmp_path.glob("target/_versions/batch=000000001_*/end_day=*")
+    assert rewritten.name == f"end_day={on(2)}"
+    stored = sessions.read_usage_sessions(spark, feed.target)
+    assert rows(stored) == rows(usage_sessions(billing(spark, feed.lines)))
+
+
 def test_showback_counts_a_replayed_batch_once(spark, feed):
     team = tags(("cc", "blue"))
     feed.deliver(totals.stream_showback, [line(0, 1, labels=team), line(40, None)])
