@@ -4,8 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costweave.operators import dashboard
+from costweave.operators.anomalies import cost_anomalies
+from costweave.operators.requests import answer_requests, parse_requests
 from costweave.plans import dashboard_refresh as refresh
 from costweave.queries.common import (
     allocation_in,
@@ -17,6 +20,13 @@ from costweave.queries.common import (
 )
 from costweave.sources.workspace import new_workspace
 
+STANDING_REQUESTS = """{
+    "all": {},
+    "europe": {"currencies": ["EUR", "GBP"], "first_date": "2024-01-01"},
+    "network": {"services": ["Network Transit", "Edge Cache – Süd"],
+                "first_date": "2023-12-15", "last_date": "2024-02-15"}
+}"""
+
 
 @report
 def cost_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +61,9 @@ def filter_costs(
     services: Sequence[str] = ("Compute Pool", "Object Vault", "Query Lakehouse"),
 ) -> DataFrame:
     """The anomaly scores of some services within a date range."""
-    scored = scores_in(spark, folder)
+    # Later days are in no baseline. Rows without a date come first in a series, so they stay.
+    is_later = F.coalesce(F.col("usage_date") > end, F.lit(False))
+    scored = cost_anomalies(daily_in(spark, folder).where(~is_later))
     return dashboard.filter_costs(scored, start, end, service_description=services)
 
 
@@ -74,8 +86,16 @@ def cost_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @report
-def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, folder: str, namespace: str = "panels") -> DataFrame:
     """Write all panel tables to a new folder, and give a check total for each."""
     target = new_workspace(spark, "dashboard")
-    refresh.dashboard_refresh(spark, f"{export_prefix(folder)}.parquet", target)
+    refresh.dashboard_refresh(spark, f"{export_prefix(folder)}.parquet", target, namespace)
     return refresh.panel_check_totals(spark, target)
+
+
+@report
+def dashboard_requests(
+    spark: SparkSession, folder: str, requests: str = STANDING_REQUESTS
+) -> DataFrame:
+    """Scorecards, project shares, service trend and anomaly counts for requests given as JSON."""
+    return answer_requests(daily_in(spark, folder), parse_requests(requests))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costweave.operators import budgets, finance
+from costweave.operators import budgets, commitments, finance
 from costweave.queries.common import billing_in, daily_in, report, today_in
 from costweave.sources.tables import read_table
 
@@ -62,3 +62,10 @@ def month_end_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's expected bill for the latest month, and whether it overruns the budget."""
     settings, today = read_table(spark, folder, "budgets"), today_in(spark, folder)
     return budgets.month_end_projection(billing_in(spark, folder), settings, today)
+
+
+@report
+def commitment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much steady usage each account has pledged for, and what more would have saved."""
+    pledges = read_table(spark, folder, "commitments")
+    return commitments.commitment_coverage(billing_in(spark, folder), pledges)

@@ -59,6 +59,9 @@ TABLE_SCHEMAS: dict[str, StructType | str] = {
     "cost_centers": "cost_center string, parent_cost_center string",
     "exchange_rates": """
         currency string, rate_date date, usd_per_unit double, published_at timestamp""",
+    "commitments": """
+        commitment_id bigint, billing_account_id string, sku_id string, currency string,
+        start_date date, end_date date, daily_amount double, discount double""",
 }
 
 # One row of the daily cost view.

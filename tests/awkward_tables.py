@@ -152,6 +152,19 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             }
             for _ in range(50)
         ],
+        "commitments": [
+            {
+                "commitment_id": no,
+                "billing_account_id": rng.choice(main)["billing_account_id"],
+                "sku_id": rng.choice(["a", "b", None]),
+                "currency": rng.choice(["USD", "USD", "usd", None]),
+                "start_date": rng.choice([*map(on, DAYS), None]),
+                "end_date": rng.choice([*map(on, DAYS), None]),
+                "daily_amount": rng.choice([5.0, 20.000001, 0.0, -3.0, None]),
+                "discount": rng.choice([0.25, 0.5001, 0.9, 1.0, -0.1, None]),
+            }
+            for no in range(60)
+        ],
     }
     for name, table_records in tables.items():
         write_table(folder, name, table_records)

@@ -82,3 +82,35 @@ def test_streams_and_reports(spark, tmp_path, run):
     assert rows(spark.read.parquet(f"{tmp_path}/kpis")) == [("USD", 60, 0, 60)]
     with pytest.raises(SystemExit, match="cost_anomalies"):
         run("report no_such_report @data @nothing")
+
+
+def test_report_parameters_are_given_as_text(spark, tmp_path, run):
+    write_table(tmp_path, "billing_export", [*series(10, 50, 60), line(1, service_name="other")])
+    run('report filter_costs @ @slice start=2024-01-02 end=2024-01-02 services=["s"]')
+    assert rows(spark.read.parquet(f"{tmp_path}/slice"), "net_cost", "is_anomaly") == [(50, True)]
+    run('report dashboard_requests @ @answers requests={"mine":{"services":["other"]}}')
+    assert rows(spark.read.parquet(f"{tmp_path}/answers"), "net_cost") == [(10,)] * 3
+    with pytest.raises(SystemExit, match="services"):
+        run("report filter_costs @ @nothing service=s")
+
+
+def test_rejections_are_reported_and_tables_looked_after(spark, tmp_path, run):
+    # A damaged file, made up for the test.
+    write_jsonl(tmp_path / "inbox", "a.jsonl", ["{"])
+    write_jsonl(tmp_path / "inbox", "b.jsonl", series(10, 50))
+    assert run("ingest @inbox @lines")["rejected_files"] == 1
+    write_jsonl(tmp_path / "inbox", "a.jsonl", series(10, 50))
+    assert run("ingest @inbox @lines")["rejected_files"] == 0
+
+    assert run("compact @lines --size 1000000")["rewritten_days"] == 2
+    run("upsert-scores @lines @scores start")
+    view = run("publish-table @scores scores --namespace by_command")["view"]
+    assert run("retract @inbox @lines @scores")["retracted_files"] == 1
+    assert rows(spark.table(view), "net_cost") == [(10,), (50,)]
+    assert run("alert-from-scores @scores @outbox 2024-01-03")["anomalies_count"] == 1
+
+    about = {"usage_date": on(1), "project_id": "p", "service_description": "s"}
+    write_table(tmp_path, "alert_log", [about | {"run_ts": at(2), "http_status": 500}])
+    for _ in range(2):
+        assert run("retry-alerts @lines @alert_log.parquet @outbox 2024-01-04")["queued"] == 1
+    assert rows(spark.read.parquet(f"{tmp_path}/outbox"), "run_ts") == [(at(2),), (at(3),)]
