@@ -9,9 +9,12 @@ from costweave.schema import SERIES_KEYS
 
 
 @report
-def cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each project's daily cost per service against its trailing average, with spikes flagged."""
-    return scores_in(spark, folder)
+def cost_anomalies(spark: SparkSession, folder: str, split_days: bool = False) -> DataFrame:
+    """Each project's daily cost per service against its trailing average, with spikes flagged.
+
+    `split_days` spreads a series over tasks, for exports in which very many names share one id.
+    """
+    return anomalies.cost_anomalies(daily_in(spark, folder), split_days=split_days)
 
 
 @report
