@@ -101,8 +101,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_language_model(docs: DataFrame, docs_per_language: int = 10_000) -> LanguageModel:
     """Learn from `text` and `lang`, on a sample by hash of about `docs_per_language` of each.
 
-    Rows that lack either are ignored. With none left, every text is undetermined. More than
-    `MAX_LANGUAGES` labels are taken for a mistake and raise `ValueError`.
+    Copies count once, and rows that lack either are ignored. With none left, every text is
+    undetermined. More than `MAX_LANGUAGES` labels are taken for a mistake and raise `ValueError`.
     """
     labelled = docs.select("lang", "text").where(F.col("lang") != UNDETERMINED)
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
@@ -111,7 +111,7 @@ def fit_language_model(docs: DataFrame, docs_per_language: int = 10_000) -> Lang
     counts = {}
     if sizes:
         size = F.create_map(*map(F.lit, chain.from_iterable(sizes)))[F.col("lang")]
-        sample = labelled.where(F.pmod(F.xxhash64("text"), size) < docs_per_language)
+        sample = labelled.where(F.pmod(F.xxhash64("text"), size) < docs_per_language).distinct()
         table = sample.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
         table = table.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
         for language in sorted(table["lang"].unique().to_pylist()):
