@@ -14,7 +14,8 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner or left-sided join in which a null key matches a null key.
 
-    The cost views keep groups with null keys, and a plain join would lose them.
+    The cost views keep groups with null keys, and a plain join would lose them. Both sides are
+    shuffled afresh, which lets Spark split a key that holds most rows, such as the main currency.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

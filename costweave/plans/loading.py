@@ -94,7 +94,7 @@ def load_billing_jsonl(spark: SparkSession, source: str, table_path: str) -> Dat
     Files that are loaded already are not opened, and rejected ones are tried again.
     """
     waiting = _not_yet_loaded(list_export_files(spark, source), billing_table(spark, table_path))
-    # Spark lists a source on the driver in any case, and these paths are some of that list.
+    # To plan a scan Spark holds the list of its files in any case, so collecting these is no more.
     paths = sorted(glob_escaped(row.path) for row in waiting.collect())
     rejected = _read_reports(spark)
     for first in range(0, len(paths), FILES_PER_BATCH):

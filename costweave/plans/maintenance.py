@@ -11,8 +11,9 @@ from costweave.operators.lines import line_totals
 from costweave.operators.validation import resent_files
 from costweave.plans.anomaly_scores import add_daily_totals
 from costweave.plans.loading import billing_table, load_history
-from costweave.schema import DAILY_KEYS
-from costweave.sources.batch_tables import BatchTable
+from costweave.schema import BILLING_COLUMNS, DAILY_KEYS
+from costweave.sources.batch_tables import BatchTable, open_table
+from costweave.sources.filesystem import child_names
 from costweave.sources.workspace import cut_lineage
 
 TARGET_FILE_BYTES = 128 << 20
@@ -31,9 +32,15 @@ def compact_billing_table(
 ) -> int:
     """Rewrite the days whose files average under half the target size, and return their number.
 
-    The new files take the place of the old ones in one commit, so a stop changes nothing.
+    The new files take the place of the old ones in one commit, so a stop changes nothing. That
+    needs a table of billing lines that was filled by commits, as the loaders and the deduplicating
+    stream fill theirs.
     """
-    table, rewritten = billing_table(spark, path), set()
+    if not child_names(spark, path):
+        return 0
+    table, rewritten = open_table(spark, path), set()
+    if table is None or not set(BILLING_COLUMNS) <= set(table.schema.names):
+        raise ValueError(f"{path} is not a committed billing table; fill one with append_export")
     allowed = F.ceil(2 * F.col("bytes") / target_bytes)
     slots = F.greatest(F.round(F.col("bytes") / target_bytes).cast("long"), F.lit(1))
     # Merged files are smaller than the sum of their parts, which can call for another pass.

@@ -5,6 +5,7 @@ import pytest
 
 from costweave.plans import anomaly_scores, loading, maintenance, views
 from costweave.schema import BILLING_COLUMNS
+from costweave.sources.billing_table import write_billing_partitioned
 from costweave.sources.jsonl import read_numbered_export_text
 from costweave.sources.tables import read_billing
 from tests.support import billing, line, on, records, rows, same_records, series, write_jsonl
@@ -48,6 +49,12 @@ def test_a_large_day_is_compacted_into_several_files(spark, tmp_path):
     assert 1 < files <= -(-2 * size // 50_000) and table.read().count() == 12_000
 
 
+def test_a_table_without_commits_is_not_compacted_in_silence(spark, tmp_path):
+    write_billing_partitioned(billing(spark, series(1)), str(tmp_path))
+    with pytest.raises(ValueError, match="append_export"):
+        maintenance.compact_billing_table(spark, str(tmp_path))
+
+
 def test_retraction_repairs_lines_scores_and_views_even_after_a_stop(spark, tmp_path, monkeypatch):
     inbox, path, scores = tmp_path / "inbox", str(tmp_path / "export"), str(tmp_path / "scores")
     first, second = line(1, 15), line(9, 1)
