@@ -52,6 +52,8 @@ _MARKS = "¡¿«»‘’“”„…–— "
 _COUNT_BYTES = 4 << 20
 _EXPLAINING_STEPS = 3
 _PRIOR_SEGMENTS = 10
+# Lone hits of one word all score the same, which would pass for an infinitely steep tail.
+_MAX_DECAY = 2.0
 
 
 @dataclass(frozen=True)
@@ -268,7 +270,7 @@ def _fit_law(model: ToxicityModel, scores: np.ndarray, n_words: int) -> ExtremeV
     """
     floor = float(np.median(model.log_odds)) if len(model.log_odds) else 0.0
     excess = scores[scores >= floor] - floor
-    decay = (len(excess) + _PRIOR_SEGMENTS) / (excess.sum() + _PRIOR_SEGMENTS)
+    decay = min((len(excess) + _PRIOR_SEGMENTS) / (excess.sum() + _PRIOR_SEGMENTS), _MAX_DECAY)
     words_per_segment = math.exp(floor) / -model.other_log_odds
     frequency = (len(excess) + 1) / (n_words + words_per_segment)
     return ExtremeValueLaw(float(frequency * math.exp(decay * floor)), float(decay))

@@ -83,6 +83,19 @@ def test_an_unseen_ending_is_judged_by_its_stem(spark):
     assert score_toxicity(unseen, learnt).first().score > 0.7
 
 
+def test_a_word_that_clean_texts_use_too_counts_only_in_bursts(spark):
+    def using(seed, times):
+        return f"{prose(seed, 20)} {'blorf ' * times}{prose(-seed, 20)}"
+
+    rows = [(no, using(no, 8 if no % 5 == 0 else no % 2)) for no in range(20_000)]
+    labels = spark.createDataFrame([(no, int(no % 5 == 0)) for no, _ in rows], LABELS)
+    learnt = fit_toxicity(texts_frame(spark, rows), labels)
+    unseen = texts_frame(spark, [(1, using(50_001, 1)), (2, using(50_002, 8))])
+    once, burst = score_toxicity(unseen, learnt).orderBy("doc_id").collect()
+    assert once.score < 0.1 and not once.passages
+    assert burst.score > 0.9 and len(burst.passages) == 1
+
+
 def test_every_passage_of_a_long_text_is_located(spark, model):
     first, second = "Blorf, you snagwit", "grubnik ka blorf"
     text = f"{prose(1, 9000)} {first}. {prose(2, 9000)} {second}"
