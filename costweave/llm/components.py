@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costweave.llm.frames import join_totals
 from costweave.sources.workspace import cut_lineage
 
 
@@ -30,13 +31,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    handed = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    handed = join_totals(edges, _lowest_neighbours(edges, "root"), "root", "left")
     return handed.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to its smallest one."""
-    handed = edges.join(_lowest_neighbours(edges, "node"), "node")
+    handed = join_totals(edges, _lowest_neighbours(edges, "node"), "node")
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return handed.select(node.alias("node"), F.col("lowest").alias("root"))
 

@@ -8,16 +8,20 @@
    cut into tiles, and each pair of tiles is a task of its own.
 5. Pairs never become rows. A task reports each node's number of links and a spanning forest, and
    the forests are merged into classes.
+
+Counting the links of n near copies takes n² comparisons. Their class alone does not: tiles are
+first searched by themselves, and members that this has connected are not compared again.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costweave.llm.arrays import (
@@ -32,7 +36,7 @@ from costweave.llm.arrays import (
     scramble,
 )
 from costweave.llm.components import component_roots
-from costweave.llm.frames import LAST_ID, nulls_last, text_digest
+from costweave.llm.frames import LAST_ID, join_totals, nulls_last, text_digest
 from costweave.llm.text import (
     flat_bytes,
     hash_strings,
@@ -82,9 +86,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     other. A null id names a class only if no member has another. Texts of any length are compared
     whole, other columns are ignored, and no rows give no rows.
     """
-    rows = _classified_rows(docs, similarity)
-    ids = [F.nullif(name, F.lit(LAST_ID)).alias(name) for name in ("doc_id", "class_id")]
-    return rows.select(*ids, "class_size", "n_links")
+    rows, nodes = _sketches(docs, similarity)
+    linked = _linked_nodes(docs, nodes, similarity, count_links=True).drop("doc_id")
+    return rows.join(linked, "digest", "left").select(
+        F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"),
+        F.nullif(F.coalesce("first.doc_id", "doc_id"), F.lit(LAST_ID)).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,23 +101,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Ties go by the texts' digests, and one of several repeated rows stays. All columns are kept.
     """
-    stay = _classified_rows(docs, similarity).where("is_first")
-    stay = stay.groupBy("doc_id", "digest").agg(F.max("class_size").alias("class_size"))
+    rows, nodes = _sketches(docs, similarity)
+    linked = _linked_nodes(docs, nodes, similarity, count_links=False)
+    firsts = nodes.join(linked.where("digest <> first.digest"), "digest", "left_anti")
+    columns = ("doc_id", "digest", (F.size("bands") == 0).alias("is_wordless"))
+    stay = firsts.select(*columns).union(rows.select(*columns).where("is_wordless").distinct())
     keyed = docs.select(*_row_key(), F.struct("*").alias("row"))
     repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy(F.lit(0)))
     numbered = keyed.join(stay, ["doc_id", "digest"]).withColumn("repeat", repeat)
-    return numbered.where("repeat = 1 OR class_size = 1").select("row.*")
+    return numbered.where("repeat = 1 OR is_wordless").select("row.*")
 
 
-def _row_key() -> list:
+def _row_key() -> list[Column]:
     return [nulls_last("doc_id").alias("doc_id"), text_digest().alias("digest")]
 
 
-def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketches(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The rows with their band hashes, and one numbered node for each distinct text with words."""
     bands, rows_per_band = similarity.banding()
-    texts = docs.select(*_row_key(), "text")
     sketched = with_text_columns(
-        texts.withColumn("n_bytes", F.octet_length("text")),
+        docs.select(*_row_key(), "text", F.octet_length("text").alias("n_bytes")),
         "text",
         "bands array<long>",
         lambda chunk: [band_hashes(chunk, similarity.ngram, bands, rows_per_band)],
@@ -118,14 +130,20 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     # Sorted, so that a task that is run again hands out the same numbers.
     distinct = distinct.sortWithinPartitions("digest")
-    nodes = cut_lineage(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return rows, cut_lineage(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    tasks = _tile_pairs(nodes, bands, similarity).join(texts, ["doc_id", "digest"])
-    verified = cut_lineage(
-        tasks.select("node", "copies", "leaders", "text", F.inline("tasks"))
-        .groupBy("cell", "low_tile", "high_tile")
-        .applyInArrow(lambda task: _verify(task, similarity), "node long, root long, links long")
-    )
+
+def _linked_nodes(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    """The nodes that have copies or links, with their class's `first` member and size."""
+    candidates = _candidates(nodes, docs.select(*_row_key(), "text"), similarity.banding()[0])
+    seats = candidates.select("node", "n_bytes", F.explode("cells").alias("cell"))
+    if count_links:
+        duties = _tile_pairs(seats.withColumn("is_open", F.lit(True)), similarity)
+        verified = _verified(candidates, duties, similarity)
+    else:
+        verified = _spanning_links(candidates, seats, similarity)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     members = (
@@ -138,48 +156,89 @@ def _classified_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.struct("doc_id", "digest")).alias("first"), F.sum("copies").alias("class_size")
     )
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    linked = members.join(classes, "root")
-    linked = linked.select("digest", "first", "class_size", n_links.alias("n_links"))
-    first = F.coalesce("first", F.struct("doc_id", "digest"))
-    return rows.join(linked, "digest", "left").select(
-        "doc_id",
-        "digest",
-        first["doc_id"].alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (first == F.struct("doc_id", "digest")).alias("is_first"),
-    )
+    linked = join_totals(members, classes, "root")
+    return linked.select("doc_id", "digest", "first", "class_size", n_links.alias("n_links"))
 
 
-def _tile_pairs(nodes: DataFrame, bands: int, similarity: Similarity) -> DataFrame:
-    """The nodes that share a bucket, each with its `leaders` by band and the `tasks` it is in."""
+def _candidates(nodes: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
+    """The nodes that share a bucket, with their text, their `leaders` by band and their `cells`."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    shared = entries.join(buckets.where("n > 1"), "bucket").groupBy("node")
+    shared = join_totals(entries, buckets.where("n > 1"), "bucket").groupBy("node")
     shared = shared.agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led"))
-    candidates = cut_lineage(shared.join(nodes.drop("bands"), "node"))
-
-    cells = F.explode(F.array_distinct(F.map_values("led")))
-    seats = candidates.select("node", "n_bytes", cells.alias("cell"))
-    load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("n_bytes") / similarity.tile_bytes)
-    seats = seats.join(seats.groupBy("cell").agg(F.ceil(load).alias("tiles")), "cell")
-    tile = F.pmod(F.xxhash64("node"), "tiles")
-    tasks = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
-        lambda other: F.struct(
-            "cell",
-            F.least(tile, other).alias("low_tile"),
-            F.greatest(tile, other).alias("high_tile"),
-            tile.alias("tile"),
-        ),
-    )
-    duties = seats.groupBy("node").agg(F.flatten(F.collect_list(tasks)).alias("tasks"))
     # In a band where it is alone, a node is its own leader.
     leaders = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda band: F.coalesce(F.try_element_at("led", band), "node"),
     )
-    return candidates.withColumn("leaders", leaders).drop("led").join(duties, "node")
+    return cut_lineage(
+        shared.join(nodes.drop("bands"), "node")
+        .join(texts, ["doc_id", "digest"])
+        .dropDuplicates(["doc_id", "digest"])
+        .withColumns({"leaders": leaders, "cells": F.array_distinct(F.map_values("led"))})
+        .drop("doc_id", "digest", "led")
+    )
+
+
+def _tiles_for(members: Column, similarity: Similarity) -> Column:
+    """Aggregate: the number of tiles that these seats of a cell fill."""
+    by_bytes = F.sum(F.when(members, F.col("n_bytes"))) / similarity.tile_bytes
+    return F.ceil(F.greatest(F.count_if(members) / similarity.tile_texts, by_bytes))
+
+
+def _task(tile: Column, other: Column) -> Column:
+    ends = (F.least(tile, other).alias("low_tile"), F.greatest(tile, other).alias("high_tile"))
+    return F.struct("cell", *ends, tile.alias("tile"))
+
+
+def _tile_pairs(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each seat's `tasks`, in which all of a cell's members meet those that are still open."""
+    is_open, draw = F.col("is_open"), F.xxhash64("node")
+    sizes = seats.groupBy("cell").agg(
+        _tiles_for(is_open, similarity).alias("open"),
+        _tiles_for(~is_open, similarity).alias("rest"),
+    )
+    tile = F.when(is_open, F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "rest"))
+    last = F.col("open") + F.when(is_open, F.col("rest")).otherwise(0) - 1
+    tasks = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda other: _task(tile, other))
+    return join_totals(seats, sizes.where("open > 0"), "cell").withColumn("tasks", tasks)
+
+
+def _verified(candidates: DataFrame, duties: DataFrame, similarity: Similarity) -> DataFrame:
+    return cut_lineage(
+        candidates.join(duties.select("node", "tasks"), "node")
+        .select("node", "copies", "leaders", "text", F.inline("tasks"))
+        .groupBy("cell", "low_tile", "high_tile")
+        .applyInArrow(lambda task: _verify(task, similarity), "node long, root long, links long")
+    )
+
+
+def _spanning_links(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough verified links to give the same classes as all of them.
+
+    A large cell is tiled in two unrelated ways, which chains its near copies together at linear
+    cost. Only members outside its largest class so far are then compared with all the others.
+    """
+    sizes = seats.groupBy("cell").agg(_tiles_for(F.lit(True), similarity).alias("tiles"))
+    seats = cut_lineage(join_totals(seats, sizes, "cell"))
+    tiles = [F.pmod(F.xxhash64("node", F.lit(way)), "tiles") * 2 + way for way in (0, 1)]
+    tasks = F.slice(F.array(*map(_task, tiles, tiles)), 1, F.least("tiles", F.lit(2)).cast("int"))
+    scouted = _verified(candidates, seats.withColumn("tasks", tasks), similarity)
+    crowded = seats.where("tiles > 1")
+    if crowded.count() == 0:
+        return scouted
+
+    roots = component_roots(scouted.select("node", "root"))
+
+    def rooted(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    crowded = rooted(crowded)
+    largest = crowded.groupBy("cell", "root").count().groupBy("cell")
+    largest = largest.agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    marked = join_totals(crowded, largest, "cell").withColumn("is_open", F.expr("root <> largest"))
+    rest = _verified(candidates, _tile_pairs(cut_lineage(marked), similarity), similarity)
+    return rest.unionByName(rooted(scouted.drop("root")))
 
 
 def band_hashes(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.ListArray:
@@ -200,7 +259,7 @@ def band_hashes(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.ListAr
     return as_lists(banded.T.ravel().view(np.int64), offsets_of(has_words * bands))
 
 
-def _ngrams(words: np.ndarray, offsets: np.ndarray, n: int, combine) -> tuple:
+def _ngrams(words: np.ndarray, offsets: np.ndarray, n: int, combine: Callable) -> tuple:
     """Every n-gram as `combine` folded over its words, and the offsets between texts."""
     lengths = np.diff(offsets)
     missing = np.where(lengths > 0, np.maximum(n - lengths, 0), 0)
@@ -213,8 +272,8 @@ def _ngrams(words: np.ndarray, offsets: np.ndarray, n: int, combine) -> tuple:
 
 def _verify(task: pa.Table, similarity: Similarity) -> pa.Table:
     """The links between two tiles of a cell, as a count and a root for each linked node."""
-    nodes, once = np.unique(task["node"].to_numpy(), return_index=True)
-    task = task.take(once)
+    task = task.sort_by("node")
+    nodes = task["node"].to_numpy()
     cell, low, high = (task[name][0].as_py() for name in ("cell", "low_tile", "high_tile"))
     left, right = (np.flatnonzero(task["tile"].to_numpy() == tile) for tile in (low, high))
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from costweave.llm import queries
+from costweave.llm import near_duplicates, queries
 from costweave.llm.components import component_roots
 from costweave.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import (
@@ -68,7 +68,21 @@ def test_classes_and_links_match_all_pairs(spark, similarity):
 def test_dropping_keeps_the_smallest_id_of_each_class(spark):
     rows = families()
     kept = drop_near_duplicates(texts_frame(spark, rows), Similarity(tile_texts=8))
-    assert sorted(row.doc_id for row in kept.collect()) == sorted({r[1] for r in by_brute_force(rows)})
+    assert bag(kept.select("doc_id")) == bag({row[1:2] for row in by_brute_force(rows)})
+
+
+def test_dropping_a_crowd_of_near_copies_pairs_no_tiles(spark, monkeypatch):
+    paired, tile_pairs = [], near_duplicates._tile_pairs
+
+    def recorded(*arguments):
+        paired.append(tile_pairs(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tile_pairs", recorded)
+    dice = random.Random(4)
+    docs = texts_frame(spark, [(no, edited(prose("crowd", 200), dice, 1)) for no in range(600)])
+    assert bag(drop_near_duplicates(docs, Similarity(tile_texts=32)).select("doc_id")) == {(0,): 1}
+    assert [duties.count() for duties in paired] == [0]
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
