@@ -10,10 +10,13 @@ equal windows together:
 3. Anchors are counted. A window whose anchor occurs once cannot repeat, and needs no sorting.
 4. The other runs travel, with their bytes, to their anchor's bucket. The radix sort orders their
    suffixes there, and all but the first of each equal group are reported to their blocks.
+5. A frequent anchor would draw a run from every block. Its runs are first sorted in several other
+   buckets, and only those that survive there meet in its own.
 
 Hashes only route. Windows are compared byte by byte, so the result is exact.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +65,7 @@ _TALLY = np.dtype([("key", "u8"), ("count", "u4")])
 _RUN = np.dtype([("key", "u8"), ("start", "u4"), ("windows", "u2"), ("lead", "u2")])
 _ORIGIN = np.dtype([("doc", "i8"), ("block", "u4")])
 _SPAN = np.dtype([("block", "u4"), ("start", "u4"), ("end", "u4")])
+_MAIL_SCHEMA = "to long, runs binary, origins binary, data binary, spans binary"
 
 
 def remove_repeats(
@@ -103,10 +107,10 @@ def remove_repeats(
     sightings = blocks.applyInArrow(lambda block: steps.sight(block), "to long, sightings binary")
     tallies = sightings.groupBy("to").applyInArrow(_tally, "to long, tallies binary")
     runs = blocks.cogroup(tallies.groupBy("to")).applyInArrow(
-        lambda block, mail: steps.send_runs(block, mail),
-        "to long, runs binary, origins binary, data binary, spans binary",
+        lambda block, mail: steps.send_runs(block, mail), _MAIL_SCHEMA
     )
-    spans = runs.groupBy("to").applyInArrow(lambda mail: steps.sort(mail), "to long, spans binary")
+    survivors = runs.groupBy("to").applyInArrow(lambda mail: steps.sort(mail), _MAIL_SCHEMA)
+    spans = survivors.groupBy("to").applyInArrow(lambda mail: steps.sort(mail), _MAIL_SCHEMA)
     fields = [StructField(alias, placed.schema[alias].dataType) for alias in aliases]
     result = blocks.cogroup(spans.groupBy("to")).applyInArrow(
         lambda block, mail: steps.cut(block, mail), StructType(fields + added.fields)
@@ -163,7 +167,7 @@ class _Steps:
     def send_runs(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Send the runs of repeated anchors to their buckets, each distinct run only once."""
         block = _Block(rows)
-        runs = self._candidates(block, _open(mail, "tallies", _TALLY))
+        runs, is_frequent = self._candidates(block, _open(mail, "tallies", _TALLY))
         is_copy = np.zeros(len(runs), bool)
         texts = [pa.array([], pa.large_binary())]
         for part in bounded_slices(self._sizes(runs), _COMBINE_BYTES):
@@ -174,29 +178,32 @@ class _Steps:
             texts.append(distinct.dictionary)
         copies, runs = runs[is_copy], runs[~is_copy]
         settled = _merged(block.number, copies["start"], copies["start"] + self._sizes(copies))
-        parcels = [
-            _post(
-                runs["key"] % self.buckets,
-                runs=runs,
-                origins=block.origins(runs["start"]),
-                data=pa.concat_arrays(texts),
-            ),
-            _post(np.full(len(settled), block.number), spans=settled),
-        ]
-        return pa.concat_tables(parcels, promote_options="default")
+        detours = min(math.isqrt(self.buckets), self.buckets - 1)
+        shift = is_frequent[~is_copy] * np.uint64(detours and 1 + block.number % detours)
+        to = (runs["key"] % self.buckets + shift) % self.buckets
+        return _mail(to, runs, block.origins(runs["start"]), pa.concat_arrays(texts), settled)
 
     def sort(self, mail: pa.Table) -> pa.Table:
-        """Sort a bucket's suffixes, a few keys at a time, and report the later occurrences."""
+        """Sort a bucket's suffixes, a few keys at a time, and report the later occurrences.
+
+        A run that is here on a detour goes on to its own bucket if it has a first occurrence.
+        """
         runs, origins = _open(mail, "runs", _RUN), _open(mail, "origins", _ORIGIN)
         texts = as_binaries(_open(mail, "data", np.uint8), offsets_of(self._sizes(runs)))
         order = np.lexsort((runs["start"], origins["block"], origins["doc"], runs["key"]))
         key_offsets = np.append(np.flatnonzero(run_heads(runs["key"][order])), len(runs))
-        spans = [_open(mail, "spans", _SPAN)]
+        homes = runs["key"] % self.buckets
+        spans, goes_on = [_open(mail, "spans", _SPAN)], homes != mail["to"][0].as_py()
         for keys in bounded_slices(run_sums(self._sizes(runs)[order], key_offsets), _SORT_BYTES):
             part = order[key_offsets[keys.start] : key_offsets[keys.stop]]
-            spans.append(self._later_windows(runs[part], origins["block"][part], texts.take(part)))
-        spans = np.concatenate(spans)
-        return _post(spans["block"], spans=spans)
+            run, skipped, windows = self._later_windows(runs[part], texts.take(part))
+            run = part[run]
+            starts = runs["start"][run] + skipped
+            ends = starts + windows + self.length - 1
+            spans.append(_records(_SPAN, origins["block"][run], starts, ends))
+            goes_on[run[windows == runs["windows"][run]]] = False
+        left = np.flatnonzero(goes_on)
+        return _mail(homes[left], runs[left], origins[left], texts.take(left), np.hstack(spans))
 
     def cut(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Take the reported spans out of a block's texts."""
@@ -212,7 +219,8 @@ class _Steps:
         starts, ends = true_runs(removed, block.offsets)
         span_offsets = starts.searchsorted(block.offsets)
         doc_starts = block.offsets[owners(span_offsets)]
-        relative = pa.StructArray.from_arrays([starts - doc_starts, ends - doc_starts], ["start", "end"])
+        edges = [starts - doc_starts, ends - doc_starts]
+        relative = pa.StructArray.from_arrays(edges, ["start", "end"])
         n_bytes, n_removed = np.diff(block.offsets), run_sums(ends - starts, span_offsets)
         kept = as_binaries(block.data[~removed], offsets_of(n_bytes - n_removed))
         carried = block.rows.drop_columns(["to", "doc", "tie"])
@@ -254,8 +262,8 @@ class _Steps:
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
         return (lowest & 0xFFFF).view(np.int32)
 
-    def _candidates(self, block: _Block, tallies: np.ndarray) -> np.ndarray:
-        """The runs whose anchors repeat, in text order, those of frequent anchors in pieces."""
+    def _candidates(self, block: _Block, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs whose anchors repeat, in text order, and which are pieces of frequent ones."""
         runs = self._runs(block)
         places = pc.index_in(runs["key"], pa.array(tallies["key"])).fill_null(-1).to_numpy()
         runs, counts = runs[places >= 0], tallies["count"][places[places >= 0]]
@@ -267,7 +275,8 @@ class _Steps:
                 self._pieces(block, runs[flooded], 1),
             ]
         )
-        return runs[np.argsort(runs["start"])]
+        order = np.argsort(runs["start"])
+        return runs[order], order >= (~crowded).sum()
 
     def _pieces(self, block: _Block, runs: np.ndarray, width: int) -> np.ndarray:
         """Cut runs where the distance to the anchor passes a multiple of `width`.
@@ -285,20 +294,23 @@ class _Steps:
         keys = block.fingerprints(anchors - floor, self.length - width + 1)
         return _records(_RUN, keys, anchors - lead, windows, lead)
 
-    def _later_windows(self, runs: np.ndarray, blocks: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """The spans of all windows that equal an earlier one, given runs by key and then by age."""
+    def _later_windows(self, runs: np.ndarray, texts: pa.Array) -> tuple:
+        """The stretches of windows that equal an earlier one, given runs by key and then by age.
+
+        A stretch is its run, the run's windows before it, and its own number of windows.
+        """
         data, offsets = flat_bytes(texts)
         windows = runs["windows"].astype(np.int64)
         # Equal windows agree on their key and their distance to the anchor: the first digit.
-        first_digits = ranges(run_heads(runs["key"]).cumsum() * self.choices - runs["lead"], windows)
+        key_numbers = run_heads(runs["key"]).cumsum()
+        first_digits = ranges(key_numbers * self.choices - runs["lead"], windows)
         suffixes = ranges(offsets[:-1], windows)
         suffixes, heads = equal_suffix_groups(data, suffixes, self.length, first_digits)
         is_later = np.zeros(len(data), bool)
         is_later[suffixes[~heads]] = True
         starts, ends = true_runs(is_later, offsets)
         run = offsets.searchsorted(starts, "right") - 1
-        shift = runs["start"][run] - offsets[run]
-        return _records(_SPAN, blocks[run], starts + shift, ends + shift + self.length - 1)
+        return run, starts - offsets[run], ends - starts
 
 
 def _tally(mail: pa.Table) -> pa.Table:
@@ -345,5 +357,14 @@ def _post(to: np.ndarray, **contents: np.ndarray | pa.Array) -> pa.Table:
     return pa.table(parcels)
 
 
+def _mail(
+    to: np.ndarray, runs: np.ndarray, origins: np.ndarray, texts: pa.Array, spans: np.ndarray
+) -> pa.Table:
+    """Runs for their buckets, and spans to remove for their blocks."""
+    for_buckets = _post(to, runs=runs, origins=origins, data=texts)
+    for_blocks = _post(spans["block"], spans=spans)
+    return pa.concat_tables([for_buckets, for_blocks], promote_options="default")
+
+
 def _open(mail: pa.Table, name: str, dtype: np.dtype) -> np.ndarray:
     return flat_bytes(mail[name])[0].view(dtype)
