@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from costweave.llm.files import new_output_folder, open_file, publish_file
-from costweave.llm.frames import nulls_last
+from costweave.llm.frames import join_totals, nulls_last
 from costweave.llm.warc_records import (
     GZIP_FORMAT,
     MAX_RECORD_BYTES,
@@ -34,7 +34,9 @@ ENTRY_SCHEMA = (
 CONTENT_SCHEMA = "fields map<string, string>, payload binary"
 # The standard's name for a revisit whose payload equals an earlier one.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 MISSING_URL = "about:blank"
 
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
@@ -100,7 +102,8 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     holders = large.groupBy("place", "digest").agg(F.count("*").alias("rows"))
     firsts = holders.groupBy("digest").agg(F.min("place").alias("first"), F.sum("rows").alias("n"))
-    copies = holders.join(firsts.where("n > 1"), "digest").where("place > first OR rows > 1")
+    copies = join_totals(holders, firsts.where("n > 1"), "digest")
+    copies = copies.where("place > first OR rows > 1")
 
     repeat = F.row_number().over(Window.partitionBy("place", "digest").orderBy("url"))
     rows = rows.withColumn("repeat", repeat).join(copies, ["place", "digest"], "left")
@@ -151,8 +154,8 @@ def read_warc(
 
     Each file is streamed by one task.
     """
-    schema = StructType.fromDDL(f"{ENTRY_SCHEMA}, {CONTENT_SCHEMA}" if with_content else ENTRY_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
+    schema = f"{ENTRY_SCHEMA}, {CONTENT_SCHEMA}" if with_content else ENTRY_SCHEMA
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def entries(file: str) -> Iterator[tuple[dict, int]]:
         with open_file(file) as source:
@@ -208,18 +211,21 @@ def quarantined_gaps(entries: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(entries: DataFrame) -> DataFrame:
-    """The records, each revisit with the payload size, digest and `original_page_id` of its response.
+    """The records, each revisit with its response's payload size, digest and `original_page_id`.
 
     These stay null if the response was lost. The entries are read twice, so store them first.
     """
     records = entries.where("damage IS NULL").drop("damage")
     measures = ("payload_bytes", "payload_digest")
-    responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("wanted"))
-    responses = responses.agg(F.min(F.struct("page_id", *measures)).alias("original"))
+    responses = (
+        records.where("record_type = 'response'")
+        .groupBy(F.col("record_id").alias("wanted"))
+        .agg(F.min(F.struct("page_id", *measures)).alias("original"))
+    )
     # Other records look up themselves, which spares the join a large group of null keys.
     is_revisit = F.col("record_type") == "revisit"
     wanted = F.coalesce(F.when(is_revisit, F.col("refers_to")), "record_id")
     resolved = {name: F.coalesce(name, f"original.{name}") for name in measures}
     resolved["original_page_id"] = F.when(is_revisit, F.col("original.page_id"))
-    joined = records.withColumn("wanted", wanted).join(responses, "wanted", "left")
+    joined = join_totals(records.withColumn("wanted", wanted), responses, "wanted", "left")
     return joined.withColumns(resolved).drop("wanted", "original")
