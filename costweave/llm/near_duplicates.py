@@ -47,6 +47,7 @@ from costweave.llm.text import (
 from costweave.sources.workspace import cut_lineage
 
 _MATRIX_CELLS = 1 << 22
+_UNCUT_TEXTS = 32
 
 
 @dataclass(frozen=True)
@@ -181,9 +182,13 @@ def _candidates(nodes: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
 
 
 def _tiles_for(members: Column, similarity: Similarity) -> Column:
-    """Aggregate: the number of tiles that these seats of a cell fill."""
-    by_bytes = F.sum(F.when(members, F.col("n_bytes"))) / similarity.tile_bytes
-    return F.ceil(F.greatest(F.count_if(members) / similarity.tile_texts, by_bytes))
+    """Aggregate: the number of tiles for these seats of a cell.
+
+    The work in a tile grows with the square of its size, so cutting starts long before it is full.
+    """
+    count, n_bytes = F.count_if(members), F.sum(F.when(members, F.col("n_bytes")))
+    full = (count / similarity.tile_texts, n_bytes / similarity.tile_bytes)
+    return F.ceil(F.greatest(*full, F.sqrt(count / _UNCUT_TEXTS)))
 
 
 def _task(tile: Column, other: Column) -> Column:
