@@ -8,19 +8,23 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from costweave.functions.columns import ColumnOrName, or_zero, to_column
 
-MONEY = DecimalType(28, 6)
-MICROS = DecimalType(28, 0)
+MONEY = "decimal(28,6)"
+MICROS = "decimal(28,0)"
 # Below this amount, a double times a million rounds to exactly its millionths.
-SCALES_EXACTLY_BELOW = 1e9
+SCALES_EXACTLY_BELOW = 10**9
 # The loader refuses amounts from here on, which leaves totals four digits of room.
 AMOUNT_LIMIT = 1e18
 # The cost views publish four decimals. A tick is one unit of that last place.
 PLACES = 4
+TICKS = "decimal(28,0)"
 TICKS_PER_UNIT = 10**PLACES
+# Millionths are summed in two parts, the lower of which has this many bits.
+_LOW_BITS = 20
+# A generous bound on the relative error of a quotient that is computed with doubles.
+_QUOTIENT_ERROR = 1e-14
 
 Number = int | float | Decimal
 
@@ -54,7 +58,7 @@ def money(amount: ColumnOrName) -> Column:
 
 def ticks(amount: ColumnOrName) -> Column:
     """A four-place decimal as a whole number of ticks."""
-    return (to_column(amount) * TICKS_PER_UNIT).cast("long")
+    return (to_column(amount) * TICKS_PER_UNIT).cast(TICKS)
 
 
 def sum_micros(count: ColumnOrName) -> Column:
@@ -62,9 +66,25 @@ def sum_micros(count: ColumnOrName) -> Column:
     return from_micros(F.sum(count))
 
 
-def sum_money(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum of exported amounts, null if all are null."""
-    return sum_micros(micros(amount))
+def sum_money_sql(amount: str) -> str:
+    """SQL for the exact sum of exported amounts, which is null if all are null.
+
+    Spark unpacks and repacks a wide decimal total for every row that it adds. So whole billions
+    and the high and low bits of the remaining millionths are summed as three 64-bit integers,
+    and become one decimal only once for each group.
+    """
+    billion, low_unit = SCALES_EXACTLY_BELOW, 2**_LOW_BITS
+    is_large, parsed = f"abs({amount}) >= {billion}D", f"cast({amount} AS {MONEY})"
+    billions = f"coalesce(sum(if({is_large}, {parsed} div {billion}, NULL)), 0L)"
+    rest = f"bigint(rint(if({is_large}, double({parsed} % {billion}), {amount}) * 1e6))"
+    high, low = f"sum(shiftright({rest}, {_LOW_BITS}))", f"sum({rest} & {low_unit - 1}L)"
+    total = f"{billions} * {billion * 10**6}BD + {high} * {low_unit}BD + {low}"
+    return f"cast(({total}) * 0.000001 AS {MONEY})"
+
+
+def sum_money(amount: str) -> Column:
+    """Aggregate: the exact sum of a column or SQL expression of exported amounts."""
+    return F.expr(sum_money_sql(amount))
 
 
 def _credit_micros(credits: ColumnOrName) -> Column:
@@ -98,12 +118,18 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
 def divide(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """A quotient rounded exactly, null if the denominator is 0.
 
-    Spark's division of wide decimals rounds at six places, and rounding that again can be off by
-    one. Cutting the quotient after one extra digit loses nothing that the rounding depends on.
+    Doubles settle a quotient that is clear of a half by more than their error. The others take the
+    slow way through decimals. Spark rounds their quotient at six places, and rounding that again
+    can be off by one, so it is cut after one extra digit, which is all the rounding depends on.
     """
+    numerator, denominator = to_column(numerator), to_column(denominator)
+    estimate = F.try_divide(numerator * 10.0**places, denominator)
+    nearest = F.rint(estimate)
+    is_clear = F.abs(estimate - nearest) + F.abs(estimate) * _QUOTIENT_ERROR < 0.5
     digits = places + 1
-    cut = whole_quotient(to_column(numerator) * Decimal(10**digits), to_column(denominator))
-    return F.round(cut * Decimal(1).scaleb(-digits), places)
+    cut = whole_quotient(numerator * Decimal(10**digits), denominator)
+    rounded = F.round(cut * Decimal(1).scaleb(-digits), places)
+    return F.when(is_clear, nearest.cast("long") * Decimal(1).scaleb(-places)).otherwise(rounded)
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -5,14 +5,13 @@ from fractions import Fraction
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from costweave.functions.columns import median_of, or_zero
 from costweave.functions.money import TICKS_PER_UNIT, Number, exact, net_cost, ticks
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
+from costweave.functions.whole_numbers import to_decimals, to_integers
 from costweave.operators.anomalies import (
     BASELINE,
     SCORE_COLUMNS,
@@ -142,7 +141,7 @@ def _capped_totals(rule: SpikeRule):
     def add_totals(batches):
         remembered = np.zeros(lookback, np.int64)
         for batch in batches:
-            costs = batch["ticks"].fill_null(0).to_numpy()
+            costs = to_integers(batch["ticks"])
             remembered = np.concatenate([remembered[-lookback:], costs])
             # Python's own integers take over where 64 bits could overflow.
             number = object if np.abs(remembered).max() > largest_safe else np.int64
@@ -157,7 +156,7 @@ def _capped_totals(rule: SpikeRule):
                 remembered[rows + lookback] = capped
                 rows = np.unique(moved[:, None] + steps)
                 rows = rows[rows < len(costs)]
-            yield batch.append_column("capped_total", pa.array(totals, pa.int64()))
+            yield batch.append_column("capped_total", to_decimals(totals))
 
     return add_totals
 
@@ -178,11 +177,11 @@ def capped_baseline_anomalies(daily: DataFrame, rule: SpikeRule = DEFAULT_RULE)
         F.count("net_cost").over(in_order.rowsBetween(-rule.lookback, -1)).alias("known"),
         trailing_mean(in_order, rule.lookback).alias("plain_mean"),
     ).sortWithinPartitions(*SERIES_KEYS, *SERIES_ORDER)
-    schema = StructType([*prepared.schema, StructField("capped_total", LongType())])
+    schema = prepared.withColumn("capped_total", F.col("ticks")).schema
     walked = prepared.mapInArrow(_capped_totals(rule), schema)
 
     capped_mean = F.try_divide(F.col("capped_total") * (1 / Decimal(TICKS_PER_UNIT)), "known")
     was_flagged = is_spike(F.col("net_cost"), F.col("plain_mean"), rule)
-    return score_against(walked, capped_mean.cast("decimal(22,8)"), rule).select(
+    return score_against(walked, capped_mean.cast("decimal(31,8)"), rule).select(
         *DAILY_KEYS, *SCORE_COLUMNS, (F.col("is_anomaly") & ~was_flagged).alias("newly_flagged")
     )

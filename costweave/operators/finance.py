@@ -39,7 +39,7 @@ def credit_breakdown(billing: DataFrame) -> DataFrame:
     per_type = entries.groupBy(*group, F.col("credit.type").alias("credit_type")).agg(
         F.count("credit.amount").alias("credit_count"),
         sum_money("credit.amount").alias("credit_amount"),
-        sum_money(F.when(or_zero("credit_no") == 0, F.col("cost"))).alias("gross_cost"),
+        sum_money("if(credit_no > 0, NULL, cost)").alias("gross_cost"),
     )
     group_gross = or_zero(F.sum("gross_cost").over(Window.partitionBy(*group)))
     return (

@@ -55,11 +55,9 @@ def suggest_cost_centers(billing: DataFrame, first_day: date, half_life: int = 1
     weight = F.greatest(F.pow(0.5, age / half_life), F.lit(1e-6))
     counts = cut_lineage(
         with_dimensions(_of_projects(billing), *SERIES_KEYS, "usage_date", "cost_center")
+        .withColumn("vote", F.when(is_tagged & (age > 0), weight))
         .groupBy(*SERIES_KEYS, "cost_center")
-        .agg(
-            sum_money(F.when(is_tagged & (age > 0), weight)).alias("votes"),
-            F.count_if(age <= 0).alias("recent_lines"),
-        )
+        .agg(sum_money("vote").alias("votes"), F.count_if(age <= 0).alias("recent_lines"))
     )
     recent = counts.where(F.col("recent_lines") > 0).drop("votes")
     by_service = _elected(counts, *SERIES_KEYS, name="by_service")

@@ -98,6 +98,11 @@ def once_per_line(value: ColumnOrName) -> Column:
     return F.when(or_zero(_CREDIT_NO) == 0, to_column(value))
 
 
+def sum_line_money(name: str) -> Column:
+    """A `line_totals` measure: the exact sum of a column that holds one amount for each line."""
+    return sum_money(f"if({_CREDIT_NO} > 0, NULL, {name})")
+
+
 def line_totals(billing: DataFrame, *keys: str, **measures: Column) -> DataFrame:
     """Per group of lines: `line_count`, the unrounded `exact_gross` and `exact_credits`.
 
@@ -111,7 +116,7 @@ def line_totals(billing: DataFrame, *keys: str, **measures: Column) -> DataFrame
     )
     return entries.groupBy(*keys).agg(
         F.count(once_per_line(F.lit(1))).alias("line_count"),
-        sum_money(once_per_line("cost")).alias("exact_gross"),
+        sum_line_money("cost").alias("exact_gross"),
         or_zero(sum_money(_CREDIT_AMOUNT)).alias("exact_credits"),
         *[measure.alias(name) for name, measure in measures.items()],
     )

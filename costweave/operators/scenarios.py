@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costweave.functions.columns import entry_count, or_zero
 from costweave.functions.dates import usage_date
-from costweave.functions.money import PLACES, Number, exact, money, net_cost, sum_money
+from costweave.functions.money import PLACES, Number, exact, money, net_cost
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.anomalies import (
     SCORE_COLUMNS,
@@ -20,7 +20,7 @@ from costweave.operators.anomalies import (
     series_window,
     trailing_mean,
 )
-from costweave.operators.lines import line_totals, once_per_line, published_costs
+from costweave.operators.lines import line_totals, once_per_line, published_costs, sum_line_money
 from costweave.operators.nesting import credit_entry
 from costweave.schema import DAILY_KEYS
 
@@ -53,12 +53,11 @@ def credit_rule_impact(
     """The daily cost view after `apply_credit_rule`, with the number and sum of the new credits."""
     counted = billing.withColumn("credits_before", entry_count("credits.amount"))
     changed = apply_credit_rule(counted, condition, rate, min_cost)
-    added = once_per_line("added")
     totals = line_totals(
         changed.withColumn("added", F.get("credits.amount", "credits_before")),
         *DAILY_KEYS,
-        credited_lines=F.count(added),
-        added_credits=or_zero(sum_money(added)),
+        credited_lines=F.count(once_per_line("added")),
+        added_credits=or_zero(sum_line_money("added")),
     )
     return totals.select(*DAILY_KEYS, *published_costs(), "credited_lines", "added_credits")
 
@@ -71,9 +70,7 @@ def scaling_impact(
     Both versions of a cost travel on the same line, so they share one scan and one sort.
     """
     changed = scale_costs(billing.withColumn("cost_before", F.col("cost")), condition, factor)
-    daily = line_totals(
-        changed, *DAILY_KEYS, gross_before=sum_money(once_per_line("cost_before"))
-    ).select(
+    daily = line_totals(changed, *DAILY_KEYS, gross_before=sum_line_money("cost_before")).select(
         *DAILY_KEYS,
         net_cost("exact_gross", "exact_credits").alias("net_cost"),
         net_cost("gross_before", "exact_credits").alias("net_cost_before"),

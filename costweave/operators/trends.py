@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from costweave.functions.columns import median_of, or_zero, sum_where
 from costweave.functions.dates import is_weekend
 from costweave.functions.money import (
     PLACES,
+    TICKS,
     TICKS_PER_UNIT,
     Number,
     divide,
@@ -19,9 +20,13 @@ from costweave.functions.money import (
     round_float,
     ticks,
 )
+from costweave.functions.whole_numbers import to_integers
 from costweave.operators.costs import pooled_series
 from costweave.schema import POOLED_SERIES_KEYS
 
+# The square of a number below this fits into Spark's widest decimal.
+_SQUARES_EXACTLY_BELOW = 1e18
+
 
 def _points(daily: DataFrame) -> DataFrame:
     return pooled_series(daily).where(F.col("net_cost").isNotNull())
@@ -30,10 +35,13 @@ def _points(daily: DataFrame) -> DataFrame:
 def cost_growth_fit(daily: DataFrame, min_days: int = 14) -> DataFrame:
     """The least-squares line through each series' daily cost. Unbilled days are skipped.
 
-    The sums are whole numbers, so a constant series has a variance of exactly 0.
+    The sums are whole numbers, so a constant series has a variance of exactly 0. Only costs whose
+    squares no decimal holds have their variance computed with doubles.
     """
-    x, y = F.unix_date("usage_date").cast("decimal(9,0)"), ticks("net_cost").cast("decimal(18,0)")
+    x, y = F.unix_date("usage_date").cast("decimal(9,0)"), ticks("net_cost")
     n, sum_x, sum_y = F.count("*"), F.sum(x), F.sum(y)
+    squares = F.try_sum(F.when(F.abs(y) < _SQUARES_EXACTLY_BELOW, y * y))
+    exact_yy = F.when(n * F.max(F.abs(y)) < _SQUARES_EXACTLY_BELOW, n * squares - sum_y * sum_y)
     moments = (
         _points(daily)
         .groupBy(*POOLED_SERIES_KEYS)
@@ -43,13 +51,13 @@ def cost_growth_fit(daily: DataFrame, min_days: int = 14) -> DataFrame:
             (n * F.max(x) - sum_x).alias("last_offset"),
             (n * F.sum(x * x) - sum_x * sum_x).alias("xx"),
             (n * F.sum(x * y) - sum_x * sum_y).alias("xy"),
-            (n * F.sum(y * y) - sum_y * sum_y).alias("yy"),
+            F.coalesce(exact_yy.cast("double"), n * n * F.var_pop(y)).alias("yy"),
         )
         .where(F.col("day_count") >= min_days)
     )
     xx, xy, yy = F.col("xx"), F.col("xy"), F.col("yy")
     at_last_day = F.col("total") * xx + xy * F.col("last_offset")
-    explained = F.try_divide(F.pow(xy, 2), xx.cast("double") * yy.cast("double"))
+    explained = F.try_divide(F.pow(xy, 2), xx * yy)
     return moments.select(
         *POOLED_SERIES_KEYS,
         "day_count",
@@ -62,7 +70,7 @@ def cost_growth_fit(daily: DataFrame, min_days: int = 14) -> DataFrame:
 def _level_finder(min_days: int, min_step: Number, min_ratio: Number):
     """A vectorised function that cuts a list of costs, in ticks, by binary segmentation.
 
-    It gives each level as its first index, the index after its last, and its total.
+    It gives each level as its first index and the index after its last.
     """
     least_step, least_ratio = Fraction(str(min_step)) * TICKS_PER_UNIT, Fraction(str(min_ratio))
 
@@ -91,14 +99,17 @@ def _level_finder(min_days: int, min_step: Number, min_ratio: Number):
         while pending:
             first, end = pending.pop()
             if (cut := best_cut(sums, first, end)) is None:
-                found.append([first, end, int(sums[end] - sums[first])])
+                found.append([first, end])
             else:
                 pending += [(first, cut), (cut, end)]
         return found
 
-    @F.pandas_udf("array<array<bigint>>")
-    def find_levels(series: pd.Series) -> pd.Series:
-        return series.map(levels, na_action="ignore")
+    @F.arrow_udf("array<array<int>>")
+    def find_levels(series: pa.Array) -> pa.Array:
+        ends = series.value_lengths().fill_null(0).to_numpy().cumsum()
+        each = np.split(to_integers(series.flatten()), ends)[:-1]
+        found = [levels(costs) if len(costs) else None for costs in each]
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     return find_levels
 
@@ -115,24 +126,25 @@ def cost_level_shifts(
     """
     points = F.sort_array(F.collect_list(F.struct("usage_date", ticks("net_cost").alias("cost"))))
     find_levels = _level_finder(min_days, min_step, min_ratio)
-    first, end, total = (F.col("level")[index] for index in range(3))
-    days, costs = F.col("days"), F.col("points.cost")
+    first, end = F.col("level")[0], F.col("level")[1]
+    days, costs = F.col("points.usage_date"), F.col("points.cost")
     spread = F.array_max(costs) - F.array_min(costs)
     may_cut = (F.size(costs) >= 2 * min_days) & (spread >= exact(min_step) * TICKS_PER_UNIT)
-    whole = F.aggregate(costs, F.lit(0).cast("long"), lambda so_far, cost: so_far + cost)
-    uncut = F.array(F.lit(0), F.size(costs), whole)
+    uncut = F.array(F.lit(0), F.size(costs))
     levels = F.coalesce(find_levels(F.when(may_cut, costs)), F.array(uncut))
+    in_level = F.slice(costs, first + 1, end - first)
+    total = F.aggregate(in_level, F.lit(0).cast(TICKS), lambda a, b: (a + b).cast(TICKS))
     return (
         _points(daily)
         .groupBy(*POOLED_SERIES_KEYS)
         .agg(points.alias("points"))
-        .withColumns({"days": F.col("points.usage_date"), "levels": levels})
-        .select(*POOLED_SERIES_KEYS, days, F.explode_outer("levels").alias("level"))
+        .withColumn("levels", levels)
+        .select(*POOLED_SERIES_KEYS, "points", F.explode_outer("levels").alias("level"))
         .select(
             *POOLED_SERIES_KEYS,
             days[first].alias("start_date"),
             days[end - 1].alias("end_date"),
-            (end - first).cast("int").alias("day_count"),
+            (end - first).alias("day_count"),
             divide(total, (end - first) * TICKS_PER_UNIT, PLACES).alias("mean_cost"),
         )
     )

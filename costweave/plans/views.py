@@ -12,7 +12,7 @@ from costweave.functions.labels import (
     MANUAL,
     UNALLOCATED,
 )
-from costweave.functions.money import SCALES_EXACTLY_BELOW
+from costweave.functions.money import sum_money_sql
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.anomalies import BASELINE, SUBJECT_COLUMNS, cost_anomalies
 from costweave.operators.costs import (
@@ -58,13 +58,7 @@ def _label_sql(keys: Sequence[str], default: str) -> str:
 
 
 def _totals_sql(entries: str, keys: Sequence[str], gross_name: str) -> str:
-    def exact_sum(amount: str) -> str:
-        micros = f"""if(abs({amount}) < {SCALES_EXACTLY_BELOW:e},
-            cast(bigint(rint({amount} * 1e6)) AS decimal(28,0)),
-            cast(cast({amount} AS decimal(28,6)) * 1000000 AS decimal(28,0)))"""
-        return f"cast(sum({micros}) * 0.000001 AS decimal(28,6))"
-
-    gross, credits = exact_sum("cost"), f"coalesce({exact_sum('credit')}, 0)"
+    gross, credits = sum_money_sql("cost"), f"coalesce({sum_money_sql('credit')}, 0)"
     return f"""
         SELECT {", ".join(keys)}, round({gross}, 4) AS {gross_name},
                round({credits}, 4) AS total_credits, round({gross} + {credits}, 4) AS net_cost

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from costweave.functions.dates import as_utc, usage_date, weekend_days
 from costweave.functions.labels import resolve_environment, resolve_managed_by
-from costweave.functions.money import credit_total, divide, money
+from costweave.functions.money import credit_total, divide, money, sum_money
 from costweave.functions.spikes import SpikeRule
 from tests.support import billing, credits_of, line, on, rounded, tags
 
@@ -38,6 +38,32 @@ def test_division_is_rounded_once(spark):
     assert by_zero is None
 
 
+def test_quotients_at_and_beside_a_half_are_rounded_exactly(spark):
+    pairs = [
+        (sign * ((2 * cents + 1) * unit + offset), 200 * unit)
+        for cents in (0, 1, 28, 100, 10**9 + 7, 10**14 + 3)
+        for unit in (1, 3, 10**6 + 1, 10**13 + 1)
+        for offset in (-1, 0, 1)
+        for sign in (1, -1)
+    ]
+    decimals = [(Decimal(a), Decimal(b)) for a, b in pairs]
+    frame = spark.createDataFrame(decimals, "a decimal(30,0), b decimal(30,0)")
+    found = [row[0] for row in frame.select(divide("a", "b", 2)).collect()]
+    assert found == [rounded(Fraction(a, b), 2) for a, b in pairs]
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(AMOUNTS, min_size=1), st.lists(st.floats(1e9, 1e20) | st.floats(-1e20, -1e9)))
+def test_small_and_large_amounts_sum_exactly(spark, small, large):
+    lines = billing(spark, [line(cost=cost) for cost in (*map(float, small), *large, None)])
+    found, expected = lines.agg(sum_money("cost"), F.sum(money("cost"))).first()
+    assert found == expected
+
+
+def test_a_sum_without_amounts_is_null(spark):
+    assert evaluated(spark, [line(cost=None)], sum_money("cost")) == [None]
+
+
 def test_credit_total_skips_nulls(spark):
     lists = [None, [], [None], credits_of(None), credits_of(-1.0, None, -2.000001)]
     totals = evaluated(spark, [line(credits=c) for c in lists], credit_total("credits"))

@@ -4,9 +4,11 @@ from collections import defaultdict
 from fractions import Fraction
 from statistics import mean
 
+import pytest
+
 from costweave.operators.costs import daily_cost_by_service
 from costweave.operators.detectors import capped_baseline_anomalies
-from costweave.operators.trends import cost_level_shifts
+from costweave.operators.trends import cost_growth_fit, cost_level_shifts
 from costweave.operators.tuning import morning_run_replay
 from costweave.queries import anomalies, trends
 from costweave.queries.specification import specification_sql
@@ -93,6 +95,22 @@ def test_equally_good_cuts_go_to_the_earliest(spark):
     assert rows(levels, "start_date", "day_count") == [(on(0), 7), (on(7), 8)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_costs_beyond_64_bits_of_ticks_are_followed_exactly(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    step = daily_cost_by_service(billing(session, series(*[7e15] * 7, *[7e17] * 7)))
+    levels = rows(cost_level_shifts(step), "start_date", "mean_cost")
+    assert levels == [(on(0), 7e15), (on(7), 7e17)]
+    capped = rows(capped_baseline_anomalies(step), "usage_date", "avg_cost_past_7_days")
+    assert capped[7:9] == [(on(7), 7e15), (on(8), 8e15)]
+
+    ramp = series(*(day * 1e16 for day in range(14))) + series(*[3e17] * 14, project_id="flat")
+    fits = cost_growth_fit(daily_cost_by_service(billing(session, ramp)))
+    measures = ("slope_per_day", "fitted_last", "r_squared")
+    assert rows(fits, *measures) == [(0, 3e17, None), (1e16, 13e16, 1)]
+
+
 def test_replay_sees_only_what_was_exported_by_each_morning(spark):
     check_of_day_1 = at(2, hours=11)
     lines = [
