@@ -41,6 +41,7 @@ MISSING_URL = "about:blank"
 
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 8 << 20
+_ROW_BYTES = 1 << 10
 
 
 def write_warc(
@@ -147,9 +148,9 @@ def read_warc(
     """A row for each record in the files at `path`, and one for each gap between valid records.
 
     Damage never ends a file: the reader searches for the next valid gzip member or version line.
-    A gap has only its `file`, `offset` and `length`, and the failed check as `damage`. A record or
-    member above `max_record_bytes` is reported as a gap too. `payload_bytes` and `payload_digest`
-    (base-32 SHA-1) are measured on what was read; a revisit has no payload, and so neither.
+    A gap has only its `file`, `offset` and `length`, and the failed check as `damage`. A record
+    above `max_record_bytes` is reported as a gap too. `payload_bytes` and `payload_digest` (base-32
+    SHA-1) are measured on what was read; a revisit has no payload, and so neither.
     `with_content` adds all header `fields` and the `payload`.
 
     Each file is streamed by one task.
@@ -162,9 +163,10 @@ def read_warc(
             for entry in Salvager(source.read_at, source.size(), max_record_bytes).entries():
                 row = {"file": file, "offset": entry.offset, "length": entry.length}
                 if isinstance(entry, Gap):
-                    yield row | {"damage": entry.reason}, 0
+                    yield row | {"damage": entry.reason}, _ROW_BYTES
                 else:
-                    yield row | _record_row(entry), entry.length + len(entry.block)
+                    size = _ROW_BYTES + sum(map(len, entry.fields.values())) + len(entry.block)
+                    yield row | _record_row(entry), size
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 MAX_RECORD_BYTES = 256 << 20
@@ -26,7 +27,8 @@ _STEP_BYTES = 8 << 10
 class Record(NamedTuple):
     """A record that passed all checks. Its extent in the file is that of its gzip member, if any.
 
-    Field names are in lower case.
+    One that was rescued from a damaged member has length 0, as the member's bytes are a gap. Field
+    names are in lower case.
     """
 
     offset: int
@@ -67,6 +69,22 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
+class _Rewindable:
+    """A stream of pieces that can be read by position, going back at most `history` bytes."""
+
+    def __init__(self, pieces: Iterator[bytes], history: int):
+        self._pieces, self._history = pieces, history
+        self._held, self._start = bytearray(), 0
+
+    def read_at(self, count: int, at: int) -> bytes:
+        while self._start + len(self._held) < at + count:
+            self._held += next(self._pieces)
+        spent = max(0, at - self._history - self._start)
+        del self._held[:spent]
+        self._start += spent
+        return bytes(self._held[at - self._start : at - self._start + count])
+
+
 class Salvager:
     """Walks through one file of plain records, gzip members or both, with bounded memory.
 
@@ -74,6 +92,10 @@ class Salvager:
     line and its block digest; a member must also pass its CRC. After a failure the search resumes
     one byte on, at the next gzip magic or version line that leads to a valid record. So a wrong
     length cannot swallow what follows, and every byte ends up in a record or in a gap.
+
+    A member may hold many records and be of any size, as when a whole file was compressed at once.
+    If it is cut off or corrupt, the records before the damage are rescued, provided that a block
+    digest vouches for them.
     """
 
     def __init__(
@@ -81,6 +103,7 @@ class Salvager:
     ):
         self._read_at, self._size, self._max_bytes = read_at, size, max_bytes
         self._buffer, self._buffer_start = b"", 0
+        self._rescued: set[str] = set()
 
     def entries(self, inflate: bool = True) -> Iterator[Record | Gap]:
         """The file's records and gaps in order."""
@@ -88,15 +111,15 @@ class Salvager:
         while at < self._size:
             try:
                 is_member = inflate and self._peek(at, len(GZIP_MAGIC)) == GZIP_MAGIC
-                found = self._member(at) if is_member else [self._record(at)]
+                for entry in self._member(at) if is_member else [self._record(at)]:
+                    if gap:
+                        yield gap._replace(length=at - gap.offset)
+                        gap = None
+                    yield entry
+                at += entry.length
             except _Damage as damage:
                 gap = gap or Gap(at, 0, str(damage))
                 at = self._next_start(at + 1)
-                continue
-            if gap:
-                yield gap._replace(length=at - gap.offset)
-            yield from found
-            at, gap = at + found[0].length, None
         if gap:
             yield gap._replace(length=at - gap.offset)
 
@@ -113,28 +136,57 @@ class Salvager:
                 return start + match.start()
         return self._size
 
-    def _member(self, at: int) -> list[Record | Gap]:
-        inflater, parts, end, size = zlib.decompressobj(GZIP_FORMAT), [], at, 0
+    def _inflate(self, at: int) -> Iterator[tuple[bytes, int]]:
+        """A member's content in pieces, each with the place where its compressed bytes end."""
+        inflater = zlib.decompressobj(GZIP_FORMAT)
         while not inflater.eof:
-            if end == self._size:
+            if at == self._size:
                 raise _Damage("truncated gzip member")
-            compressed = self._peek(end, _STEP_BYTES)
+            compressed = self._peek(at, _STEP_BYTES)
             try:
-                parts.append(inflater.decompress(compressed))
+                piece = inflater.decompress(compressed)
             except zlib.error:
                 raise _Damage("corrupt gzip member") from None
-            end, size = end + len(compressed), size + len(parts[-1])
-            if size > self._max_bytes:
-                raise _Damage("gzip member too large")
-        content, length = b"".join(parts), end - len(inflater.unused_data) - at
-        inner = Salvager(lambda count, start: content[start : start + count], size, self._max_bytes)
-        found = [entry._replace(offset=at, length=length) for entry in inner.entries(inflate=False)]
-        if not any(isinstance(entry, Record) for entry in found):
-            raise _Damage(found[0].reason if found else "empty gzip member")
-        return found
+            at += len(compressed) - len(inflater.unused_data)
+            yield piece, at
+
+    def _member(self, at: int) -> Iterator[Record | Gap]:
+        """A member's entries. A large one is inflated twice: to check it, and to read it."""
+        held, size, end, damage = [], 0, at, None
+        try:
+            for piece, end in self._inflate(at):
+                size += len(piece)
+                if size <= _BUFFER_BYTES:
+                    held.append(piece)
+        except _Damage as failure:
+            damage = failure
+        pieces = iter(held) if size <= _BUFFER_BYTES else (piece for piece, _ in self._inflate(at))
+        content = _Rewindable(pieces, self._max_bytes)
+        entries = Salvager(content.read_at, size, self._max_bytes).entries(inflate=False)
+        if damage:
+            yield from (kept._replace(offset=at, length=0) for kept in self._rescue(entries, size))
+            raise damage
+
+        # Gaps never follow each other, so the first two entries show whether there is a record.
+        first = list(islice(entries, 2))
+        if not any(isinstance(entry, Record) for entry in first):
+            reason = first[0].reason if first else "empty gzip member"
+            raise _Damage("gzip member too large" if size > self._max_bytes else reason)
+        yield from (entry._replace(offset=at, length=end - at) for entry in chain(first, entries))
+
+    def _rescue(self, entries: Iterator[Record | Gap], size: int) -> Iterator[Record]:
+        """The records of a damaged member that have a checked digest and stop short of its end."""
+        for entry in entries:
+            if isinstance(entry, Record) and entry.offset + entry.length < size:
+                if _stated_digest(entry.fields)[0] in CHECKED_ALGORITHMS:
+                    self._rescued.add(entry.fields["warc-record-id"])
+                    yield entry
 
     def _record(self, at: int) -> Record:
         fields, block_start = self._header(at)
+        # A member that was stored without compression shows its records to the search as well.
+        if fields["warc-record-id"] in self._rescued:
+            raise _Damage("record already rescued")
         stated = fields["content-length"]
         if not (stated.isascii() and stated.isdigit() and len(stated) < 20):
             raise _Damage("bad content length")
@@ -146,7 +198,7 @@ class Salvager:
         block = self._peek(block_start, int(stated))
         if self._peek(block_end, len(BLANK_LINE)) != BLANK_LINE:
             raise _Damage("wrong content length")
-        if not _has_digest(block, fields.get("warc-block-digest", "")):
+        if not _has_digest(block, *_stated_digest(fields)):
             raise _Damage("wrong block digest")
         return Record(at, block_end + len(BLANK_LINE) - at, fields, block)
 
@@ -171,9 +223,14 @@ class Salvager:
         return fields, at + len(head) + len(BLANK_LINE)
 
 
-def _has_digest(data: bytes, labelled: str) -> bool:
+def _stated_digest(fields: Mapping[str, str]) -> tuple[str, str]:
+    """The algorithm and value of a record's block digest, in lower case; empty if it has none."""
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return algorithm, value
+
+
+def _has_digest(data: bytes, algorithm: str, value: str) -> bool:
     """Whether the data has this digest, in base 32 or 16. An unknown algorithm is not checked."""
-    algorithm, _, value = labelled.lower().partition(":")
     if algorithm not in CHECKED_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, data).digest()

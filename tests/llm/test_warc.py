@@ -75,6 +75,41 @@ def test_whole_file_gzip_nested_archives_and_size_limits():
     assert summary(b"") == []
 
 
+def many_records(count, repeats=1):
+    blocks = [prose(no, 100).encode() * repeats for no in range(count)]
+    fields = ({"WARC-Type": "resource", "WARC-Record-ID": f"<urn:n:{no}>"} for no in range(count))
+    return blocks, list(map(record_bytes, fields, blocks))
+
+
+def test_a_member_far_above_the_record_limit_is_streamed():
+    blocks, records = many_records(500, repeats=25)
+    records[300] = records[300][:-30]
+    found = summary(gzip.compress(b"".join(records), 1) + RECORDS[0], max_bytes=50_000)
+    assert found == [*blocks[:300], "wrong content length", *blocks[301:], BLOCKS[0]]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_records_before_the_cut_of_a_member_are_rescued_once(level):
+    blocks, records = many_records(200)
+    whole = gzip.compress(b"".join(records), level)
+    *rescued, gap = salvage(whole[: len(whole) // 2])
+    assert len(rescued) > 90 and [record.block for record in rescued] == blocks[: len(rescued)]
+    assert gap == Gap(0, len(whole) // 2, "truncated gzip member")
+
+
+def test_reading_goes_on_after_a_member_that_was_partly_rescued():
+    blocks, records = many_records(200)
+    broken = gzip.compress(b"".join(records))[:-8] + bytes(8)
+    *rescued, reason, last = summary(broken + gzip.compress(RECORDS[0]))
+    assert len(rescued) > 100 and rescued == blocks[: len(rescued)]
+    assert (reason, last) == ("corrupt gzip member", BLOCKS[0])
+
+
+def test_records_without_a_digest_are_not_rescued():
+    unvouched = b"".join(many_records(200)[1]).replace(b"WARC-Block-Digest", b"Other")
+    assert summary(gzip.compress(unvouched)[:-100]) == ["truncated gzip member"]
+
+
 @pytest.mark.parametrize("gzip_level", [1, None])
 def test_odd_pages_round_trip(spark, tmp_path, gzip_level):
     long, tricky = prose("long", 800_000), "é\r\n\r\nWARC/1.1\r\n"
