@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, with every stage stored as a Parquet table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costweave.llm import stages
-from costweave.llm.tables import read_corpus_table
+from costweave.llm.tables import read_corpus_table, stored_once
 from costweave.sources.workspace import new_workspace
 
 STAGES = [
@@ -15,15 +17,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return the packed sequences.
 
     Each stage reads what the one before wrote to the shared folder, so a lost executor costs no
-    more than the stage at hand.
+    more than the stage at hand. A run that is given the `workspace` of a stopped run over the same
+    documents goes on after the last stage that was finished there.
     """
-    workspace = new_workspace(spark, "corpus-pipeline")
+    workspace = workspace or new_workspace(spark, "corpus-pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        docs = stored_once(spark, f"{workspace}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,8 +1,27 @@
-"""The tables of a corpus folder."""
+"""The tables of a corpus folder, and those that a pipeline stores on its way."""
+
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costweave.sources.filesystem import child_names, glob_escaped, has_match
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `documents`, `labels`, `pages` or `embeddings` in a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished in the folder, or else a newly built and stored one.
+
+    Each attempt has a subfolder of its own, so one that was stopped is neither read nor in the way.
+    """
+    for name in child_names(spark, folder):
+        attempt = glob_escaped(f"{folder}/{name}")
+        if has_match(spark, f"{attempt}/_SUCCESS"):
+            return spark.read.parquet(attempt)
+    attempt = f"{folder}/attempt-{uuid4().hex}"
+    build().write.parquet(attempt)
+    return spark.read.parquet(glob_escaped(attempt))

@@ -2,6 +2,10 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from costweave.llm.stages import DOCUMENT_COLUMNS
 from tests.llm.corpora import prose, with_clashing_columns
@@ -50,3 +54,23 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0 and "sequence_id" in packed.columns
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def double(spark, docs, folder):
+        calls.append("double")
+        return docs.union(docs)
+
+    def fail_once(spark, docs, folder):
+        calls.append("fail_once")
+        is_spared = (F.col("id") < 0) | F.lit(calls.count("fail_once") > 1)
+        return docs.where(F.assert_true(is_spared).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", double), ("second", fail_once)])
+    spark.range(3).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").count() == 6
+    assert calls == ["double", "fail_once", "fail_once"]
