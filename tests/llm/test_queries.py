@@ -1,10 +1,14 @@
 """Every corpus query on tables that are empty, or whose values are all null or all alike."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from costweave.llm import queries
+from costweave.llm.__main__ import main
 from tests.llm.corpora import prose
 
 TEXT = prose("alike", 80)
@@ -61,3 +65,12 @@ def test_tables_of_copies_are_answered(spark, tmp_path, query):
     found = query(spark, write_tables(tmp_path, N_ROWS, with_values=True)).collect()
     assert len(found) == ROW_COUNTS[query][1]
     assert not any("other" in tuple(row) for row in found)
+
+
+def test_the_command_stores_a_report_and_never_overwrites_one(spark, tmp_path, capsys):
+    command = ["repeated_passages", write_tables(tmp_path, 3, with_values=True), f"{tmp_path}/cut"]
+    main(command)
+    assert json.loads(capsys.readouterr().out) == {"status": "ok", "rows": 3}
+    assert spark.read.parquet(command[-1]).where("n_removed = n_bytes").count() == 2
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(command)
