@@ -1,8 +1,14 @@
 """Whole decimals between Arrow and NumPy, for tasks that need exact arithmetic."""
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These functions travel with each job, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WHOLE = pa.decimal128(28, 0)
 

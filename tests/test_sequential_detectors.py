@@ -1,11 +1,15 @@
 """The detectors that work along a series, against plain exact versions of their rules."""
 
+import subprocess
+import sys
 from collections import defaultdict
 from fractions import Fraction
 from statistics import mean
 
 import pytest
+from pyspark import cloudpickle
 
+from costweave.functions.whole_numbers import to_decimals, to_integers
 from costweave.operators.costs import daily_cost_by_service
 from costweave.operators.detectors import capped_baseline_anomalies
 from costweave.operators.trends import cost_growth_fit, cost_level_shifts
@@ -111,6 +115,17 @@ def test_costs_beyond_64_bits_of_ticks_are_followed_exactly(spark, ansi):
     assert rows(fits, *measures) == [(0, 3e17, None), (1e16, 13e16, 1)]
 
 
+def test_task_helpers_work_where_the_package_is_not_installed():
+    script = (
+        "import pickle, sys, numpy; sys.modules['costweave'] = None\n"
+        "there, back = pickle.load(sys.stdin.buffer)\n"
+        "print(*back(there(numpy.array([-1, 2**70], object))))"
+    )
+    helpers = cloudpickle.dumps((to_decimals, to_integers))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=helpers)
+    assert list(map(int, printed.split())) == [-1, 2**70]
+
+
 def test_replay_sees_only_what_was_exported_by_each_morning(spark):
     check_of_day_1 = at(2, hours=11)
     lines = [
