@@ -19,6 +19,7 @@ from costweave.operators.anomalies import (
 )
 from costweave.operators.costs import SERIES_COST
 from costweave.operators.lines import dimension, line_totals
+from costweave.operators.partitioning import spread
 from costweave.schema import ALERT_KEYS, DAILY_KEYS, SERIES_KEYS, SERIES_ORDER
 
 MORNING_RUN_HOUR_UTC = 11
@@ -113,15 +114,13 @@ def _daily_versions(billing: DataFrame, run_hour: int) -> DataFrame:
     seen_from = F.greatest(first_check, dimension(billing, "usage_date"))
     so_far = Window.partitionBy(*SERIES_KEYS, *SERIES_ORDER).orderBy("seen_from")
     cost = net_cost(F.sum("exact_gross").over(so_far), F.sum("exact_credits").over(so_far))
-    return (
-        line_totals(billing.withColumn("seen_from", seen_from), *DAILY_KEYS, "seen_from")
-        .repartition(*SERIES_KEYS)
-        .select(
-            *DAILY_KEYS,
-            "seen_from",
-            F.lead("seen_from").over(so_far).alias("seen_until"),
-            cost.cast(SERIES_COST).alias("net_cost"),
-        )
+    totals = line_totals(billing.withColumn("seen_from", seen_from), *DAILY_KEYS, "seen_from")
+    # There are no more versions than lines, and lines can be counted without reading a column.
+    return spread(totals, billing.count(), *SERIES_KEYS).select(
+        *DAILY_KEYS,
+        "seen_from",
+        F.lead("seen_from").over(so_far).alias("seen_until"),
+        cost.cast(SERIES_COST).alias("net_cost"),
     )
 
 
