@@ -1,18 +1,25 @@
 """How far the export can be trusted: holes, repeats, delays and renames."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costweave.functions.columns import sum_where
 from costweave.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR
+from costweave.operators import partitioning
+from costweave.operators.day_layout import TASK, DayLayout
 from costweave.operators.joins import join_lookup, join_null_safe
 from costweave.operators.lines import net_totals, with_dimensions
 from costweave.schema import BILLING_COLUMNS
 
 # A line that is exported again differs from the first only in its export time.
 CONTENT_COLUMNS = tuple(name for name in BILLING_COLUMNS if name != "export_time")
+# A day's lines are counted in so many hash cells, to find lines with very many copies.
+_CELLS = 256
+# A task can hold about this many stored fingerprints in the place of one whole line.
+_FINGERPRINTS_PER_LINE = 4
 
 
 def billing_quality_report(billing: DataFrame, projects: DataFrame, skus: DataFrame) -> DataFrame:
@@ -55,15 +62,69 @@ def billing_quality_report(billing: DataFrame, projects: DataFrame, skus: DataFr
     )
 
 
-def dedupe_billing_lines(billing: DataFrame) -> DataFrame:
+def _copy_hash() -> Column:
+    """A hash that copies share. It only routes lines, so the most telling fields are enough."""
+    resource = ("billing_account_id", "project.id", "sku.id", "labels.value")
+    return F.xxhash64(*resource, "usage_start_time", "cost", "usage.amount")
+
+
+def _merged_copies(lines: DataFrame, key: str) -> DataFrame:
+    return lines.groupBy(key, *CONTENT_COLUMNS).agg(
+        F.min("export_time").alias("export_time"), F.sum("copy_count").alias("copy_count")
+    )
+
+
+def _rows_by_day(rows: DataFrame) -> dict[date | None, int]:
+    return dict(rows.groupBy("usage_date").count().collect())
+
+
+def _without_hot_keys(lines: DataFrame) -> tuple[DataFrame, dict[date | None, int]]:
+    """The lines with those copies merged that would overfill a task, and their number by day."""
+    cell = F.pmod(F.hash(_copy_hash()), _CELLS)
+    if_crowded = F.when(F.col("count") > partitioning.MAX_TASK_ROWS, F.col("cell"))
+    days = (
+        lines.groupBy("usage_date", cell.alias("cell"))
+        .count()
+        .groupBy("usage_date")
+        .agg(F.sum("count").alias("lines"), F.collect_list(if_crowded).alias("crowded"))
+        .collect()
+    )
+    crowded = sorted({no for day in days for no in day.crowded})
+    if not crowded:
+        return lines, {day.usage_date: day.lines for day in days}
+    merged = _merged_copies(lines.where(cell.isin(crowded)), "usage_date")
+    fewer = lines.where(~cell.isin(crowded)).unionByName(merged)
+    return fewer, _rows_by_day(fewer)
+
+
+def dedupe_billing_lines(
+    billing: DataFrame, read_stored: Callable[[Collection[date | None]], DataFrame] | None = None
+) -> DataFrame:
     """The earliest export of each distinct line, with the `copy_count` that it stands for.
 
-    Grouping merges copies before the shuffle, so a line repeated a billion times is no hot key.
+    Lines are counted first and then shuffled once, into tasks of a bounded size that hold few usage
+    days each. The result can thus be written by day as it lies. A line repeated a billion times is
+    merged before that shuffle, and is no hot key.
+
+    `read_stored` gives the lines that a table holds for some days, with `usage_date` and
+    `fingerprint`. With it, their copies are left out and the result has a `fingerprint` too.
     """
+    lines = billing.select(*BILLING_COLUMNS, F.lit(1).alias("copy_count"))
+    lines, sizes = _without_hot_keys(with_dimensions(lines, "usage_date"))
+    if read_stored:
+        stored = read_stored(set(sizes))
+        for day, size in _rows_by_day(stored).items():
+            sizes[day] += size // _FINGERPRINTS_PER_LINE
+    layout = DayLayout(billing.sparkSession, sizes)
+    distinct = _merged_copies(layout.arrange(lines, _copy_hash()), TASK)
+    if not read_stored:
+        return distinct.select(*BILLING_COLUMNS, "copy_count")
+    seen = layout.arrange(stored, _copy_hash()).select(TASK, "fingerprint")
+    # Spark would move a plain column into the join's condition, and so compute each digest twice.
     return (
-        billing.groupBy(*CONTENT_COLUMNS)
-        .agg(F.min("export_time").alias("export_time"), F.count("*").alias("copy_count"))
-        .select(*BILLING_COLUMNS, "copy_count")
+        distinct.withColumn("fingerprint", F.explode_outer(F.array(line_fingerprint())))
+        .join(seen.hint("shuffle_hash"), [TASK, "fingerprint"], "left_anti")
+        .select(*BILLING_COLUMNS, "copy_count", "fingerprint")
     )
 
 

@@ -168,11 +168,11 @@ class BatchTable(BatchFolder):
                 self._write_index(index, folder)
         self._refresh_views()
 
-    def append(self, key: str, rows: DataFrame) -> None:
+    def append(self, key: str, rows: DataFrame, rebalance: bool = True) -> None:
         """Add the rows as one batch, unless a batch with that key is there already."""
         if not self.is_done(key):
             with self.new_batch(key) as folder:
-                self.write(rows, folder)
+                self.write(rows, folder, rebalance)
 
     def replacing(
         self, key: str, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType, StructField
 
-from costweave.operators.quality import dedupe_billing_lines, line_fingerprint
+from costweave.operators.quality import dedupe_billing_lines
 from costweave.plans.loading import load_export_text
 from costweave.sources.batch_tables import BatchTable
 from costweave.sources.billing_table import stored_schema, with_usage_date
-from costweave.sources.workspace import cached
 from costweave.streaming.runner import for_each_batch, watch_export_text
 
 
@@ -32,15 +31,13 @@ def distinct_lines_table(spark: SparkSession, path: str) -> BatchTable:
 def append_unseen_lines(billing: DataFrame, path: str, batch_key: str) -> None:
     """Store one of each set of copies, unless the table has one already.
 
-    Copies share their usage day, so only the fingerprints of the batch's days are read.
+    Copies share their usage day, so only the batch's days are looked up.
     """
     table = distinct_lines_table(billing.sparkSession, path)
     if table.has(batch_key):
         return
-    lines = with_usage_date(dedupe_billing_lines(billing))
-    with cached(lines.withColumn("fingerprint", line_fingerprint())) as distinct:
-        seen = table.read(table.partitions_of(distinct)).select("fingerprint")
-        table.append(batch_key, distinct.join(seen, "fingerprint", "left_anti"))
+    unseen = dedupe_billing_lines(billing, table.read)
+    table.append(batch_key, with_usage_date(unseen), rebalance=False)
 
 
 def stream_dedup_lines(billing: DataFrame, path: str) -> DataStreamWriter:

@@ -2,15 +2,17 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from fractions import Fraction
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -146,3 +148,22 @@ def rounded(value: Fraction, places: int) -> Fraction:
 
 def physical_plan(result: DataFrame) -> str:
     return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the physical plan of everything that is written as Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
+def line_shuffles(plans: list[str]) -> int:
+    """How many shuffles of the plans carry whole billing lines."""
+    steps = [step for plan in plans for step in plan.split("\n\n")]
+    return sum(") Exchange\n" in step and "cost_type#" in step for step in steps)
