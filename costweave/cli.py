@@ -156,9 +156,9 @@ def _plan(spark: SparkSession, folder: str, start: date, end: date, table: str)
 
 
 @_command("export")
-def _export(spark: SparkSession, table: str, output: str) -> None:
+def _export(spark: SparkSession, table: str, output: str, compression: str = "gzip") -> None:
     """Write a billing table to a new folder of JSON Lines files."""
-    jsonl.export_billing_jsonl(read_billing(spark, table), output)
+    jsonl.export_billing_jsonl(read_billing(spark, table), output, compression)
 
 
 @_command("consolidate")

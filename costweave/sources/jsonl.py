@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from costweave.schema import BILLING_COLUMNS, BILLING_SCHEMA
 
+# A compressed file is read by a single task, so no file may grow with the export.
+MAX_FILE_LINES = 500_000
 _ISO_MICROS_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
 
-def export_billing_jsonl(billing: DataFrame, folder: str) -> None:
-    """Write the lines to a new folder as UTF-8 JSON Lines that load back without loss."""
-    billing.select(*BILLING_COLUMNS).write.options(**_ISO_MICROS_UTC).json(folder)
+def export_billing_jsonl(billing: DataFrame, folder: str, compression: str = "gzip") -> None:
+    """Write the lines to a new folder as UTF-8 JSON Lines that load back without loss.
+
+    Every line spells out all field names, so the files are compressed unless `compression` is
+    `none`. The loaders read either kind.
+    """
+    writer = billing.select(*BILLING_COLUMNS).write.option("maxRecordsPerFile", MAX_FILE_LINES)
+    writer.options(**_ISO_MICROS_UTC).json(folder, compression=compression)
 
 
 def read_billing_jsonl(spark: SparkSession, folder: str) -> DataFrame:

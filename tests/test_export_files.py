@@ -11,7 +11,7 @@ from costweave.plans import loading
 from costweave.schema import BILLING_COLUMNS
 from costweave.sources import jsonl
 from costweave.sources.tables import read_table
-from tests.support import at, line, on, records, rows, same_records, table, write_jsonl
+from tests.support import at, billing, line, on, records, rows, same_records, table, write_jsonl
 
 GOOD = [
     "{}",
@@ -153,6 +153,19 @@ def test_exported_files_load_back_without_loss(spark, awkward_folder, tmp_path):
     assert same_records(records(jsonl.read_billing_jsonl(spark, files)), original)
 
 
+def test_an_export_is_the_plain_text_in_gzip_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jsonl, "MAX_FILE_LINES", 200)
+    lines = billing(spark, [line(no / 24, no) for no in range(500)]).coalesce(1)
+    jsonl.export_billing_jsonl(lines, str(tmp_path / "packed"))
+    jsonl.export_billing_jsonl(lines, str(tmp_path / "plain"), "none")
+
+    packed = [path.read_bytes() for path in sorted(tmp_path.glob("packed/part-*.json.gz"))]
+    plain = [path.read_bytes() for path in sorted(tmp_path.glob("plain/part-*.json"))]
+    assert [text.count(b"\n") for text in plain] == [200, 200, 100]
+    assert list(map(gzip.decompress, packed)) == plain
+    assert 5 * sum(map(len, packed)) < sum(map(len, plain))
+
+
 def test_a_file_loads_wholly_once_or_not_at_all(spark, tmp_path):
     inbox, path = tmp_path / "inbox", str(tmp_path / "table")
     write_jsonl(inbox, "a b+ü%20.jsonl", [line(0), "", line(None)])
