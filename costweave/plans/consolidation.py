@@ -14,5 +14,5 @@ def consolidate_exports(exports: DataFrame, table_path: str) -> DataFrame:
     table = BatchTable(exports.sparkSession, table_path, schema, "usage_date")
     if table.batches():
         raise FileExistsError(f"{table_path} holds lines already, which would be repeated")
-    table.append("consolidated", with_usage_date(dedupe_billing_lines(exports)))
+    table.append("consolidated", with_usage_date(dedupe_billing_lines(exports)), rebalance=False)
     return repeat_overstatement(table.read())

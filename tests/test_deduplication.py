@@ -3,8 +3,22 @@
 from pyspark.sql import functions as F
 
 from costweave.operators import partitioning, quality
+from costweave.plans.consolidation import consolidate_exports
 from costweave.streaming.ingest import append_unseen_lines, distinct_lines_table
-from tests.support import at, billing, line, line_shuffles, on, rows, written_plans
+from tests.support import at, billing, line, line_shuffles, on, rows, series, written_plans
+
+
+def test_consolidation_shuffles_lines_once_and_gives_a_small_day_one_file(spark, tmp_path):
+    lines = [*series(0.0, 2), line(None, 3), line(0, -0.0, export_time=at(9)), line(None, 3)]
+    with written_plans() as plans:
+        report = consolidate_exports(billing(spark, lines), str(tmp_path))
+    assert line_shuffles(plans) == 1
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert rows(report, "usage_date", "kept_lines", "dropped_lines", "last_export_time") == [
+        (None, 1, 1, None),
+        (on(0), 1, 1, at(0, hours=2)),
+        (on(1), 1, 0, at(1, hours=2)),
+    ]
 
 
 def test_neither_a_large_day_nor_a_much_repeated_line_fills_one_task(spark, monkeypatch):
