@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
-from costweave.operators.joins import join_null_safe
 from costweave.operators.lines import line_totals
 from costweave.operators.validation import resent_files
 from costweave.plans.anomaly_scores import add_daily_totals
@@ -46,14 +45,10 @@ def compact_billing_table(
     # Merged files are smaller than the sum of their parts, which can call for another pass.
     while True:
         crowded = files_by_day(table).where(F.col("files") > allowed)
-        plan = cut_lineage(crowded.select("usage_date", slots.alias("slots")))
-        slots_by_day = dict(plan.collect())
+        slots_by_day = dict(crowded.select("usage_date", slots).collect())
         if not slots_by_day:
             return len(rewritten)
-        lines = join_null_safe(table.read(slots_by_day), F.broadcast(plan), ["usage_date"])
-        slot = F.pmod(F.xxhash64(*table.schema.names), "slots")
-        arranged = lines.repartition(sum(slots_by_day.values()), "usage_date", slot)
-        table.replace(f"compact-{uuid4().hex}", arranged, slots_by_day, rebalance=False)
+        table.merge_files(f"compact-{uuid4().hex}", slots_by_day)
         rewritten.update(slots_by_day)
 
 

@@ -12,11 +12,11 @@ in the hidden folder `_versions`, where a plain Parquet reader cannot count them
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costweave.session import side_by_side
 from costweave.sources.catalog import parquet_files, publish_view
 from costweave.sources.filesystem import (
     absolute,
@@ -41,6 +42,7 @@ Index = dict[Partition, list[str]]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _INDEX_FILE = "_index.json"
 _VERSIONS = "_versions"
+_MERGES_AT_ONCE = 64
 
 
 def write_partitioned(rows: DataFrame, folder: str, column: str, rebalance: bool = True) -> None:
@@ -178,10 +180,9 @@ class BatchTable(BatchFolder):
         self, key: str, rows: DataFrame, partitions: Collection[Partition], rebalance: bool = True
     ) -> AbstractContextManager[str]:
         """Like `replace`, but yields the batch's folder for hidden files that commit with it."""
-        version = f"{_VERSIONS}/{self._next_name(uuid4().hex)}"
+        version = self._next_version()
         self.write(rows, f"{self.path}/{version}", rebalance)
-        written = dict.fromkeys(self._partitions_in(f"{self.path}/{version}"), [version])
-        return self.new_batch(key, dict.fromkeys(partitions, []) | written)
+        return self._switching_to(version, key, partitions)
 
     def replace(
         self,
@@ -208,6 +209,29 @@ class BatchTable(BatchFolder):
                 touched = self.partitions_of(changes)
                 self.replace(key, merge(self.read(touched), changes), touched)
 
+    def merge_files(self, key: str, file_counts: Mapping[Partition, int]) -> None:
+        """Rewrite each of these partitions as about so many files, all in one commit.
+
+        A partition's rows lie together already, so each has a job of its own that copies them from
+        the old files to the new ones. They are shuffled only if Spark reads them in too few tasks.
+        """
+        index, version, column = self._index(), self._next_version(), self.date_partition
+
+        def merge(day: Partition, files: int) -> None:
+            rows = self._read(self._patterns({day: index[day]})).drop(column)
+            is_split_enough = files == 1 or rows.rdd.getNumPartitions() >= files
+            writer = (rows.coalesce(files) if is_split_enough else rows.repartition(files)).write
+            if files > 2:
+                # Merged tasks can be uneven, and no file should get more than twice its share.
+                writer = writer.option("maxRecordsPerFile", 2 * rows.count() // files + 1)
+            writer.parquet(f"{self.path}/{version}/{column}={_partition_name(day)}")
+
+        steps = [partial(merge, day, files) for day, files in file_counts.items()]
+        at_once = min(2 * self.spark.sparkContext.defaultParallelism, _MERGES_AT_ONCE)
+        side_by_side(self.spark, steps, at_once)
+        with self._switching_to(version, key, file_counts):
+            pass
+
     def superseded_folders(self) -> list[str]:
         """The rewritten partition folders that are no longer read, for a retention job."""
         index, unused = self._index(), []
@@ -225,6 +249,15 @@ class BatchTable(BatchFolder):
         make_folder(self.spark, f"{self.path}/_views/{quote(json.dumps([namespace, view]), '')}")
         return publish_view(self.spark, namespace, view, self._as_sql())
 
+    def _next_version(self) -> str:
+        return f"{_VERSIONS}/{self._next_name(uuid4().hex)}"
+
+    def _switching_to(
+        self, version: str, key: str, partitions: Collection[Partition]
+    ) -> AbstractContextManager[str]:
+        written = dict.fromkeys(self._partitions_in(f"{self.path}/{version}"), [version])
+        return self.new_batch(key, dict.fromkeys(partitions, []) | written)
+
     def _refresh_views(self) -> None:
         for name in child_names(self.spark, f"{self.path}/_views"):
             publish_view(self.spark, *json.loads(unquote(name)), self._as_sql())

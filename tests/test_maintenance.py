@@ -2,13 +2,25 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from costweave.plans import anomaly_scores, loading, maintenance, views
 from costweave.schema import BILLING_COLUMNS
 from costweave.sources.billing_table import write_billing_partitioned
 from costweave.sources.jsonl import read_numbered_export_text
 from costweave.sources.tables import read_billing
-from tests.support import billing, line, on, records, rows, same_records, series, write_jsonl
+from tests.support import (
+    billing,
+    line,
+    line_shuffles,
+    on,
+    records,
+    rows,
+    same_records,
+    series,
+    write_jsonl,
+    written_plans,
+)
 
 
 def stop(*_):
@@ -49,6 +61,18 @@ def test_a_large_day_is_compacted_into_several_files(spark, tmp_path):
     assert 1 < files <= -(-2 * size // 50_000) and table.read().count() == 12_000
 
 
+def test_compaction_shuffles_no_line(spark, tmp_path):
+    table = loading.billing_table(spark, str(tmp_path))
+    for name in "ab":
+        loading.append_export(billing(spark, [*series(1, 2), line(None)]), table.path, name)
+    before = records(table.read().withColumn("usage_date", F.unix_date("usage_date")))
+    with written_plans() as plans:
+        assert maintenance.compact_billing_table(spark, table.path) == 3
+    assert plans and line_shuffles(plans) == 0
+    after = records(table.read().withColumn("usage_date", F.unix_date("usage_date")))
+    assert same_records(after, before)
+
+
 def test_a_table_without_commits_is_not_compacted_in_silence(spark, tmp_path):
     write_billing_partitioned(billing(spark, series(1)), str(tmp_path))
     with pytest.raises(ValueError, match="append_export"):
