@@ -17,6 +17,7 @@ from costweave.functions.spikes import DEFAULT_RULE, SpikeRule
 from costweave.operators.anomalies import SCORE_COLUMNS, score_series
 from costweave.operators.joins import join_null_safe
 from costweave.operators.lines import line_totals, merge_totals
+from costweave.operators.partitioning import spread
 from costweave.plans.daily_costs import DAILY_TOTALS_SCHEMA
 from costweave.schema import ALERT_KEYS, DAILY_KEYS, SERIES_KEYS
 from costweave.sources.batch_tables import BatchTable
@@ -77,12 +78,17 @@ def _surroundings(calendar: DataFrame, lookback: int) -> DataFrame:
     return calendar.withColumn("later", days_from(0)).select(*SERIES_KEYS, F.inline(entries))
 
 
-def _rescored(history: DataFrame, added: DataFrame, batch_no: int, rule: SpikeRule) -> DataFrame:
-    """The rows whose totals or scores the added totals change."""
-    both = history.unionByName(added, allowMissingColumns=True).repartition(*SERIES_KEYS)
+def _rescored(
+    history: DataFrame, stored_rows: int, added: DataFrame, batch_no: int, rule: SpikeRule
+) -> DataFrame:
+    """The rows whose totals or scores the added totals change.
+
+    `stored_rows` is an upper bound on the size of the history.
+    """
+    both = history.unionByName(added, allowMissingColumns=True)
     remembered = (*SCORE_COLUMNS, "was_anomaly", "changed_in", "may_change")
     totals = merge_totals(
-        both,
+        spread(both, stored_rows + added.count(), *SERIES_KEYS),
         *DAILY_KEYS,
         has_new_lines=F.bool_or(F.isnull("changed_in")),
         old=F.struct(*[F.max(name).alias(name) for name in remembered]),
@@ -113,13 +119,14 @@ def add_daily_totals(
     added, batch_no = cut_lineage(totals), len(table.batches())
     if batch_no == 0:
         calendar, touched = _calendar_of(added), set()
-        rows = _rescored(table.read().withColumn("may_change", F.lit(True)), added, 0, rule)
+        rows = _rescored(table.read().withColumn("may_change", F.lit(True)), 0, added, 0, rule)
     else:
         stored = spark.read.schema(_CALENDAR_SCHEMA).parquet(f"{table.latest()}/{_CALENDAR_FOLDER}")
         calendar = cut_lineage(_merged_calendar(stored, added))
         near = _surroundings(calendar, rule.lookback)
-        history = join_null_safe(table.read(table.partitions_of(near)), near, ALERT_KEYS)
-        changes = cut_lineage(_rescored(history, added, batch_no, rule))
+        near_days = table.read(table.partitions_of(near))
+        history = join_null_safe(near_days, near, ALERT_KEYS)
+        changes = cut_lineage(_rescored(history, near_days.count(), added, batch_no, rule))
         touched = table.partitions_of(changes)
         keys = changes.select(*DAILY_KEYS)
         others = join_null_safe(table.read(touched), keys, DAILY_KEYS, "left_anti")

@@ -3,7 +3,9 @@
 import pytest
 
 from costweave.operators import partitioning
+from costweave.operators.anomalies import score_series
 from costweave.operators.tuning import morning_run_replay
+from costweave.plans.anomaly_scores import latest_score_changes, upsert_anomaly_scores
 from tests.support import billing, on, rows, series
 
 PROJECTS = [f"p{no:02d}" for no in range(24)]
@@ -20,3 +22,18 @@ def test_the_replay_takes_tasks_in_proportion_to_its_lines(spiking):
     replayed = morning_run_replay(spiking)
     assert replayed.rdd.getNumPartitions() == 12
     assert rows(replayed) == [(on(2), name, "s", "confirmed", 800, 800) for name in PROJECTS]
+
+
+def test_rescoring_takes_tasks_for_both_stored_and_new_rows(spark, spiking, tmp_path, monkeypatch):
+    tasks = []
+
+    def noting(totals, rule):
+        tasks.append(totals.rdd.getNumPartitions())
+        return score_series(totals, rule)
+
+    monkeypatch.setattr("costweave.plans.anomaly_scores.score_series", noting)
+    for delivery in ("first", "second"):
+        upsert_anomaly_scores(spiking, str(tmp_path), delivery)
+    assert tasks == [12, 24]
+    changes = rows(latest_score_changes(spark, str(tmp_path)), "net_cost", "is_anomaly", "change")
+    assert changes == [(20, False, "updated")] * 48 + [(180, True, "updated")] * 24
