@@ -40,6 +40,7 @@ from costweave.llm.arrays import (
     true_runs,
 )
 from costweave.llm.frames import nulls_last, parts_for
+from costweave.llm.memory import tidily
 from costweave.llm.suffix_sort import DIGIT_BYTES, digits_of, equal_suffix_groups, leading_bytes
 from costweave.llm.text import flat_bytes
 
@@ -104,16 +105,18 @@ def remove_repeats(
     blocks = placed.repartition("to").groupBy("to")
 
     steps = _Steps(min_length, parts, whole_characters, CROWDED_ANCHOR, FLOODED_ANCHOR)
-    sightings = blocks.applyInArrow(lambda block: steps.sight(block), "to long, sightings binary")
+    sightings = blocks.applyInArrow(
+        lambda block: tidily(steps.sight, block), "to long, sightings binary"
+    )
     tallies = sightings.groupBy("to").applyInArrow(_tally, "to long, tallies binary")
     runs = blocks.cogroup(tallies.groupBy("to")).applyInArrow(
-        lambda block, mail: steps.send_runs(block, mail), _MAIL_SCHEMA
+        lambda block, mail: tidily(steps.send_runs, block, mail), _MAIL_SCHEMA
     )
-    survivors = runs.groupBy("to").applyInArrow(lambda mail: steps.sort(mail), _MAIL_SCHEMA)
-    spans = survivors.groupBy("to").applyInArrow(lambda mail: steps.sort(mail), _MAIL_SCHEMA)
+    survivors = runs.groupBy("to").applyInArrow(lambda mail: tidily(steps.sort, mail), _MAIL_SCHEMA)
+    spans = survivors.groupBy("to").applyInArrow(lambda mail: tidily(steps.sort, mail), _MAIL_SCHEMA)
     fields = [StructField(alias, placed.schema[alias].dataType) for alias in aliases]
     result = blocks.cogroup(spans.groupBy("to")).applyInArrow(
-        lambda block, mail: steps.cut(block, mail), StructType(fields + added.fields)
+        lambda block, mail: tidily(steps.cut, block, mail), StructType(fields + added.fields)
     )
     return result.toDF(*carried.columns, *added.names)
 
